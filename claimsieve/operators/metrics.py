@@ -71,13 +71,19 @@ def script_logged_metrics(evaluation_script: DataFrame, as_of: dt.date = DEFAULT
     grouped = evaluation_script.groupBy("batch_id").agg(*aggs)
     entries = F.array(
         *[
-            F.struct(F.lit(name).alias("check_name"), F.col(f"_c{i}").cast("long").alias("failed_rows"))
-            for i, (name, _) in enumerate(SCRIPT_LOGGED_CHECKS)
+            F.struct(
+                F.lit(name).alias("check_name"),
+                F.col(f"_c{i}").cast("long").alias("failed_rows"),
+                F.lit(rule).alias("rule_name"),
+            )
+            for i, (name, rule) in enumerate(SCRIPT_LOGGED_CHECKS)
         ]
     )
     out = grouped.select("batch_id", F.col("total_rows").cast("long").alias("total_rows"), F.inline(entries))
     pct = F.coalesce(pct_half_up("failed_rows", "total_rows"), F.lit(0).cast("decimal(6,2)"))
-    return out.select("batch_id", "check_name", "total_rows", "failed_rows", pct.alias("fail_pct"), severity(pct).alias("severity"))
+    return out.select(
+        "batch_id", "check_name", "total_rows", "failed_rows", pct.alias("fail_pct"), severity(pct).alias("severity"), "rule_name"
+    )
 
 
 def pass_fail_summary(evaluation: DataFrame, reason_col: str = "final_reason") -> DataFrame:
@@ -186,7 +192,12 @@ def sample_query_for(check_name: Column, batch_id: Column, table: str = "claims_
 
 
 def results_rows(metrics: DataFrame, run_at: dt.datetime, dataset_name: str = "claims_raw") -> DataFrame:
-    """Metric rows in the results-log layout, stamped with the run time."""
+    """Metric rows in the results-log layout, stamped with the run time.
+
+    The drill-down query matches the rule's label in the quarantine reason;
+    `rule_name` names it when the check name differs from the label.
+    """
+    label = F.col("rule_name") if "rule_name" in metrics.columns else F.col("check_name")
     return metrics.select(
         F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
         F.col("batch_id").cast("int").alias("batch_id"),
@@ -196,5 +207,5 @@ def results_rows(metrics: DataFrame, run_at: dt.datetime, dataset_name: str = "c
         "failed_rows",
         "fail_pct",
         "severity",
-        sample_query_for(F.col("check_name"), F.col("batch_id")).alias("sample_query"),
+        sample_query_for(label, F.col("batch_id")).alias("sample_query"),
     )
