@@ -1,0 +1,10 @@
+SELECT batch_id, check_name, CAST(row_rank AS INTEGER) AS row_rank, claim_id, patient_id, provider_id,
+       service_date, paid_amount, error_reason
+FROM (
+  SELECT q.*, r.rule_name AS check_name,
+    row_number() OVER (PARTITION BY q.batch_id, r.rule_name ORDER BY q.loaded_at NULLS FIRST, q.claim_id NULLS FIRST,
+      q.source_file NULLS FIRST, q.patient_id NULLS FIRST, q.provider_id NULLS FIRST, q.member_id NULLS FIRST,
+      q.service_date NULLS FIRST, q.icd10_code NULLS FIRST, q.cpt_code NULLS FIRST, q.paid_amount NULLS FIRST,
+      q.claim_status NULLS FIRST, q.error_reason NULLS FIRST) AS row_rank
+  FROM quarantine q JOIN rule_names r ON contains(q.error_reason, r.rule_name || '; ')
+) s WHERE row_rank <= 50

@@ -1,0 +1,10 @@
+SELECT claim_id, patient_id, provider_id, member_id, service_date, icd10_code, cpt_code, paid_amount,
+       claim_status, batch_id, loaded_at, versions
+FROM (
+  SELECT t.*, count(*) OVER (PARTITION BY claim_id) AS versions,
+    row_number() OVER (PARTITION BY claim_id ORDER BY loaded_at DESC NULLS LAST, batch_id DESC NULLS LAST,
+      patient_id DESC NULLS LAST, provider_id DESC NULLS LAST, member_id DESC NULLS LAST,
+      service_date DESC NULLS LAST, icd10_code DESC NULLS LAST, cpt_code DESC NULLS LAST,
+      paid_amount DESC NULLS LAST, claim_status DESC NULLS LAST) AS rn
+  FROM trusted t
+) s WHERE rn = 1

@@ -1,61 +1 @@
--- Rule evaluation on normalised text, as_of 2026-02-06.
-WITH typed AS (
-  SELECT
-    batch_id, source_file, loaded_at,
-    NULLIF(trim(claim_id, ' '), '') AS claim_id,
-    NULLIF(trim(patient_id, ' '), '') AS patient_id,
-    NULLIF(trim(provider_id, ' '), '') AS provider_id,
-    NULLIF(trim(member_id, ' '), '') AS member_id,
-    CASE WHEN regexp_full_match(service_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-         THEN CAST(try_strptime(service_date, '%Y-%m-%d') AS DATE) END AS service_date_dt,
-    NULLIF(upper(trim(icd10_code, ' ')), '') AS icd10_code,
-    NULLIF(upper(trim(cpt_code, ' ')), '') AS cpt_code,
-    CASE WHEN regexp_full_match(paid_amount, '-?[0-9]+(\.[0-9]+)?')
-         THEN TRY_CAST(paid_amount AS DECIMAL(18,2)) END AS paid_amount_amt,
-    NULLIF(trim(claim_status, ' '), '') AS claim_status,
-    service_date AS service_date_raw,
-    paid_amount AS paid_amount_raw,
-    source_file AS r_source_file, claim_id AS r_claim_id, patient_id AS r_patient_id,
-    provider_id AS r_provider_id, member_id AS r_member_id, service_date AS r_service_date,
-    icd10_code AS r_icd10_code, cpt_code AS r_cpt_code, paid_amount AS r_paid_amount,
-    claim_status AS r_claim_status
-  FROM claims_raw
-),
-matched AS (
-  SELECT t.*, p.patient_id AS patient_match, pr.provider_id AS provider_match
-  FROM typed t
-  LEFT JOIN (SELECT DISTINCT patient_id FROM patients) p ON t.patient_id = p.patient_id
-  LEFT JOIN (SELECT DISTINCT provider_id FROM providers) pr ON t.provider_id = pr.provider_id
-),
-ranked AS (
-  SELECT m.*,
-    row_number() OVER (
-      PARTITION BY batch_id, patient_id, service_date_dt, icd10_code, paid_amount_amt
-      ORDER BY loaded_at NULLS FIRST, claim_id NULLS FIRST, r_source_file NULLS FIRST,
-               r_claim_id NULLS FIRST, r_patient_id NULLS FIRST, r_provider_id NULLS FIRST,
-               r_member_id NULLS FIRST, r_service_date NULLS FIRST, r_icd10_code NULLS FIRST,
-               r_cpt_code NULLS FIRST, r_paid_amount NULLS FIRST, r_claim_status NULLS FIRST
-    ) AS dup_rn,
-    count(*) OVER (PARTITION BY batch_id, patient_id, service_date_dt, icd10_code, paid_amount_amt) AS dup_cnt
-  FROM matched m
-)
-SELECT
-  batch_id, source_file, loaded_at, claim_id, patient_id, provider_id, member_id,
-  service_date_dt, icd10_code, cpt_code, paid_amount_amt, claim_status,
-  service_date_raw, paid_amount_raw, patient_match, provider_match,
-  CAST(dup_rn AS BIGINT) AS dup_rn, CAST(dup_cnt AS BIGINT) AS dup_cnt,
-  concat(
-    CASE WHEN claim_id IS NULL THEN 'Missing claim_id; ' ELSE '' END,
-    CASE WHEN patient_id IS NULL THEN 'Missing patient_id; ' ELSE '' END,
-    CASE WHEN provider_id IS NULL THEN 'Missing provider_id; ' ELSE '' END,
-    CASE WHEN member_id IS NULL THEN 'Missing member_id; ' ELSE '' END,
-    CASE WHEN icd10_code IS NULL THEN 'Missing ICD10; ' ELSE '' END,
-    CASE WHEN service_date_dt IS NULL THEN 'Invalid/Missing service_date; ' ELSE '' END,
-    CASE WHEN service_date_dt > DATE '2026-02-06' THEN 'Future service_date; ' ELSE '' END,
-    CASE WHEN paid_amount_amt IS NULL THEN 'Invalid paid_amount; ' ELSE '' END,
-    CASE WHEN paid_amount_amt < 0 THEN 'Negative paid_amount; ' ELSE '' END,
-    CASE WHEN patient_id IS NOT NULL AND patient_match IS NULL THEN 'Orphan patient_id; ' ELSE '' END,
-    CASE WHEN provider_id IS NOT NULL AND provider_match IS NULL THEN 'Orphan provider_id; ' ELSE '' END,
-    CASE WHEN dup_rn > 1 THEN 'Duplicate claim (kept first record); ' ELSE '' END
-  ) AS final_reason
-FROM ranked
+SELECT * FROM evaluation

@@ -1,0 +1 @@
+SELECT * FROM evaluation_script

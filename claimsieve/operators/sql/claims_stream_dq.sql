@@ -1,0 +1,3 @@
+SELECT batch_id, count(*) AS total_rows, count(*) FILTER (WHERE final_reason = '') AS passed_rows,
+       count(*) FILTER (WHERE final_reason <> '') AS failed_rows
+FROM evaluation GROUP BY batch_id

@@ -1,19 +1,3 @@
--- Typed staging rows: normalised ids and codes, guarded date and amount parsing.
-SELECT
-  batch_id,
-  source_file,
-  loaded_at,
-  NULLIF(trim(claim_id, ' '), '') AS claim_id,
-  NULLIF(trim(patient_id, ' '), '') AS patient_id,
-  NULLIF(trim(provider_id, ' '), '') AS provider_id,
-  NULLIF(trim(member_id, ' '), '') AS member_id,
-  CASE WHEN regexp_full_match(service_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-       THEN CAST(try_strptime(service_date, '%Y-%m-%d') AS DATE) END AS service_date_dt,
-  NULLIF(upper(trim(icd10_code, ' ')), '') AS icd10_code,
-  NULLIF(upper(trim(cpt_code, ' ')), '') AS cpt_code,
-  CASE WHEN regexp_full_match(paid_amount, '-?[0-9]+(\.[0-9]+)?')
-       THEN TRY_CAST(paid_amount AS DECIMAL(18,2)) END AS paid_amount_amt,
-  NULLIF(trim(claim_status, ' '), '') AS claim_status,
-  service_date AS service_date_raw,
-  paid_amount AS paid_amount_raw
-FROM claims_raw
+SELECT batch_id, source_file, loaded_at, claim_id, patient_id, provider_id, member_id, service_date_dt,
+       icd10_code, cpt_code, paid_amount_amt, claim_status, service_date_raw, paid_amount_raw
+FROM typed_full

@@ -1,0 +1,2 @@
+SELECT batch_id, claim_id, count(*) AS passing_rows
+FROM trusted GROUP BY batch_id, claim_id HAVING count(*) > 1

@@ -1,0 +1,3 @@
+SELECT CAST(date_trunc('month', service_date) AS DATE) AS service_month, cpt_code, count(*) AS claims,
+       count(DISTINCT patient_id) AS patients, CAST(sum(paid_amount) AS DECIMAL(28,2)) AS total_paid
+FROM trusted GROUP BY 1, 2

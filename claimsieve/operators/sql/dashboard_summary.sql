@@ -1,0 +1,4 @@
+SELECT k.batch_id, k.dt, k.total_rows, k.failed_rows, k.passed_rows, k.pass_rate_pct, k.fail_rate_pct, k.dq_score,
+       CASE WHEN m.check_name IS NOT NULL THEN 'claims_raw' END AS dataset_name, m.check_name,
+       m.failed_rows AS check_failed_rows, m.fail_pct AS check_fail_pct, m.severity
+FROM kpis k LEFT JOIN check_metrics m ON m.batch_id = k.batch_id AND k.dt = DATE '2026-02-06'

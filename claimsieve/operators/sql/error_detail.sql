@@ -1,0 +1,7 @@
+SELECT q.batch_id, CAST(q.loaded_at AS DATE) AS dt, q.source_file, q.loaded_at, q.claim_id, q.patient_id,
+       q.provider_id, q.member_id, q.service_date, q.icd10_code, q.cpt_code, q.paid_amount, q.claim_status,
+       q.error_reason, pr.provider_name, pr.npi, pr.specialty, pr.facility_id, f.facility_name,
+       f.state_code AS facility_state
+FROM quarantine q
+LEFT JOIN providers pr ON q.provider_id = pr.provider_id
+LEFT JOIN facilities f ON pr.facility_id = f.facility_id

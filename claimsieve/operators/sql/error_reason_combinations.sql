@@ -1,0 +1,3 @@
+SELECT batch_id, final_reason, CAST((length(final_reason) - length(replace(final_reason, '; ', ''))) / 2 AS INTEGER) AS rule_count,
+       count(*) AS row_count
+FROM evaluation WHERE final_reason <> '' GROUP BY batch_id, final_reason

@@ -1,0 +1,9 @@
+SELECT state_code, CAST(sum(total_rows) AS BIGINT) AS total_rows, CAST(sum(failed_rows) AS BIGINT) AS failed_rows,
+  CAST(CAST(((20000 * sum(failed_rows) + sum(total_rows)) // (2 * sum(total_rows))) AS DECIMAL(8,0)) * 0.01 AS DECIMAL(6,2)) AS fail_pct
+FROM (
+  SELECT f.state_code, e.total_rows, e.failed_rows
+  FROM (SELECT provider_id, count(*) AS total_rows, count(*) FILTER (WHERE final_reason <> '') AS failed_rows
+        FROM evaluation GROUP BY provider_id) e
+  LEFT JOIN providers p ON p.provider_id = e.provider_id
+  LEFT JOIN facilities f ON f.facility_id = p.facility_id
+) s GROUP BY state_code

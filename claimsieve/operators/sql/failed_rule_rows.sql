@@ -1,0 +1 @@
+SELECT batch_id, loaded_at, claim_id, rule_name, CAST(rule_order AS INTEGER) AS rule_order FROM failures

@@ -1,0 +1,4 @@
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE final_reason = '') AS passed_rows,
+       count(*) FILTER (WHERE final_reason <> '') AS failed_rows
+FROM evaluation

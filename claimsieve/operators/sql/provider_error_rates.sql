@@ -1,0 +1,5 @@
+SELECT p.provider_id, p.provider_name, p.specialty, p.facility_id, e.total_rows, e.failed_rows,
+  CAST(CAST(((20000 * e.failed_rows + e.total_rows) // (2 * e.total_rows)) AS DECIMAL(8,0)) * 0.01 AS DECIMAL(6,2)) AS fail_pct
+FROM providers p
+JOIN (SELECT provider_id, count(*) AS total_rows, count(*) FILTER (WHERE final_reason <> '') AS failed_rows
+      FROM evaluation GROUP BY provider_id) e ON e.provider_id = p.provider_id

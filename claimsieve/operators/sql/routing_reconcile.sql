@@ -1,0 +1,6 @@
+SELECT r.batch_id, r.raw_rows,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS clean_rows, CAST(coalesce(e.n, 0) AS BIGINT) AS error_rows,
+       coalesce(c.n, 0) + coalesce(e.n, 0) = r.raw_rows AS balanced
+FROM (SELECT batch_id, count(*) AS raw_rows FROM claims_raw GROUP BY 1) r
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM trusted GROUP BY 1) c ON c.batch_id = r.batch_id
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM quarantine GROUP BY 1) e ON e.batch_id = r.batch_id

@@ -1,0 +1 @@
+SELECT batch_id, CAST(loaded_at AS DATE) AS dt, rule_name, count(*) AS failed_rows FROM failures GROUP BY 1, 2, 3

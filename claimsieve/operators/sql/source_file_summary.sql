@@ -1,0 +1,3 @@
+SELECT batch_id, source_file, count(*) AS total_rows, count(*) FILTER (WHERE final_reason <> '') AS failed_rows,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM evaluation GROUP BY batch_id, source_file

@@ -1,0 +1,4 @@
+SELECT batch_id, CAST(check_rank AS INTEGER) AS check_rank, check_name, failed_rows, fail_pct, severity
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY failed_rows DESC, check_name) AS check_rank
+      FROM check_metrics) s
+WHERE check_rank <= 5
