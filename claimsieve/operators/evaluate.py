@@ -58,9 +58,6 @@ SCRIPT_EVALUATION_COLUMNS = CLAIMS_RAW_COLUMNS + (
     "error_reason",
 )
 
-RAW_PREFIX = "_raw_"
-
-
 def _typed_exprs() -> list[Column]:
     return [
         F.col("batch_id"),
@@ -101,7 +98,7 @@ def match_reference(df: DataFrame, dim: DataFrame, key: str, dim_key: str, out_c
 
 def _rank_order(claim_col: str) -> list[Column]:
     """loaded_at, claim id, then every raw staging column, ascending, NULLs first."""
-    raw_rest = [F.col(RAW_PREFIX + c).asc_nulls_first() for c in ("source_file",) + CLAIM_TEXT_COLUMNS]
+    raw_rest = [F.col(c).asc_nulls_first() for c in ("source_file",) + CLAIM_TEXT_COLUMNS]
     return [F.col("loaded_at").asc_nulls_first(), F.col(claim_col).asc_nulls_first()] + raw_rest
 
 
@@ -118,15 +115,43 @@ def evaluate_claims(
     Duplicates are ranked within a batch on (patient_id, service_date_dt,
     icd10_code, paid_amount_amt), NULL equal to NULL; the first row by load
     time and claim id is kept, the others fail the duplicate rule.
+
+    Only the raw row and the five derived ranking keys cross the shuffle; the
+    remaining typed columns are computed after it.
     """
-    typed = raw.select(*_typed_exprs(), *[F.col(c).alias(RAW_PREFIX + c) for c in ("source_file",) + CLAIM_TEXT_COLUMNS])
+    keyed = raw.select(
+        *[F.col(c) for c in CLAIMS_RAW_COLUMNS],
+        normalize_text("patient_id").alias("_k_patient"),
+        strict_date("service_date").alias("_k_date"),
+        normalize_code("icd10_code").alias("_k_icd10"),
+        plain_amount("paid_amount").alias("_k_amount"),
+        normalize_text("claim_id").alias("_k_claim"),
+    )
     ranked = rank_within_groups(
-        typed,
-        ["batch_id", "patient_id", "service_date_dt", "icd10_code", "paid_amount_amt"],
-        _rank_order("claim_id"),
+        keyed,
+        ["batch_id", "_k_patient", "_k_date", "_k_icd10", "_k_amount"],
+        _rank_order("_k_claim"),
         hot_group_rows=hot_group_rows,
     )
-    matched = match_reference(ranked, patients, "patient_id", "patient_id", "patient_match")
+    typed = ranked.select(
+        "batch_id",
+        "source_file",
+        "loaded_at",
+        F.col("_k_claim").alias("claim_id"),
+        F.col("_k_patient").alias("patient_id"),
+        normalize_text("provider_id").alias("provider_id"),
+        normalize_text("member_id").alias("member_id"),
+        F.col("_k_date").alias("service_date_dt"),
+        F.col("_k_icd10").alias("icd10_code"),
+        normalize_code("cpt_code").alias("cpt_code"),
+        F.col("_k_amount").alias("paid_amount_amt"),
+        normalize_text("claim_status").alias("claim_status"),
+        F.col("service_date").alias("service_date_raw"),
+        F.col("paid_amount").alias("paid_amount_raw"),
+        "dup_rn",
+        "dup_cnt",
+    )
+    matched = match_reference(typed, patients, "patient_id", "patient_id", "patient_match")
     matched = match_reference(matched, providers, "provider_id", "provider_id", "provider_match")
     out = matched.withColumn("final_reason", rules.reason(as_of))
     return out.select(*EVALUATION_COLUMNS)
@@ -149,7 +174,6 @@ def evaluate_claims_script(
         *[F.col(c) for c in CLAIMS_RAW_COLUMNS],
         strict_date("service_date").alias("service_date_dt"),
         plain_amount("paid_amount").alias("paid_amount_amt"),
-        *[F.col(c).alias(RAW_PREFIX + c) for c in ("source_file",) + CLAIM_TEXT_COLUMNS],
     )
     ranked = rank_within_groups(
         base,

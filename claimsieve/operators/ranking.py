@@ -5,7 +5,8 @@ for ordinary duplicate groups (a handful of rows), but a group such as "every
 row whose key parts are all NULL" can hold a large share of a table. Such hot
 groups are ranked with a range-partitioned sort instead:
 
-1. Count rows per group (partial aggregation, so skew-safe).
+1. Count rows per group (partial aggregation, so skew-safe). Skipped when
+   the whole frame is no larger than one hot group could be.
 2. Groups above `hot_group_rows` are hot. Their number is bounded by
    rows / hot_group_rows, which is checked before anything is broadcast.
 3. Ordinary rows take the plain window path.
@@ -55,11 +56,6 @@ def rank_within_groups(
     (group size) to every row; groups compare NULL equal to NULL."""
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_grp_rows"))
-    hot = counts.where(F.col("_grp_rows") > F.lit(hot_group_rows))
-    stats = hot.agg(F.count(F.lit(1)).alias("n"), F.sum("_grp_rows").alias("rows")).first()
-    n_hot, hot_rows = int(stats["n"]), int(stats["rows"] or 0)
-
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -68,6 +64,14 @@ def rank_within_groups(
             count_col, F.count(F.lit(1)).over(w_all).cast("long")
         )
 
+    # A frame no larger than the threshold cannot hold a hot group. Counting
+    # rows with no columns selected reads only Parquet footers.
+    if df.select(F.lit(1)).count() <= hot_group_rows:
+        return window_path(df)
+    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_grp_rows"))
+    hot = counts.where(F.col("_grp_rows") > F.lit(hot_group_rows))
+    stats = hot.agg(F.count(F.lit(1)).alias("n"), F.sum("_grp_rows").alias("rows")).first()
+    n_hot, hot_rows = int(stats["n"]), int(stats["rows"] or 0)
     if n_hot == 0:
         return window_path(df)
 
