@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import normalize_text
+from claimsieve.operators.evaluate import dimension_join_key, spread_join_key
 
 
 def fold_text(value: str) -> str:
@@ -48,9 +49,14 @@ def _orphan_rows(claims: DataFrame, dim: DataFrame, key: str, out_col: str) -> D
         dim.select(fold_key(F.col(key)).alias("_dim_fold"))
         .where(F.col("_dim_fold").isNotNull())
         .distinct()
+        .withColumn("_dim_jk", dimension_join_key(F.col("_dim_fold")))
     )
-    rows = claims.select("batch_id", fold_key(F.col(key)).alias("_fold"), F.col(key).isNotNull().alias("_present"))
-    joined = rows.join(keys, F.col("_fold") == F.col("_dim_fold"), "left")
+    rows = claims.select(
+        "batch_id",
+        spread_join_key(fold_key(F.col(key)), [F.col(c) for c in claims.columns]).alias("_row_jk"),
+        F.col(key).isNotNull().alias("_present"),
+    )
+    joined = rows.join(keys, F.col("_row_jk") == F.col("_dim_jk"), "left")
     return joined.groupBy("batch_id").agg(F.count_if(F.col("_present") & F.col("_dim_fold").isNull()).alias(out_col))
 
 

@@ -1,8 +1,9 @@
 """Reporting marts for the dashboard and the error-rate reports.
 
-Aggregate first, join later: every mart reduces the evaluation to one row per
-reporting key before it meets another table, so joins run between small
-results and never shuffle the claims themselves.
+Aggregate first, join later: every aggregated mart reduces the evaluation to
+one row per reporting key before it meets another table, so those joins run
+between small results. The row-level error detail is the exception; its
+lookups spread rows with a missing id over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import load_day, pct_half_up
 from claimsieve.functions.rules import DAILY_BUCKETS, SCRIPT_TOP_BUCKETS, bucket_of
+from claimsieve.operators.evaluate import dimension_join_key, spread_join_key
 
 
 def daily_kpis(evaluation: DataFrame, reason_col: str = "final_reason") -> DataFrame:
@@ -58,18 +60,26 @@ def error_detail(quarantine: DataFrame, providers: DataFrame, facilities: DataFr
     first and the facility side on the provider's facility id.
     """
     prov = providers.select(
-        F.col("provider_id").alias("_pr_id"),
+        dimension_join_key(F.col("provider_id")).alias("_pr_jk"),
         "provider_name",
         "npi",
         "specialty",
         F.col("facility_id").alias("facility_id"),
     )
     fac = facilities.select(
-        F.col("facility_id").alias("_fa_id"), "facility_name", F.col("state_code").alias("facility_state")
+        dimension_join_key(F.col("facility_id")).alias("_fa_jk"),
+        "facility_name",
+        F.col("state_code").alias("facility_state"),
+    )
+    spread_by = [F.col("loaded_at"), F.col("source_file"), F.col("claim_id")]
+    q = quarantine.withColumn("dt", load_day("loaded_at")).withColumn(
+        "_q_jk", spread_join_key(F.col("provider_id"), spread_by)
     )
-    q = quarantine.withColumn("dt", load_day("loaded_at"))
-    joined = q.join(prov, F.col("provider_id") == F.col("_pr_id"), "left").join(
-        fac, F.col("facility_id") == F.col("_fa_id"), "left"
+    # NULL ids are spread over tasks and never match (see spread_join_key).
+    joined = (
+        q.join(prov, F.col("_q_jk") == F.col("_pr_jk"), "left")
+        .withColumn("_qf_jk", spread_join_key(F.col("facility_id"), spread_by))
+        .join(fac, F.col("_qf_jk") == F.col("_fa_jk"), "left")
     )
     return joined.select(
         "batch_id",

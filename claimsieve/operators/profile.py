@@ -22,6 +22,7 @@ from claimsieve.functions.columns import (
     strict_date,
 )
 from claimsieve.functions.rules import DEFAULT_AS_OF
+from claimsieve.operators.evaluate import dimension_join_key, spread_join_key
 from claimsieve.operators.metrics import first_rows_per_group
 from claimsieve.operators.ranking import running_total
 from claimsieve.schemas import CLAIMS_RAW_COLUMNS, REFERENCE_TABLE_SPECS, TableSpec
@@ -182,9 +183,15 @@ def constraint_report(facilities: DataFrame, providers: DataFrame, patients: Dat
 
 def _orphan_flag(raw: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
     """Staging rows with `_orphan`: raw id present and matching no dimension key exactly."""
-    keys = dim.select(F.col(dim_key).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
-    joined = raw.join(keys, F.col(key) == F.col("_dim_key"), "left")
-    return joined.withColumn("_orphan", present(key) & F.col("_dim_key").isNull()).drop("_dim_key")
+    keys = (
+        dim.select(F.col(dim_key).alias("_dim_key"))
+        .where(F.col("_dim_key").isNotNull())
+        .distinct()
+        .withColumn("_dim_jk", dimension_join_key(F.col("_dim_key")))
+    )
+    left = raw.withColumn("_row_jk", spread_join_key(F.col(key), [F.col(c) for c in raw.columns]))
+    joined = left.join(keys, F.col("_row_jk") == F.col("_dim_jk"), "left")
+    return joined.withColumn("_orphan", present(key) & F.col("_dim_key").isNull()).drop("_dim_key", "_row_jk", "_dim_jk")
 
 
 def orphan_count(raw: DataFrame, dim: DataFrame, key: str, out_col: str) -> DataFrame:
