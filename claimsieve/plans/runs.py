@@ -65,18 +65,12 @@ def _zero_metrics(spark, batch_id: int, names: list[str]) -> DataFrame:
     ).select("*", F.lit(0).cast("decimal(6,2)").alias("fail_pct"), F.lit("Low").alias("severity"))
 
 
-def _batch_outputs(evaluation: DataFrame, batch_id: int, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    """(metrics, summary) of one batch. An empty batch logs every rule at
-    0 / 0.00 / Low and summarises to zeros, since a grouped aggregate over no
-    rows gives no row."""
-    spark = evaluation.sparkSession
-    if evaluation.limit(1).count() > 0:
-        return check_metrics(evaluation, PROCEDURE_RULES, as_of), run_summary(evaluation)
-    zero = spark.createDataFrame(
-        [(int(batch_id), 0, 0, 0, 0)],
-        "batch_id int, total_rows long, passed_rows long, failed_rows long, duplicate_extra_rows long",
-    )
-    return _zero_metrics(spark, batch_id, PROCEDURE_RULES.names()), zero
+def _batch_metrics(evaluation: DataFrame, batch_id: int, has_rows: bool, as_of: dt.date) -> DataFrame:
+    """check_metrics of one batch. An empty batch logs every rule at
+    0 / 0.00 / Low, since a grouped aggregate over no rows gives no row."""
+    if has_rows:
+        return check_metrics(evaluation, PROCEDURE_RULES, as_of)
+    return _zero_metrics(evaluation.sparkSession, batch_id, PROCEDURE_RULES.names())
 
 
 def run_batches(
@@ -99,6 +93,8 @@ def run_batches(
     if pending:
         evaluation = _evaluate_to_table(store, sources, pending, as_of)
         rejected = _rejected(evaluation)
+        # One summary row per pending batch, from a single aggregate.
+        summaries = {int(r["batch_id"]): tuple(r) for r in run_summary(evaluation).collect()}
         for batch_id in pending:
             batch_ev = evaluation.where(F.col("batch_id") == F.lit(batch_id))
             if batch_id in rejected:
@@ -110,11 +106,10 @@ def run_batches(
             store.clear_batch("dq_results", batch_id)
             store.replace_batch("claims_error", batch_id, quarantine_rows(batch_ev))
             store.replace_batch("claims_clean", batch_id, trusted_rows(batch_ev))
-            metrics, summary = _batch_outputs(batch_ev, batch_id, as_of)
+            counts = summaries.get(batch_id, (batch_id, 0, 0, 0, 0))
+            metrics = _batch_metrics(batch_ev, batch_id, batch_id in summaries, as_of)
             store.replace_batch("dq_results", batch_id, results_rows(metrics, run_at, dataset_name))
-            summary = summary.select(
-                *SUMMARY_COLUMNS, F.lit("ok").alias("outcome"), F.lit(run_at).cast("timestamp_ntz").alias("run_at")
-            )
+            summary = store.spark.createDataFrame([(*counts, "ok", run_at)], LEDGER)
             store.record_batch(summary, batch_id)
     ledger = store.read_ledger().where(F.col("batch_id").isin(*wanted)) if wanted else None
     if ledger is None:
