@@ -17,7 +17,7 @@ from claimsieve.plans import jobs, streams
 from claimsieve.plans.ingest import LandingLoader
 from claimsieve.session import fresh_dir
 from claimsieve.sources.tables import read_table
-from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream, stream_table
+from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream
 from claimsieve.streaming.hourly import HourlyArrivals
 
 
