@@ -16,6 +16,8 @@ so that a long run is read once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +34,24 @@ KINDS = [*PATTERNS, "general", "removed"]
 WORD = r"(?<![\p{L}\p{N}@._%+-])\p{L}{3,}+(?![\p{N}@_%+-]|\.\p{L})"
 #: Characters looked at on either side of a value.
 REACH = 60
+BLOCK = 256
+NO_SPANS = "cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>)"
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once: what a function passed to
+    transform or filter refers to from outside is computed for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def find_spans(text: Column, pattern: Column, kind: str) -> Column:
     """All matches with start, rank of the kind, end (code points, exclusive),
     kind, value, and the text just before and after."""
-    found, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    steps = F.transform(found, lambda m, i: F.struct(m.alias("value"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("next")))
+    gaps = F.split(text, pattern, -1)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    zipped = bind(gaps, lambda g: F.arrays_zip(found.alias("value"), g.alias("gap"), F.slice(g, 2, F.size(g)).alias("next")))
+    steps = F.filter(zipped, lambda step: step.value.isNotNull())
     rank = F.lit(KINDS.index(kind))
-    empty = F.expr(
-        "named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>))"
-    )
 
     def add(state: Column, step: Column) -> Column:
         start = state.at + F.length(step.gap)
@@ -53,7 +62,20 @@ def find_spans(text: Column, pattern: Column, kind: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
 
-    return F.aggregate(steps, empty, add, lambda state: state.spans)
+    # Appending copies an array, so texts with many matches are taken in blocks:
+    # first where each block starts, then the matches of each.
+    def cut(steps: Column) -> Column:
+        last = F.greatest(F.floor((F.size(steps) - 1) / BLOCK), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(steps, b * BLOCK + 1, BLOCK))
+
+    def place(blocks: Column) -> Column:
+        width = lambda block: F.aggregate(block, F.lit(0), lambda n, step: n + F.length(step.gap) + F.length(step.value))
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda at, block: F.concat(at, F.array(F.element_at(at, -1) + width(block))))
+        return F.flatten(F.zip_with(F.slice(starts, 1, F.size(blocks)), blocks, lambda start, block: F.aggregate(
+            block, F.struct(start.alias("at"), F.expr(NO_SPANS).alias("spans")), add, lambda state: state.spans
+        )))
+
+    return bind(bind(steps, cut), place)
 
 
 def is_sound(kind: str, value: Column) -> Column:
@@ -71,12 +93,11 @@ def is_sound(kind: str, value: Column) -> Column:
 def personal_data(text: Column) -> Column:
     """The sound matches of every kind in order of start and kind."""
     text = F.coalesce(text, F.lit(""))
-    none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>)")
 
     def sound(kind: str, pattern: str) -> Column:
         return F.filter(find_spans(text, F.lit(pattern), kind), lambda s: is_sound(kind, s.value))
 
-    kinds = [F.when(text.rlike(needs), sound(kind, pattern)).otherwise(none) for kind, (pattern, needs) in PATTERNS.items()]
+    kinds = [F.when(text.rlike(needs), sound(kind, pattern)).otherwise(F.expr(NO_SPANS)) for kind, (pattern, needs) in PATTERNS.items()]
     return F.array_sort(F.concat(*kinds))
 
 
@@ -140,9 +161,7 @@ def sanitise(
 
     def words(column: str, kind: str) -> Column:
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}@._%+-])(?:"), F.col(column), F.lit(r")(?![\p{L}\p{N}@_%+-]|\.\p{L})"))
-        return F.when(F.length(column) > 0, find_spans(F.col(text), pattern, kind)).otherwise(
-            F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>)")
-        )
+        return F.when(F.length(column) > 0, find_spans(F.col(text), pattern, kind)).otherwise(F.expr(NO_SPANS))
 
     short = lambda s: F.struct(s.start.alias("start"), s.rank.alias("rank"), s.end.alias("end"), s.kind.alias("kind"))
     found = F.concat(personal_data(F.col(text)), words("_general", "general"), words("_removed", "removed"))
