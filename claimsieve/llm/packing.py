@@ -111,6 +111,19 @@ def pack(
         out, held, rises = pack_group(table, "length", groups)
         return out.append_column("held", pa.array(held)).append_column("rises", pa.array(rises))
 
+    def merge(keep: int, tier: int):
+        """Pack the bins of merged groups as items."""
+
+        def pack_bins(table: pa.Table) -> pa.Table:
+            table = table.sort_by([("bin", "ascending")]).rename_columns(["item", "held", "bin_group"])
+            out, held, rises = pack_group(table, "held", keep)
+            return pa.table({
+                "item": out["item"], "bin": pa.array(out["bin"].to_numpy() + (tier << 56)), "place": out["place"],
+                "total": held, "rises": rises, "bin_group": out["bin_group"],
+            })
+
+        return pack_bins
+
     spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("bin_group")
     packed = scratch.store(
         pieces.select("*", spread)
@@ -123,19 +136,10 @@ def pack(
     level = 0
     while groups > 1:
         groups, level = math.ceil(groups / fan_in), level + 1
-
-        def merge(table: pa.Table, keep: int = groups, tier: int = level) -> pa.Table:
-            table = table.sort_by([("bin", "ascending")]).rename_columns(["item", "held", "bin_group"])
-            out, held, rises = pack_group(table, "held", keep)
-            return pa.table({
-                "item": out["item"], "bin": pa.array(out["bin"].to_numpy() + (tier << 56)), "place": out["place"],
-                "total": held, "rises": rises, "bin_group": out["bin_group"],
-            })
-
         merged = scratch.store(
             items.withColumn("bin_group", F.floor(F.col("bin_group") / fan_in))
             .groupBy("bin_group")
-            .applyInArrow(merge, "item long, bin long, place long, total long, rises boolean, bin_group long"),
+            .applyInArrow(merge(groups, level), "item long, bin long, place long, total long, rises boolean, bin_group long"),
             f"round-{level}",
         )
         # Where the bins of the leaves are by now.

@@ -69,11 +69,12 @@ def shard_documents(
     (UTF-8 bytes and one more), text_crc32, shard and slot, the row's place in
     its shard, from 0 without gaps.
 
-    A null text has no bytes. Rows without an id come first among equal texts;
+    Columns of these names are replaced. A null text has no bytes. Rows without an id come first among equal texts;
     repeated rows stay together.
     """
     scratch = Scratch(documents.sparkSession, "shards")
-    keep = documents.columns if keep is None else keep
+    added = {"size", "text_crc32", "shard", "slot"}
+    keep = [c for c in (documents.columns if keep is None else keep) if c not in added]
     bytes_ = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
     own = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("_row")
     rows = documents.select(
