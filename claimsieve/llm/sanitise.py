@@ -21,6 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.scratch import Scratch
+
 LOCAL = "[A-Za-z0-9._%+-]"
 #: Kind, pattern, and a character or pattern that every match needs.
 PATTERNS = {
@@ -119,6 +121,10 @@ def disclosing_terms(documents: DataFrame, row: str, text: str, least: float, su
         .groupBy("value", "holders", "term").agg(F.count("*").alias("surroundings"), F.sum("copies").alias("together"))
         .where(F.col("surroundings") >= support)
     )
+    # Written tables have a known size, so that Spark can send a small one to the
+    # texts instead of moving the texts' words.
+    scratch = Scratch(documents.sparkSession, "disclosure")
+    together = scratch.store(together, "together")
     rows = documents.select(F.count("*").alias("total"))
     seen = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD), F.lit(0)))
     frequency = (
@@ -132,7 +138,7 @@ def disclosing_terms(documents: DataFrame, row: str, text: str, least: float, su
     information = F.log2(F.col("total") / F.col("holders"))
     mutual = F.log2(F.col("total") * both / (F.col("holders") * F.col("documents")))
     share = F.when(information > 0, mutual / information).otherwise(0.0)
-    return known.groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= least)
+    return scratch.store(known.groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= least), "terms")
 
 
 def sanitise(
@@ -159,6 +165,8 @@ def sanitise(
         ])
     )
 
+    lists = Scratch(documents.sparkSession, "revealing").store(lists, "lists")
+
     def words(column: str, kind: str) -> Column:
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}@._%+-])(?:"), F.col(column), F.lit(r")(?![\p{L}\p{N}@_%+-]|\.\p{L})"))
         return F.when(F.length(column) > 0, find_spans(F.col(text), pattern, kind)).otherwise(F.expr(NO_SPANS))
