@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.session import ensure_checkpoint_dir
+from claimsieve.operators.components import connected_components
 
 TYPED_KEY = ("patient_id", "service_date_dt", "icd10_code", "paid_amount_amt")
 
@@ -39,45 +39,17 @@ def cross_batch_duplicates(typed: DataFrame) -> DataFrame:
     )
 
 
-def resubmission_chains(typed: DataFrame, max_iterations: int = 100) -> DataFrame:
+def resubmission_chains(typed: DataFrame) -> DataFrame:
     """Connected components of claim ids linked by a shared typed business key.
 
-    The graph is bipartite (claim id -- business key). Labels start as the
-    claim id itself and the smallest label is propagated claim -> key -> claim
-    until nothing changes; each round is two grouped minimums and two joins,
-    and its result is checkpointed so lineage stays one round deep. The number
-    of rounds is bounded by the chain diameter, not by the data size.
+    Every id of a key is linked to the key's smallest one, so keys with a
+    single id add nothing and a hot key adds one link per id.
     """
-    spark = typed.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = (
-        typed.where(F.col("claim_id").isNotNull())
-        .where(F.col("patient_id").isNotNull() & F.col("service_date_dt").isNotNull())
-        .where(F.col("icd10_code").isNotNull() & F.col("paid_amount_amt").isNotNull())
-        .select("claim_id", F.struct(*TYPED_KEY).alias("key"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = edges.select("claim_id").distinct().withColumn("label", F.col("claim_id")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        key_min = (
-            edges.join(labels, "claim_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        )
-        proposed = edges.join(key_min, "key").groupBy("claim_id").agg(F.min("key_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "claim_id", "left")
-            .select("claim_id", F.least("label", F.coalesce("proposed", "label")).alias("new_label"), "label")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("claim_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"chains did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("chain_size") >= 2)
-        .select("claim_id", F.col("label").alias("chain_id"), F.col("chain_size").cast("long"))
+    known = typed.dropna(subset=["claim_id", *TYPED_KEY]).select("claim_id", *TYPED_KEY).distinct()
+    first = known.groupBy(*TYPED_KEY).agg(F.min("claim_id").alias("b"), F.count(F.lit(1)).alias("_ids")).where("_ids > 1")
+    links = known.join(first, list(TYPED_KEY)).select(F.col("claim_id").alias("a"), "b")
+    labels = connected_components(links, "chains")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("chain_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("claim_id"), F.col("component").alias("chain_id"), F.col("chain_size").cast("long")
     )

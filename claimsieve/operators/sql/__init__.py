@@ -1,9 +1,8 @@
 """DuckDB SQL stating what each query returns, for testing the Spark jobs.
 
-`_base.sql` holds the shared building blocks (typed rows, both evaluations,
-routing, per-check metrics, daily figures) as common table expressions; each
-`<query>.sql` is one SELECT over them and the tables, registered under their
-own names. `oracle_queries()` joins the two into runnable statements.
+`_base.sql` types the staging rows as a common table expression; each
+`<query>.sql` is one SELECT over it and the tables, registered under their own
+names. `oracle_queries()` joins the two into runnable statements.
 """
 
 from __future__ import annotations

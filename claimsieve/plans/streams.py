@@ -64,6 +64,9 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows after streaming every landed file into staging once."""
     root = fresh_dir(spark, "landing-stream")
     loader = LandingLoader(spark, root)
-    source = stream_table(spark, data_dir, "claims_landing", schemas.CLAIMS_LANDING)
+    source = stream_table(
+        # A delivery may lie in several files; one trigger takes all that are there.
+        spark, data_dir, "claims_landing", schemas.CLAIMS_LANDING, files_per_trigger=1_000_000
+    )
     run_landing_stream(source, loader, f"{root}/_checkpoint")
     return loader.staged_rows()

@@ -28,27 +28,25 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:
-    """Replace the export at `path` with `df` as separator-delimited text."""
-    cols = []
+    """Replace the export at `path` with `df` as separator-delimited text. Each
+    part begins with the header; an empty table is a header alone."""
+    fields = []
     for field in df.schema.fields:
-        c = F.col(field.name)
+        c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
-            quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-            cols.append(quoted.alias(field.name))
-        else:
-            cols.append(c.cast("string").alias(field.name))
-    (
-        df.select(*cols)
-        .write.mode("overwrite")
-        .option("sep", sep)
-        .option("header", True)
-        .option("quote", "")
-        .option("nullValue", "")
-        .csv(path)
-    )
+            c = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.coalesce(c.cast("string"), F.lit("")))
+    header = sep.join(df.columns)
+    # The lower 33 bits number the rows of a part.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    line = F.concat_ws(sep, *fields)
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(header,)], "value string")
+    lines.write.mode("overwrite").text(path)
 
 
 def write_dataset(tables: dict[str, DataFrame], folder: str) -> None:
     """Write tables as comma-separated files with a header, one folder each."""
     for name, df in tables.items():
-        df.write.mode("overwrite").option("header", True).option("nullValue", "\\N").csv(f"{folder.rstrip('/')}/{name}")
+        df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "\\N").csv(f"{folder.rstrip('/')}/{name}")

@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from claimsieve.schemas import CLAIMS_RAW_COLUMNS
 
 N_FIELDS = len(CLAIMS_RAW_COLUMNS)
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# Possessive, so that a long quoted field needs no deep stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = r"(?:" + _QUOTED + r'|[^,"][^,]*|)'
 LINE_PATTERN = r"\A" + _FIELD + r"(?:," + _FIELD + r"){" + str(N_FIELDS - 1) + r"}\z"
-TOKEN_PATTERN = r'("(?:[^"]|"")*"|[^,"][^,]*|)(?:,|\z)'
+TOKEN_PATTERN = r"(" + _QUOTED + r'|[^,"][^,]*|)(?:,|\z)'
 LOADED_AT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 NULL_TOKEN = "\\N"
 
@@ -74,7 +76,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     batch_ok = fields["batch_id"].rlike(r"\A[0-9]+\z") & fields["batch_id"].try_cast("int").isNotNull()
     loaded_ts = F.when(
         fields["loaded_at"].rlike(LOADED_AT_PATTERN),
-        F.try_to_timestamp(fields["loaded_at"], F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        fields["loaded_at"].try_cast("timestamp_ntz"),
     )
     valid = F.coalesce(F.col("_shape_ok") & batch_ok & loaded_ts.isNotNull(), F.lit(False))
     out_cols = []
@@ -109,9 +111,8 @@ def claims_from_landing(landing: DataFrame) -> DataFrame:
 def landing_file_audit(landing: DataFrame) -> DataFrame:
     """Per file delivery: physical lines, data lines, rejected lines, and
     whether an earlier delivery of the same name exists."""
-    distinct = landing.dropDuplicates(["file_name", "received_at", "line_no"])
-    parsed = parse_lines(distinct)
-    per_delivery_lines = distinct.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("lines"))
+    parsed = parse_lines(landing)
+    per_delivery_lines = landing.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("lines"))
     per_delivery_data = parsed.groupBy("file_name", "received_at").agg(
         F.count(F.lit(1)).alias("data_lines"), F.count_if(~F.col("valid")).alias("rejected_lines")
     )

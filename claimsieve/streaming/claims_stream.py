@@ -34,13 +34,13 @@ SUMMARY_SCHEMA = "batch_id int, total_rows long, passed_rows long, failed_rows l
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """A streaming read of `<data_dir>/<name>.parquet` in stored order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
-    )
+    """A streaming read of `<data_dir>/<name>.parquet`, one file or a folder of
+    part files, in stored order."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream.parquet(str(path.toString()))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 @dataclass
