@@ -53,3 +53,29 @@ def resubmission_chains(typed: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("node").alias("claim_id"), F.col("component").alias("chain_id"), F.col("chain_size").cast("long")
     )
+
+
+def claim_status_updates(evaluation: DataFrame) -> DataFrame:
+    """Passing claims with the newest status that any copy of them carries.
+
+    Copies agree in claim, patient, service date, diagnosis and amount, in any
+    batch. A batch has at most one passing row of them, so the rows gathered per
+    claim are bounded by the number of batches; the copies are only aggregated.
+    """
+    key = {
+        "claim_id": "claim_id", "patient_id": "patient_id", "service_date_dt": "service_date", "icd10_code": "icd10_code",
+        "paid_amount_amt": "paid_amount",
+    }
+    passing = F.when(F.col("final_reason") == "", F.struct("batch_id", F.col("claim_status").alias("first_status")))
+    status = F.when(F.col("claim_status").isNotNull(), F.struct("loaded_at", "batch_id", "claim_status"))
+    return (
+        evaluation.dropna(subset=list(key))
+        .groupBy(*[F.col(c).alias(name) for c, name in key.items()])
+        .agg(F.collect_list(passing).alias("passing"), F.max(status).alias("latest"))
+        .select("*", F.inline("passing"))
+        .select(
+            "batch_id", *key.values(), "first_status", F.col("latest.claim_status").alias("current_status"),
+            F.col("latest.loaded_at").alias("status_at"),
+            (~F.col("first_status").eqNullSafe(F.col("latest.claim_status"))).alias("changed"),
+        )
+    )

@@ -152,6 +152,41 @@ def provider_error_rates(evaluation: DataFrame, providers: DataFrame, reason_col
     )
 
 
+def specialty_error_rates(evaluation: DataFrame, providers: DataFrame, reason_col: str = "final_reason") -> DataFrame:
+    """Per provider specialty (NULL for claims without one): spellings,
+    providers, claims, failed claims and failure rate.
+
+    Spellings that differ only in case or outer spaces are one specialty, named
+    by the trimmed spelling that most providers have. A provider id listed with
+    several specialties counts its claims under the first of them.
+    """
+    name = F.trim("specialty")
+    spelled = providers.select("provider_id", "specialty", F.when(name != "", name).alias("_name")).withColumn(
+        "_folded", F.upper("_name")
+    )
+    names = (
+        spelled.groupBy("_folded", "_name")
+        .agg(F.count(F.lit(1)).alias("providers"), F.count_distinct("specialty").alias("spellings"))
+        .groupBy("_folded")
+        .agg(
+            F.min_by("_name", F.struct(-F.col("providers"), "_name")).alias("specialty"),
+            F.sum("spellings").alias("spellings"),
+            F.sum("providers").alias("providers"),
+        )
+        .withColumns({"total_rows": F.lit(0), "failed_rows": F.lit(0)})
+    )
+    per_provider = _failures_by_provider(evaluation, reason_col)
+    claims = per_provider.join(spelled.groupBy("provider_id").agg(F.min("_folded").alias("_folded")), "provider_id", "left")
+    counted = claims.select(
+        "_folded", F.lit(None).cast("string").alias("specialty"), F.lit(0).alias("spellings"), F.lit(0).alias("providers"),
+        "total_rows", "failed_rows",
+    )
+    sums = [F.sum(c).cast("long").alias(c) for c in ("spellings", "providers", "total_rows", "failed_rows")]
+    rates = names.unionByName(counted).groupBy("_folded").agg(F.max("specialty").alias("specialty"), *sums).drop("_folded")
+    pct = F.when(F.col("total_rows") > 0, pct_half_up("failed_rows", "total_rows")).otherwise(F.lit(0))
+    return rates.withColumn("fail_pct", pct.cast("decimal(6,2)"))
+
+
 def facility_state_error_rates(
     evaluation: DataFrame, providers: DataFrame, facilities: DataFrame, reason_col: str = "final_reason"
 ) -> DataFrame:

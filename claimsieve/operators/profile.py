@@ -31,6 +31,12 @@ from claimsieve.schemas import CLAIMS_RAW_COLUMNS, REFERENCE_TABLE_SPECS, TableS
 # fraction (or a bare fraction), optional exponent, surrounding whitespace.
 NUMBER_PATTERN = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
+#: Columns of the reference tables in one layout.
+REFERENCE_COLUMNS = (
+    "table_name", "record_id", "facility_name", "npi", "provider_name", "specialty", "facility_id", "mrn", "first_name",
+    "last_name", "dob", "gender", "city", "state_code",
+)
+
 BUSINESS_KEY_RAW = ("patient_id", "service_date", "icd10_code", "paid_amount")
 
 
@@ -264,3 +270,32 @@ def repeated_load_rows(raw: DataFrame) -> DataFrame:
     return copies.groupBy("batch_id", "source_file").agg(
         F.count(F.lit(1)).alias("distinct_repeated"), F.sum(F.col("n") - 1).cast("long").alias("extra_rows")
     )
+
+
+def reference_rows(facilities: DataFrame, providers: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows of the reference tables in one layout: the table's name, its id
+    as `record_id`, and the other columns, NULL where a table has none."""
+    tables = {"facilities": facilities, "providers": providers, "patients": patients}
+    rows = [
+        df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).alias("record_id"), *df.columns[1:])
+        for name, df in tables.items()
+    ]
+    joined = rows[0].unionByName(rows[1], allowMissingColumns=True).unionByName(rows[2], allowMissingColumns=True)
+    return joined.select(*REFERENCE_COLUMNS)
+
+
+def reference_preview(facilities: DataFrame, providers: DataFrame, patients: DataFrame, n: int = 100) -> DataFrame:
+    """All facilities and the first `n` providers and patients, each table
+    numbered in the order of its ids."""
+
+    def by_id(df: DataFrame) -> list[Column]:
+        return [F.col(c).asc_nulls_first() for c in df.columns]
+
+    first = reference_rows(facilities.limit(0), *[df.orderBy(*by_id(df)).limit(n) for df in (providers, patients)])
+    order = [F.col(c).asc_nulls_first() for c in REFERENCE_COLUMNS[1:]]
+    ranked = first.withColumn("row_rank", F.row_number().over(Window.partitionBy("table_name").orderBy(*order)))
+    every = reference_rows(facilities, providers.limit(0), patients.limit(0))
+    numbered = running_total(every.withColumn("_one", F.lit(1)), order, "_one", "row_rank")
+    return ranked.unionByName(numbered.drop("_one")).select(
+        "table_name", F.col("row_rank").cast("int").alias("row_rank"), *REFERENCE_COLUMNS[1:]
+    )

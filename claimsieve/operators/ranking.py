@@ -7,8 +7,8 @@ groups are ranked with a range-partitioned sort instead:
 
 1. Count rows per group (partial aggregation, so skew-safe). Skipped when
    the whole frame is no larger than one hot group could be.
-2. Groups above `hot_group_rows` are hot. Their number is bounded by
-   rows / hot_group_rows, which is checked before anything is broadcast.
+2. Groups above `hot_group_rows` are hot. Spark broadcasts their keys only
+   where their measured size allows it.
 3. Ordinary rows take the plain window path.
 4. Hot rows are range-partitioned on (group, order, random tie-breaker), so a
    hot group spreads across many tasks. The partition layout is frozen with a
@@ -32,18 +32,12 @@ from pyspark.sql import functions as F
 from claimsieve.session import ensure_checkpoint_dir
 
 DEFAULT_HOT_GROUP_ROWS = 1_000_000
-# Largest number of rows a helper table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def _null_safe_on(pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(x).eqNullSafe(F.col(y)) for x, y in pairs])
 
 
-def _maybe_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
-    return F.broadcast(df) if rows_bound <= BROADCAST_ROW_LIMIT else df
-
-
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -70,16 +64,16 @@ def rank_within_groups(
         return window_path(df)
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_grp_rows"))
     hot = counts.where(F.col("_grp_rows") > F.lit(hot_group_rows))
-    stats = hot.agg(F.count(F.lit(1)).alias("n"), F.sum("_grp_rows").alias("rows")).first()
-    n_hot, hot_rows = int(stats["n"]), int(stats["rows"] or 0)
-    if n_hot == 0:
+    stats = hot.agg(F.sum("_grp_rows").alias("rows")).first()
+    hot_rows = int(stats["rows"] or 0)
+    if hot_rows == 0:
         return window_path(df)
 
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     hk = [f"_hk{i}" for i in range(len(group_cols))]
     hot_keys = hot.select(*[F.col(c).alias(h) for c, h in zip(group_cols, hk)], F.col("_grp_rows"))
-    flagged = df.join(_maybe_broadcast(hot_keys, n_hot), _null_safe_on(list(zip(group_cols, hk))), "left")
+    flagged = df.join(hot_keys, _null_safe_on(list(zip(group_cols, hk))), "left")
     normal = flagged.where(F.col("_grp_rows").isNull()).drop(*hk, "_grp_rows")
 
     parts = max(1, math.ceil(hot_rows / hot_group_rows))
@@ -98,11 +92,10 @@ def rank_within_groups(
         F.col("_pid").alias("_opid"),
         F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_offset"),
     )
-    # Segments number at most hot groups + range partitions.
     on = _null_safe_on(list(zip(group_cols, hk)) + [("_pid", "_opid")])
     seg_w = Window.partitionBy(*group_cols, "_pid").orderBy(*order_cols, F.col("_tie"))
     hot_ranked = (
-        ranged.join(_maybe_broadcast(offsets, n_hot + parts), on, "inner")
+        ranged.join(offsets, on, "inner")
         .withColumn(rank_col, (F.row_number().over(seg_w) + F.col("_offset")).cast("long"))
         .withColumn(count_col, F.col("_grp_rows").cast("long"))
         .drop(*hk, "_opid", "_offset", "_pid", "_tie", "_grp_rows")

@@ -1,13 +1,15 @@
 """Jobs that write, runnable against a folder of tables.
 
 Each function takes a session and the folder holding the input tables, runs
-the job into a fresh store under the cluster's shared folder (see
-`claimsieve.session.shared_root`), and returns what the job reports.
+the job and returns what it reports. Results go to the quality database at
+`location`; without one, to a new database under the cluster's shared folder
+(see `claimsieve.session.shared_root`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from claimsieve.operators.current_state import CurrentStateTable
 from claimsieve.operators.evaluate import evaluate_claims
 from claimsieve.plans import runs
 from claimsieve.plans.ingest import LandingLoader
+from claimsieve.scratch import Scratch
 from claimsieve.sources import landing
 from claimsieve.sources.csv_files import export_csv
 from claimsieve.sources.store import DqStore
@@ -37,6 +40,7 @@ def claims_dq_run(
     batch_id: int | None = None,
     as_of: dt.date = DEFAULT_AS_OF,
     run_at: dt.datetime = DEFAULT_RUN_AT,
+    location: str | None = None,
 ) -> DataFrame:
     """Run the check for one batch (default: the lowest staged batch id).
 
@@ -44,7 +48,7 @@ def claims_dq_run(
     passing rows repeat a claim id.
     """
     sources = ClaimsSources.from_dir(spark, data_dir)
-    store = DqStore.fresh(spark, "claims-dq-run")
+    store = DqStore.at(spark, location, "claims-dq-run")
     batch = _first_batch(sources) if batch_id is None else int(batch_id)
     try:
         return runs.run_batch(store, sources, batch, as_of, run_at)
@@ -58,19 +62,37 @@ def claims_dq_script_run(
     batch_id: int = 101,
     as_of: dt.date = DEFAULT_AS_OF,
     run_at: dt.datetime = DEFAULT_RUN_AT,
+    location: str | None = None,
 ) -> DataFrame:
     """The hand-run script path for one batch; returns its three logged checks."""
     sources = ClaimsSources.from_dir(spark, data_dir)
-    store = DqStore.fresh(spark, "claims-dq-script")
+    store = DqStore.at(spark, location, "claims-dq-script")
     return runs.run_script_batch(store, sources, batch_id, as_of, run_at)
 
 
+def claims_dq_run_all(
+    spark: SparkSession,
+    data_dir: str,
+    batch_ids: Iterable[int] | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_at: dt.datetime = DEFAULT_RUN_AT,
+    location: str | None = None,
+) -> DataFrame:
+    """Check the listed batches (default: all staged ones) together, replacing
+    earlier outputs; one summary row and outcome per batch."""
+    sources = ClaimsSources.from_dir(spark, data_dir)
+    store = DqStore.at(spark, location, "claims-dq-run-all")
+    wanted = sources.claims_raw.select("batch_id") if batch_ids is None else batch_ids
+    return runs.run_batches(store, sources, wanted, as_of, run_at)
+
+
 def claims_dq_backfill(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_at: dt.datetime = DEFAULT_RUN_AT
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_at: dt.datetime = DEFAULT_RUN_AT,
+    location: str | None = None,
 ) -> DataFrame:
-    """Run every staged batch in order; one summary row and outcome per batch."""
+    """Run every staged batch that is not finished yet; one summary row and outcome per batch."""
     sources = ClaimsSources.from_dir(spark, data_dir)
-    store = DqStore.fresh(spark, "claims-dq-backfill")
+    store = DqStore.at(spark, location, "claims-dq-backfill")
     return runs.backfill(store, sources, as_of, run_at)
 
 
@@ -81,23 +103,6 @@ def latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.latest_results(store, sources, DEFAULT_RUN_AT, SECOND_RUN_AT)
 
 
-def dq_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the seven tables empty, then describe them as created: one row
-    per table and column, with the column's type and whether the table is
-    partitioned by it. `data_dir` is not read: the tables start empty."""
-    store = DqStore.fresh(spark, "dq-tables")
-    created = store.create_tables()
-    rows = []
-    for r in created.collect():
-        df = store.read(r["table_name"])
-        parts = set(filter(None, r["partitioned_by"].split(",")))
-        n = df.count()
-        for field in df.schema.fields:
-            rows.append((r["table_name"], field.name, field.dataType.simpleString(), field.name in parts, n))
-    schema = "table_name string, column_name string, data_type string, partition_column boolean, row_count long"
-    return spark.createDataFrame(rows, schema)
-
-
 MART_NAMES = ("dq_dashboard_summary", "dq_error_detail", "dq_error_bucket_daily")
 
 
@@ -110,9 +115,8 @@ def dq_marts_refresh(
     sources = ClaimsSources.from_dir(spark, data_dir)
     store = DqStore.fresh(spark, "dq-marts")
     ev = evaluate_claims(sources.claims_raw, sources.patients, sources.providers, as_of=as_of)
-    ev_path = store.scratch("evaluation")
-    ev.write.parquet(ev_path)
-    ev = spark.read.schema(ev.schema).parquet(ev_path)
+    scratch = Scratch(spark, "marts")
+    ev = scratch.store(ev, "evaluation")
     q = routing.quarantine_rows(ev)
     built = {
         "dq_dashboard_summary": marts.dashboard_summary(marts.daily_kpis(ev), metrics.check_metrics(ev, as_of=as_of), run_at),
@@ -127,6 +131,7 @@ def dq_marts_refresh(
         stored = spark.read.parquet(table_path)
         export_csv(stored, f"{exports.rstrip('/')}/{name}")
         counts.append(stored.select(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("row_count")))
+    scratch.drop("evaluation")
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -139,9 +144,7 @@ def claim_latest_state(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     sources = ClaimsSources.from_dir(spark, data_dir)
     store = DqStore.fresh(spark, "claim-latest-state")
     ev = evaluate_claims(sources.claims_raw, sources.patients, sources.providers, as_of=as_of)
-    trusted_path = store.scratch("trusted")
-    routing.trusted_rows(ev).write.partitionBy("batch_id").parquet(trusted_path)
-    trusted = spark.read.schema(routing.trusted_rows(ev).schema).option("basePath", trusted_path).parquet(trusted_path)
+    trusted = Scratch(spark, "trusted").store(routing.trusted_rows(ev), "trusted")
     table = CurrentStateTable(spark, store.path("claims_current"))
     batch_ids = sorted(int(r["batch_id"]) for r in trusted.select("batch_id").distinct().collect())
     for batch_id in batch_ids:

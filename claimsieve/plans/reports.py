@@ -158,6 +158,12 @@ def facility_state_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.facility_state_error_rates(ev, s.providers, s.facilities)
 
 
+def specialty_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims, failed claims and failure rate per provider specialty."""
+    s = _sources(spark, data_dir)
+    return marts.specialty_error_rates(evaluate_claims(s.claims_raw, s.patients, s.providers), s.providers)
+
+
 def clean_paid_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.clean_paid_by_month(trusted_rows(spark, data_dir))
 
@@ -238,6 +244,12 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
     return profile.table_preview(read_table(spark, data_dir, "claims_raw"), n)
 
 
+def reference_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """All facilities and the first n providers and patients."""
+    s = _sources(spark, data_dir)
+    return profile.reference_preview(s.facilities, s.providers, s.patients, n)
+
+
 def provider_facility_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _sources(spark, data_dir)
     return profile.provider_facility_orphans(s.providers, s.facilities)
@@ -262,6 +274,11 @@ def resubmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.resubmission_chains(claims_typed(spark, data_dir))
 
 
+def claim_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted claims with the newest status among their resent copies."""
+    return duplicates.claim_status_updates(_evaluation(spark, data_dir))
+
+
 def orphan_counts_casefold(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _sources(spark, data_dir)
     return casefold.orphan_counts_casefold(s.claims_raw, s.patients, s.providers)

@@ -1,40 +1,37 @@
 """Batch quality runs: evaluate, route, log, and report a summary.
 
-A run evaluates every pending batch in one pass (one scan, one shuffle for
-the duplicate ranking, the dimension joins) and writes that evaluation once,
-partitioned by batch, to the store's scratch area. That written table cuts
-the lineage, survives executor loss, and lets each batch's writes read only
-its own partition.
-
-Per batch, in ascending order:
-
-1. refuse the batch, before any write, when passing rows repeat a claim id
-   (the trusted table's key);
-2. clear the batch's metrics, so a half-written batch is recognisable;
-3. replace its quarantine and trusted partitions;
-4. write its metrics last, then a ledger row marking it finished.
-
-Re-running a batch rewrites the same partitions with the same rows, so runs
-are idempotent and other batches are never touched.
+A run handles all of its batches together, whatever their number: one scan and
+one evaluation, written once to an intermediate table, then one write per
+output table. The ledger rows come last and make the outputs current, so a run
+that stops anywhere leaves every batch as it was, and running it again gives
+the tables of an uninterrupted run.
+
+A batch is refused when passing rows repeat a claim id (the trusted table's
+key). It keeps its earlier outputs, and the other batches are completed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rules import DEFAULT_AS_OF, DEFAULT_RUN_AT, PROCEDURE_RULES, SCRIPT_LOGGED_CHECKS
 from claimsieve.operators.evaluate import evaluate_claims, evaluate_claims_script
 from claimsieve.operators.metrics import check_metrics, results_rows, run_summary, script_logged_metrics
 from claimsieve.operators.routing import clean_key_violations, quarantine_rows, trusted_rows
-from claimsieve.sources.store import LEDGER, DqStore
+from claimsieve.scratch import Scratch
+from claimsieve.sources.store import REJECTED, DqStore
 from claimsieve.sources.tables import ClaimsSources
 
 SUMMARY_COLUMNS = ("batch_id", "total_rows", "passed_rows", "failed_rows", "duplicate_extra_rows")
 
+#: Outcome of a batch that the hand-run script checked; a backfill still does it.
+SCRIPT_OUTCOME = "script"
+
 
 class BatchRejected(Exception):
     """Passing rows of the batch repeat a claim id; nothing was written."""
@@ -44,76 +41,75 @@ class BatchRejected(Exception):
         self.batch_id = batch_id
 
 
-def _evaluate_to_table(store: DqStore, sources: ClaimsSources, batch_ids: list[int], as_of: dt.date) -> DataFrame:
-    raw = sources.claims_raw.where(F.col("batch_id").isin(*batch_ids))
-    ev = evaluate_claims(raw, sources.patients, sources.providers, as_of=as_of)
-    path = store.scratch("evaluation")
-    ev.write.partitionBy("batch_id").parquet(path)
-    return store.spark.read.schema(ev.schema).option("basePath", path).parquet(path)
-
+def _listed(spark: SparkSession, batch_ids: Iterable[int] | DataFrame) -> DataFrame:
+    if not isinstance(batch_ids, DataFrame):
+        batch_ids = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id int")
+    return batch_ids.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
 
-def _rejected(evaluation: DataFrame) -> set[int]:
-    """Batches whose passing rows repeat a claim id (a list of batch ids)."""
-    rows = clean_key_violations(trusted_rows(evaluation)).select("batch_id").distinct().collect()
-    return {int(r["batch_id"]) for r in rows}
 
-
-def _zero_metrics(spark, batch_id: int, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(
-        [(int(batch_id), name, 0, 0) for name in names],
-        "batch_id int, check_name string, total_rows long, failed_rows long",
-    ).select("*", F.lit(0).cast("decimal(6,2)").alias("fail_pct"), F.lit("Low").alias("severity"))
+def _zero_metrics(batches: DataFrame, names: list[str]) -> DataFrame:
+    """Every check at 0 / 0.00 / Low for batches without rows, which a grouped
+    aggregate leaves out."""
+    return batches.select(
+        "batch_id",
+        F.explode(F.array(*[F.lit(n) for n in names])).alias("check_name"),
+        F.lit(0).cast("long").alias("total_rows"),
+        F.lit(0).cast("long").alias("failed_rows"),
+        F.lit(0).cast("decimal(6,2)").alias("fail_pct"),
+        F.lit("Low").alias("severity"),
+    )
 
 
-def _batch_metrics(evaluation: DataFrame, batch_id: int, has_rows: bool, as_of: dt.date) -> DataFrame:
-    """check_metrics of one batch. An empty batch logs every rule at
-    0 / 0.00 / Low, since a grouped aggregate over no rows gives no row."""
-    if has_rows:
-        return check_metrics(evaluation, PROCEDURE_RULES, as_of)
-    return _zero_metrics(evaluation.sparkSession, batch_id, PROCEDURE_RULES.names())
+def _ledger_rows(pending: DataFrame, counts: DataFrame, rejected: DataFrame, outcome: str, run_at: dt.datetime) -> DataFrame:
+    refused = F.col("_refused").isNotNull()
+    return (
+        pending.join(counts, "batch_id", "left")
+        .join(rejected.withColumn("_refused", F.lit(True)), "batch_id", "left")
+        .select(
+            "batch_id",
+            *[F.when(~refused, F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in SUMMARY_COLUMNS[1:]],
+            F.when(refused, REJECTED).otherwise(outcome).alias("outcome"),
+            F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+        )
+    )
 
 
 def run_batches(
     store: DqStore,
     sources: ClaimsSources,
-    batch_ids: Iterable[int],
+    batch_ids: Iterable[int] | DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     run_at: dt.datetime = DEFAULT_RUN_AT,
     skip_finished: bool = False,
     dataset_name: str = "claims_raw",
 ) -> DataFrame:
-    """Run the quality check for the given batches in ascending order.
-
-    Returns the ledger rows of those batches: the summary counts and outcome
-    'ok', or 'rejected' with NULL counts.
-    """
-    wanted = sorted({int(b) for b in batch_ids})
-    done = store.ledger_batches() if skip_finished else set()
-    pending = [b for b in wanted if b not in done]
-    if pending:
-        evaluation = _evaluate_to_table(store, sources, pending, as_of)
-        rejected = _rejected(evaluation)
-        # One summary row per pending batch, from a single aggregate.
-        summaries = {int(r["batch_id"]): tuple(r) for r in run_summary(evaluation).collect()}
-        for batch_id in pending:
-            batch_ev = evaluation.where(F.col("batch_id") == F.lit(batch_id))
-            if batch_id in rejected:
-                outcome = store.spark.createDataFrame(
-                    [(batch_id, None, None, None, None, "rejected", run_at)], LEDGER
-                )
-                store.record_batch(outcome, batch_id)
-                continue
-            store.clear_batch("dq_results", batch_id)
-            store.replace_batch("claims_error", batch_id, quarantine_rows(batch_ev))
-            store.replace_batch("claims_clean", batch_id, trusted_rows(batch_ev))
-            counts = summaries.get(batch_id, (batch_id, 0, 0, 0, 0))
-            metrics = _batch_metrics(batch_ev, batch_id, batch_id in summaries, as_of)
-            store.replace_batch("dq_results", batch_id, results_rows(metrics, run_at, dataset_name))
-            summary = store.spark.createDataFrame([(*counts, "ok", run_at)], LEDGER)
-            store.record_batch(summary, batch_id)
-    ledger = store.read_ledger().where(F.col("batch_id").isin(*wanted)) if wanted else None
-    if ledger is None:
-        return store.spark.createDataFrame([], LEDGER).drop("run_at")
+    """Run the quality check for the given batches (ids, or a table with a
+    batch_id column) and return one row for each: the summary counts and
+    outcome 'ok', or 'rejected' with NULL counts."""
+    scratch = Scratch(store.spark, "quality-run")
+    wanted = _listed(store.spark, batch_ids)
+    todo = wanted
+    if skip_finished:
+        finished = store.read_ledger().where(F.col("outcome") != SCRIPT_OUTCOME)
+        todo = wanted.join(finished, "batch_id", "left_anti")
+    pending = scratch.store(todo, "pending")
+    if not pending.isEmpty():
+        raw = sources.claims_raw.join(pending, "batch_id", "left_semi")
+        evaluation = scratch.store(evaluate_claims(raw, sources.patients, sources.providers, as_of=as_of), "evaluation")
+        repeated = clean_key_violations(trusted_rows(evaluation)).select("batch_id").distinct()
+        rejected = scratch.store(repeated, "rejected")
+        counts = scratch.store(run_summary(evaluation), "counts")
+        accepted = evaluation.join(rejected, "batch_id", "left_anti")
+        run = uuid.uuid4().hex
+        store.write(run, "claims_error", quarantine_rows(accepted))
+        store.write(run, "claims_clean", trusted_rows(accepted))
+        empty = _zero_metrics(pending.join(counts, "batch_id", "left_anti"), PROCEDURE_RULES.names())
+        checked = check_metrics(accepted, PROCEDURE_RULES, as_of).unionByName(empty)
+        store.write(run, "dq_results", results_rows(checked, run_at, dataset_name))
+        store.record(run, _ledger_rows(pending, counts, rejected, "ok", run_at))
+        scratch.drop("evaluation", "rejected", "counts")
+    scratch.drop("pending")
+    ledger = store.read_ledger().join(wanted, "batch_id", "left_semi")
     return ledger.select(*SUMMARY_COLUMNS, "outcome").orderBy("batch_id")
 
 
@@ -142,10 +138,8 @@ def backfill(
     as_of: dt.date = DEFAULT_AS_OF,
     run_at: dt.datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
-    """Run every staged batch in ascending order, skipping batches a previous
-    (possibly interrupted) run already finished."""
-    batch_ids = [int(r["batch_id"]) for r in sources.claims_raw.select("batch_id").distinct().collect()]
-    return run_batches(store, sources, batch_ids, as_of, run_at, skip_finished=True)
+    """Run every staged batch that no earlier run finished."""
+    return run_batches(store, sources, sources.claims_raw.select("batch_id"), as_of, run_at, skip_finished=True)
 
 
 def run_script_batch(
@@ -158,25 +152,24 @@ def run_script_batch(
 ) -> DataFrame:
     """The hand-run script path for one batch.
 
-    Clears the batch's outputs first, evaluates the untrimmed text, routes
-    failing rows (raw text kept) and passing rows (typed date and amount), and
-    logs the three script checks. Returns the three logged metric rows.
+    Evaluates the untrimmed text, replaces the batch's quarantined rows (raw
+    text kept), trusted rows (typed date and amount) and logged checks, and
+    returns the three checks that the script logs.
     """
-    for table in ("claims_clean", "claims_error", "dq_results"):
-        store.clear_batch(table, batch_id)
+    scratch = Scratch(store.spark, "script-run")
+    batch = _listed(store.spark, [batch_id])
     raw = sources.claims_raw.where(F.col("batch_id") == F.lit(int(batch_id)))
-    ev = evaluate_claims_script(raw, sources.patients, sources.providers, as_of=as_of)
-    path = store.scratch("script-evaluation")
-    ev.write.parquet(path)
-    ev = store.spark.read.schema(ev.schema).parquet(path)
-    store.replace_batch("claims_error", batch_id, quarantine_rows(ev, reason_col="error_reason"))
-    store.replace_batch("claims_clean", batch_id, trusted_rows(ev, reason_col="error_reason"))
-    if ev.limit(1).count() > 0:
-        metrics = script_logged_metrics(ev, as_of)
-    else:
-        metrics = _zero_metrics(store.spark, batch_id, [name for name, _ in SCRIPT_LOGGED_CHECKS])
-    logged = results_rows(metrics, run_at, dataset_name)
-    store.replace_batch("dq_results", batch_id, logged)
+    ev = scratch.store(evaluate_claims_script(raw, sources.patients, sources.providers, as_of=as_of), "evaluation")
+    counts = run_summary(ev, reason_col="error_reason")
+    logged = results_rows(script_logged_metrics(ev, as_of), run_at, dataset_name)
+    names = [name for name, _ in SCRIPT_LOGGED_CHECKS]
+    empty = results_rows(_zero_metrics(batch.join(counts, "batch_id", "left_anti"), names), run_at, dataset_name)
+    run = uuid.uuid4().hex
+    store.write(run, "claims_error", quarantine_rows(ev, reason_col="error_reason"))
+    store.write(run, "claims_clean", trusted_rows(ev, reason_col="error_reason"))
+    store.write(run, "dq_results", logged.unionByName(empty))
+    store.record(run, _ledger_rows(batch, counts, batch.limit(0), SCRIPT_OUTCOME, run_at))
+    scratch.drop("evaluation")
     return store.read("dq_results").where(F.col("batch_id") == F.lit(int(batch_id))).select(
         "run_at", "batch_id", "dataset_name", "check_name", "total_rows", "failed_rows", "fail_pct", "severity", "sample_query"
     )
@@ -186,11 +179,8 @@ def latest_results(store: DqStore, sources: ClaimsSources, first_run_at: dt.date
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Build the log with a backfill, re-run every batch later, and read the
     log back newest run first, then by check name, numbered within a batch."""
-    from pyspark.sql import Window
-
     backfill(store, sources, as_of, first_run_at)
-    batch_ids = [int(r["batch_id"]) for r in sources.claims_raw.select("batch_id").distinct().collect()]
-    run_batches(store, sources, batch_ids, as_of, second_run_at, skip_finished=False)
+    run_batches(store, sources, sources.claims_raw.select("batch_id"), as_of, second_run_at)
     log = store.read("dq_results")
     w = Window.partitionBy("batch_id").orderBy(F.col("run_at").desc(), F.col("check_name").asc())
     return log.withColumn("row_rank", F.row_number().over(w)).select(

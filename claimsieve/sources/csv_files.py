@@ -11,23 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimsieve import schemas
+from claimsieve.sources.store import DqStore
+
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Comma-separated, `"`-quoted files with a header line; columns bound by
-    position to `schema`. The text `\\N` reads as NULL, an empty field as ''."""
-    return (
-        spark.read.schema(schema)
+    """Comma-separated, `"`-quoted UTF-8 files with a header line; columns bound
+    by position to `schema`. The text `\\N` reads as NULL and an empty field as
+    empty text, quoted or not. Values keep their spaces, backslashes and line
+    breaks; text that does not read as its column's type becomes NULL."""
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    rows = (
+        spark.read.schema(as_text)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "\\N")
         .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("maxCharsPerColumn", -1)
         .csv(path)
     )
+    # The reader gives NULL for an unquoted empty field.
+    return rows.select(*[
+        F.when(F.col(f.name).isNull(), F.lit("")).when(F.col(f.name) != "\\N", F.col(f.name)).try_cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def load_reference_csv(store: DqStore, folder: str) -> None:
+    """Load facilities.csv, providers.csv and patients.csv of a folder (files, or
+    folders of part files) into the reference tables of a quality database."""
+    store.load_reference(*[
+        load_csv(store.spark, f"{folder.rstrip('/')}/{name}.csv", schemas.TABLES[name][0])
+        for name in ("facilities", "providers", "patients")
+    ])
 
 
-def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:
+def export_csv(df: DataFrame, path: str, sep: str = ";", null: str = "") -> None:
     """Replace the export at `path` with `df` as separator-delimited text. Each
     part begins with the header; an empty table is a header alone."""
     fields = []
@@ -35,7 +56,7 @@ def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
             c = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-        fields.append(F.coalesce(c.cast("string"), F.lit("")))
+        fields.append(F.coalesce(c.cast("string"), F.lit(null)))
     header = sep.join(df.columns)
     # The lower 33 bits number the rows of a part.
     first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
@@ -47,6 +68,7 @@ def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:
 
 
 def write_dataset(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write tables as comma-separated files with a header, one folder each."""
+    """Write tables as comma-separated files that `load_csv` reads back
+    unchanged, one `<name>.csv` folder each, NULL as an unquoted `\\N`."""
     for name, df in tables.items():
-        df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "\\N").csv(f"{folder.rstrip('/')}/{name}")
+        export_csv(df, f"{folder.rstrip('/')}/{name}.csv", sep=",", null="\\N")

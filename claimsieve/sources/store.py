@@ -2,25 +2,26 @@
 
 Layout under `root`:
 
-    facilities/ providers/ patients/        reference tables
-    claims_raw/batch_id=N/                  staging
-    claims_clean/batch_id=N/                trusted rows
-    claims_error/batch_id=N/                quarantined rows
-    dq_results/batch_id=N/                  metrics log
-    _ledger/batch_id=N/                     one summary row per finished batch
-    _scratch/<run>/                         per-run intermediates
-
-A batch is replaced by overwriting its own partition folder (a static
-partition overwrite): other batches are never touched, and a batch whose new
-output is empty is still cleared, which a dynamic overwrite would not do.
+    facilities/ providers/ patients/            reference tables
+    claims_raw/batch_id=N/                      staging
+    claims_clean/run=<id>/batch_id=N/           trusted rows
+    claims_error/run=<id>/batch_id=N/           quarantined rows
+    dq_results/run=<id>/batch_id=N/             metrics log
+    _ledger/run=<id>/                           one summary row per batch of a run
+
+A run writes every output table once, for all of its batches, and its ledger
+rows last. Readers see the rows of the latest recorded run of each batch, so a
+batch is replaced in one step, an emptied batch is cleared, other batches are
+never touched, and a run that stopped halfway changes nothing. Rows of replaced
+runs stay on disk until someone removes their `run=<id>` folders.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimsieve import schemas
@@ -39,8 +40,20 @@ LEDGER = T.StructType(
 )
 
 
-def _without(schema: T.StructType, name: str) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != name])
+#: The run that wrote a row, and the place of that run among all.
+RUN = T.StructType([T.StructField("run_order", T.LongType()), T.StructField("run", T.StringType())])
+
+#: Tables that a run writes.
+OUTPUTS = ("claims_clean", "claims_error", "dq_results")
+
+#: A refused batch keeps the outputs of its earlier run.
+REJECTED = "rejected"
+
+
+def _latest(runs: DataFrame) -> DataFrame:
+    """Of several ledger rows of a batch, the one written last."""
+    row = F.struct(*[c for c in runs.columns if c != "batch_id"])
+    return runs.groupBy("batch_id").agg(F.max_by(row, F.struct("run_order", "run")).alias("row")).select("batch_id", "row.*")
 
 
 @dataclass(frozen=True)
@@ -53,69 +66,64 @@ class DqStore:
         """A new, empty store under the shared folder."""
         return cls(spark, fresh_dir(spark, name))
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str | None, name: str) -> DqStore:
+        """The store at `location`, or a new one where none is given."""
+        return cls(spark, location) if location else cls.fresh(spark, name)
+
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def partition_path(self, table: str, batch_id: int) -> str:
-        return f"{self.path(table)}/batch_id={int(batch_id)}"
-
-    def scratch(self, name: str) -> str:
-        return f"{self.path('_scratch')}/{name}-{uuid.uuid4().hex[:12]}"
+    def _exists(self, table: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     # -- setup -----------------------------------------------------------------
 
-    def create_tables(self) -> DataFrame:
-        """Create the seven tables empty, with declared schemas; facts are
-        partitioned by batch_id. Returns (table_name, columns, partitioned_by)."""
-        rows = []
+    def create_tables(self) -> None:
+        """Create the tables that do not exist yet, empty, with declared schemas."""
         for name, (schema, parts) in schemas.TABLES.items():
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("overwrite")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(self.path(name))
-            rows.append((name, len(schema.fields), ",".join(parts)))
-        return self.spark.createDataFrame(rows, "table_name string, column_count int, partitioned_by string")
+            writer = self.spark.createDataFrame([], schema).write.mode("ignore")
+            (writer.partitionBy(*parts) if parts else writer).parquet(self.path(name))
 
     # -- reads -----------------------------------------------------------------
 
+    def _stored(self, table: str, schema: T.StructType) -> DataFrame:
+        if not self._exists(table):
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
+
+    def _runs(self) -> DataFrame:
+        return self._stored("_ledger", T.StructType([*LEDGER.fields, *RUN.fields]))
+
     def read(self, table: str) -> DataFrame:
+        """The current rows of a table."""
         schema, _ = schemas.TABLES[table]
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
+        if table not in OUTPUTS:
+            return self._stored(table, schema)
+        current = _latest(self._runs().where(F.col("outcome") != REJECTED)).select("batch_id", "run")
+        rows = self._stored(table, T.StructType([*schema.fields, RUN["run"]]))
+        return rows.join(current, ["batch_id", "run"], "left_semi").select(*schema.names)
 
     def read_ledger(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER).option("basePath", self.path("_ledger")).parquet(self.path("_ledger"))
-
-    def ledger_batches(self) -> set[int]:
-        """Batch ids with a ledger entry (one small row per finished batch)."""
-        try:
-            rows = self.read_ledger().select("batch_id").distinct().collect()
-        except Exception as exc:  # the ledger folder does not exist yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return set()
-            raise
-        return {int(r["batch_id"]) for r in rows}
+        """The latest summary row of every batch."""
+        return _latest(self._runs()).select(*LEDGER.names)
 
     # -- writes ----------------------------------------------------------------
 
-    def replace_batch(self, table: str, batch_id: int, rows: DataFrame) -> None:
-        """Static overwrite of one batch partition with `rows` (may be empty).
-
-        Columns are selected by name in the table's order, batch_id dropped
-        because the folder carries it.
-        """
-        schema, _ = schemas.TABLES[table] if table in schemas.TABLES else (LEDGER, ())
-        cols = [f.name for f in _without(schema, "batch_id").fields]
-        rows.select(*cols).write.mode("overwrite").parquet(self.partition_path(table, batch_id))
-
-    def clear_batch(self, table: str, batch_id: int) -> None:
-        schema, _ = schemas.TABLES[table] if table in schemas.TABLES else (LEDGER, ())
-        self.replace_batch(table, batch_id, self.spark.createDataFrame([], _without(schema, "batch_id")))
-
-    def record_batch(self, summary: DataFrame, batch_id: int) -> None:
-        """Write the ledger entry that marks a batch finished."""
-        cols = [f.name for f in LEDGER.fields if f.name != "batch_id"]
-        summary.select(*cols).write.mode("overwrite").parquet(self.partition_path("_ledger", batch_id))
+    def write(self, run: str, table: str, rows: DataFrame) -> None:
+        """Write the rows of all batches of a run; hidden until it is recorded."""
+        schema, _ = schemas.TABLES[table]
+        rows.select(*schema.names).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(
+            f"{self.path(table)}/run={run}"
+        )
+
+    def record(self, run: str, summary: DataFrame) -> None:
+        """Write the ledger rows of a run, which makes its outputs current."""
+        order = self._runs().agg(F.max("run_order")).first()[0] or 0
+        summary.select(*LEDGER.names, F.lit(order + 1).cast("long").alias("run_order")).coalesce(1).write.parquet(
+            f"{self.path('_ledger')}/run={run}"
+        )
 
     def load_reference(self, facilities: DataFrame, providers: DataFrame, patients: DataFrame) -> None:
         for name, df in (("facilities", facilities), ("providers", providers), ("patients", patients)):

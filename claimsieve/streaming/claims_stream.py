@@ -7,8 +7,12 @@ The stream is consumed with `foreachBatch`. Each micro-batch:
 2. re-evaluates every batch it touched, over all rows staged so far for that
    batch, because a duplicate's kept copy can arrive after its extra copy and
    rows can arrive out of load order;
-3. replaces those batches' partitions of the trusted and quarantine sinks and
-   of the per-batch summary, daily figures and daily bucket counts.
+3. writes the trusted and quarantined rows, daily figures, daily bucket counts
+   and, last, the summary of all touched batches, each table once, under
+   `epoch=<id>`. Readers see the latest epoch of each batch.
+
+A batch whose passing rows repeat a claim id keeps its counts, but its rows
+stay out of the trusted and quarantine sinks, as in the batch job.
 
 Progress (which source files were consumed) lives in the stream checkpoint,
 and every write is keyed by epoch or batch, so a restart neither loses nor
@@ -29,6 +33,7 @@ from claimsieve import schemas
 from claimsieve.functions.rules import DEFAULT_AS_OF
 from claimsieve.operators import marts, metrics, routing
 from claimsieve.operators.evaluate import evaluate_claims
+from claimsieve.scratch import Scratch
 
 SUMMARY_SCHEMA = "batch_id int, total_rows long, passed_rows long, failed_rows long"
 
@@ -56,61 +61,65 @@ class StreamingClaimsCheck:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _read(self, name: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+    def _read(self, name: str, schema: T.StructType | str) -> DataFrame:
+        fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        with_epoch = T.StructType([*fields.fields, T.StructField("epoch", T.LongType())])
+        return self.spark.read.schema(with_epoch).option("basePath", self.path(name)).parquet(self.path(name))
 
     def process(self, micro: DataFrame, epoch_id: int) -> None:
         micro.select(*schemas.CLAIMS_RAW_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(
             self.path(f"staging/epoch={epoch_id}")
         )
-        # The batch ids a micro-batch touches: a short list.
-        touched = sorted(int(r["batch_id"]) for r in micro.select("batch_id").distinct().collect())
-        if not touched:
-            return
-        staging_schema = T.StructType(list(schemas.CLAIMS_RAW.fields) + [T.StructField("epoch", T.LongType())])
-        staged = self._read("staging", staging_schema).where(F.col("batch_id").isin(*touched)).drop("epoch")
-        ev = evaluate_claims(staged, self.patients, self.providers, as_of=self.as_of)
-        ev_path = self.path(f"_scratch/evaluation-epoch={epoch_id}")
-        ev.write.mode("overwrite").partitionBy("batch_id").parquet(ev_path)
-        evaluated = self.spark.read.schema(ev.schema).option("basePath", ev_path).parquet(ev_path)
-        for batch_id in touched:
-            self._publish(evaluated.where(F.col("batch_id") == F.lit(batch_id)), batch_id)
-
-    def _replace(self, name: str, batch_id: int, rows: DataFrame) -> None:
-        rows.drop("batch_id").write.mode("overwrite").parquet(self.path(f"{name}/batch_id={batch_id}"))
-
-    def _publish(self, ev: DataFrame, batch_id: int) -> None:
-        q = routing.quarantine_rows(ev)
-        self._replace("claims_clean", batch_id, routing.trusted_rows(ev))
-        self._replace("claims_error", batch_id, q)
-        self._replace("summary", batch_id, metrics.run_summary(ev).drop("duplicate_extra_rows"))
-        self._replace("daily_kpis", batch_id, marts.daily_kpis(ev))
-        self._replace("error_buckets", batch_id, marts.error_bucket_daily(q))
+        staging = self._read("staging", schemas.CLAIMS_RAW)
+        scratch = Scratch(self.spark, "stream-check")
+        touched = scratch.store(staging.where(F.col("epoch") == epoch_id).select("batch_id").distinct(), "touched")
+        staged = staging.drop("epoch").join(touched, "batch_id", "left_semi")
+        ev = scratch.store(evaluate_claims(staged, self.patients, self.providers, as_of=self.as_of), "evaluation")
+        repeated = routing.clean_key_violations(routing.trusted_rows(ev)).select("batch_id").distinct()
+        refused = scratch.store(repeated, "refused")
+        accepted = ev.join(refused, "batch_id", "left_anti")
+        outputs = {
+            "claims_clean": routing.trusted_rows(accepted),
+            "claims_error": routing.quarantine_rows(accepted),
+            "daily_kpis": marts.daily_kpis(ev),
+            "error_buckets": marts.error_bucket_daily(routing.quarantine_rows(ev)),
+            "summary": metrics.run_summary(ev).drop("duplicate_extra_rows"),
+        }
+        for name, rows in outputs.items():
+            rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(
+                self.path(f"{name}/epoch={epoch_id}")
+            )
+        scratch.drop("touched", "evaluation", "refused")
+
+    def _current(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """The rows that the latest epoch of each batch wrote."""
+        latest = self._read("summary", SUMMARY_SCHEMA).groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+        return self._read(name, schema).join(latest, ["batch_id", "epoch"], "left_semi").drop("epoch")
 
     # -- results ---------------------------------------------------------------
 
     def summary(self) -> DataFrame:
-        return self._read("summary", SUMMARY_SCHEMA).select("batch_id", "total_rows", "passed_rows", "failed_rows")
+        return self._current("summary", SUMMARY_SCHEMA).select("batch_id", "total_rows", "passed_rows", "failed_rows")
 
     def daily_kpis(self) -> DataFrame:
         schema = (
             "dt date, total_rows long, failed_rows long, passed_rows long, pass_rate_pct decimal(6,2), "
             "fail_rate_pct decimal(6,2), dq_score decimal(6,2), batch_id int"
         )
-        return self._read("daily_kpis", schema).select(
+        return self._current("daily_kpis", schema).select(
             "batch_id", "dt", "total_rows", "failed_rows", "passed_rows", "pass_rate_pct", "fail_rate_pct", "dq_score"
         )
 
     def error_buckets(self) -> DataFrame:
-        return self._read("error_buckets", "dt date, error_bucket string, error_rows long, batch_id int").select(
+        return self._current("error_buckets", "dt date, error_bucket string, error_rows long, batch_id int").select(
             "batch_id", "dt", "error_bucket", "error_rows"
         )
 
     def trusted(self) -> DataFrame:
-        return self._read("claims_clean", schemas.CLAIMS_CLEAN)
+        return self._current("claims_clean", schemas.CLAIMS_CLEAN).select(*schemas.CLAIMS_CLEAN.names)
 
     def quarantine(self) -> DataFrame:
-        return self._read("claims_error", schemas.CLAIMS_ERROR)
+        return self._current("claims_error", schemas.CLAIMS_ERROR).select(*schemas.CLAIMS_ERROR.names)
 
 
 def run_claims_stream(

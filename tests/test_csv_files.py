@@ -22,9 +22,14 @@ def test_export_quotes_text_and_leaves_nulls_empty(spark, tmp_path):
 
 
 def test_written_tables_read_back_unchanged(spark, tmp_path):
-    rows = [ROWS[1], ROWS[2]]
+    rows = ROWS + [("  spaced\t", 3, "back\\slash\r\nline\\"), ("", None, None)]
     write_dataset({"t": spark.createDataFrame(rows, SCHEMA)}, str(tmp_path))
-    assert {tuple(r) for r in load_csv(spark, f"{tmp_path}/t", SCHEMA).collect()} == set(rows)
+    assert {tuple(r) for r in load_csv(spark, f"{tmp_path}/t.csv", SCHEMA).collect()} == set(rows)
+
+
+def test_text_may_be_unquoted(spark, tmp_path):
+    Path(f"{tmp_path}/t.csv").write_text("a,n,b\nx y,4,\n\\N,\\N,\"\"\n")
+    assert [tuple(r) for r in load_csv(spark, f"{tmp_path}/t.csv", SCHEMA).collect()] == [("x y", 4, ""), (None, None, "")]
 
 
 def test_long_quoted_field_and_load_time_in_any_zone(spark):

@@ -95,3 +95,48 @@ def test_backfill_resumes_and_reports_rejections(spark):
     again = runs.backfill(store, sources, run_at=when).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in out]
     assert store.read_ledger().where(F.col("batch_id") == 1).count() == 1
+
+
+class StoppingStore(DqStore):
+    """Stops right after writing the table that `stops` names, or before the
+    ledger rows when it names none."""
+
+    stops: list[str] = []
+
+    def write(self, run, table, rows):
+        super().write(run, table, rows)
+        if table in self.stops:
+            raise KeyboardInterrupt
+
+    def record(self, run, summary):
+        raise KeyboardInterrupt
+
+
+def test_a_stopped_rerun_changes_nothing_and_is_redone(spark, two_batches, monkeypatch):
+    store = DqStore.fresh(spark, "test-stop")
+    runs.run_batches(store, two_batches, [1, 2])
+    before = {t: _table(store, t) for t in ("claims_clean", "claims_error", "dq_results")}
+    changed = _sources(spark, [_row(claim="A9", batch=1), _row(claim="B1", batch=2, member="")])
+    for stops in (["claims_error"], ["claims_clean"], []):
+        monkeypatch.setattr(StoppingStore, "stops", stops)
+        with pytest.raises(KeyboardInterrupt):
+            runs.run_batches(StoppingStore(spark, store.root), changed, [1, 2])
+    assert before == {t: _table(store, t) for t in before}
+    runs.run_batches(store, changed, [1, 2])
+    assert [r["claim_id"] for r in store.read("claims_clean").collect()] == ["A9"]
+    assert [r["claim_id"] for r in store.read("claims_error").collect()] == ["B1"]
+
+
+def test_listed_batches_are_checked_together(spark):
+    sources = _sources(spark, [
+        _row(claim="A1", batch=1),
+        _row(claim="X", batch=2), _row(claim="X", batch=2, patient="P000002"),
+        _row(claim="C1", batch=3),
+    ])
+    store = DqStore.fresh(spark, "test-listed")
+    out = runs.run_batches(store, sources, [9, 2, 1, 2]).collect()
+    assert [tuple(r) for r in out] == [
+        (1, 1, 1, 0, 0, "ok"), (2, None, None, None, None, "rejected"), (9, 0, 0, 0, 0, "ok"),
+    ]
+    logged = store.read("dq_results").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [tuple(r) for r in logged] == [(1, 12), (9, 12)]
