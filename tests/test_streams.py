@@ -15,8 +15,10 @@ from claimsieve.operators import marts, metrics
 from claimsieve.operators.evaluate import evaluate_claims
 from claimsieve.plans import jobs, streams
 from claimsieve.plans.ingest import LandingLoader
+from claimsieve.plans.runs import run_batches
 from claimsieve.session import fresh_dir
-from claimsieve.sources.tables import read_table
+from claimsieve.sources.store import DqStore
+from claimsieve.sources.tables import ClaimsSources, read_table
 from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream
 from claimsieve.streaming.hourly import HourlyArrivals
 
@@ -60,8 +62,11 @@ def test_claims_stream_over_several_micro_batches_with_restart(spark, sf_small):
     ev = evaluate_claims(raw, patients, providers)
     assert _rows(check.summary()) == _rows(metrics.run_summary(ev).drop("duplicate_extra_rows"))
     assert _rows(check.daily_kpis()) == _rows(marts.daily_kpis(ev))
-    assert check.trusted().count() == ev.where("final_reason = ''").count()
-    assert check.quarantine().count() == ev.where("final_reason <> ''").count()
+    store = DqStore.fresh(spark, "test-stream-batch")
+    outcomes = run_batches(store, ClaimsSources.from_dir(spark, sf_small), raw.select("batch_id")).collect()
+    assert {r["outcome"] for r in outcomes} == {"ok", "rejected"}
+    assert _rows(check.trusted()) == _rows(store.read("claims_clean"))
+    assert _rows(check.quarantine()) == _rows(store.read("claims_error"))
 
 
 def _sequential_hourly(rows, lateness=dt.timedelta(hours=12)):
