@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import normalize_code, normalize_text, plain_amount, strict_date
 from claimsieve.functions.rules import DEFAULT_AS_OF, PROCEDURE_RULES, SCRIPT_RULES, RuleSet
-from claimsieve.operators.ranking import DEFAULT_HOT_GROUP_ROWS, rank_within_groups
+from claimsieve.operators.ranking import rank_within_groups
 from claimsieve.schemas import CLAIM_TEXT_COLUMNS, CLAIMS_RAW_COLUMNS
 
 TYPED_COLUMNS = (
@@ -124,10 +124,9 @@ def match_reference(df: DataFrame, dim: DataFrame, key: str, dim_key: str, out_c
     return left.join(keys, F.col("_row_jk") == F.col("_dim_jk"), "left").drop("_row_jk", "_dim_jk")
 
 
-def _rank_order(claim_col: str) -> list[Column]:
-    """loaded_at, claim id, then every raw staging column, ascending, NULLs first."""
-    raw_rest = [F.col(c).asc_nulls_first() for c in ("source_file",) + CLAIM_TEXT_COLUMNS]
-    return [F.col("loaded_at").asc_nulls_first(), F.col(claim_col).asc_nulls_first()] + raw_rest
+def _rank_order(claim_col: str) -> list[str]:
+    """loaded_at, claim id, then every other raw staging column."""
+    return list(dict.fromkeys(["loaded_at", claim_col, "source_file", *CLAIM_TEXT_COLUMNS]))
 
 
 def evaluate_claims(
@@ -136,7 +135,6 @@ def evaluate_claims(
     providers: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     rules: RuleSet = PROCEDURE_RULES,
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Evaluate every staging row against the rules on normalised text.
 
@@ -147,19 +145,18 @@ def evaluate_claims(
     Only the raw row and the five derived ranking keys cross the shuffle; the
     remaining typed columns are computed after it.
     """
-    keyed = raw.select(
-        *[F.col(c) for c in CLAIMS_RAW_COLUMNS],
-        normalize_text("patient_id").alias("_k_patient"),
-        strict_date("service_date").alias("_k_date"),
-        normalize_code("icd10_code").alias("_k_icd10"),
-        plain_amount("paid_amount").alias("_k_amount"),
-        normalize_text("claim_id").alias("_k_claim"),
-    )
     ranked = rank_within_groups(
-        keyed,
+        raw.select(*CLAIMS_RAW_COLUMNS),
         ["batch_id", "_k_patient", "_k_date", "_k_icd10", "_k_amount"],
         _rank_order("_k_claim"),
-        hot_group_rows=hot_group_rows,
+        derive=lambda rows: rows.select(
+            "*",
+            normalize_text("patient_id").alias("_k_patient"),
+            strict_date("service_date").alias("_k_date"),
+            normalize_code("icd10_code").alias("_k_icd10"),
+            plain_amount("paid_amount").alias("_k_amount"),
+            normalize_text("claim_id").alias("_k_claim"),
+        ),
     )
     typed = ranked.select(
         "batch_id",
@@ -191,23 +188,21 @@ def evaluate_claims_script(
     providers: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     rules: RuleSet = SCRIPT_RULES,
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """The hand-run script's evaluation: rules on untrimmed staging text.
 
     Ids are matched and ranked as delivered, so ' P000000001' is an orphan
     here; blanks are tested with an explicit trim.
     """
-    base = raw.select(
-        *[F.col(c) for c in CLAIMS_RAW_COLUMNS],
-        strict_date("service_date").alias("service_date_dt"),
-        plain_amount("paid_amount").alias("paid_amount_amt"),
-    )
     ranked = rank_within_groups(
-        base,
+        raw.select(*CLAIMS_RAW_COLUMNS),
         ["batch_id", "patient_id", "service_date_dt", "icd10_code", "paid_amount_amt"],
         _rank_order("claim_id"),
-        hot_group_rows=hot_group_rows,
+        derive=lambda rows: rows.select(
+            "*",
+            strict_date("service_date").alias("service_date_dt"),
+            plain_amount("paid_amount").alias("paid_amount_amt"),
+        ),
     )
     matched = match_reference(ranked, patients, "patient_id", "patient_id", "patient_match")
     matched = match_reference(matched, providers, "provider_id", "provider_id", "provider_match")

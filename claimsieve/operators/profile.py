@@ -136,7 +136,7 @@ def duplicate_extra_rows(raw: DataFrame) -> DataFrame:
 def status_distribution(raw: DataFrame) -> DataFrame:
     """Rows per raw status, with a running total in code-point order (NULL first)."""
     per_status = raw.groupBy("claim_status").agg(F.count(F.lit(1)).alias("cnt"))
-    return running_total(per_status, [F.col("claim_status").asc_nulls_first()], "cnt", "rolling_number").select(
+    return running_total(per_status, ["claim_status"], "cnt", "rolling_number").select(
         "claim_status", "cnt", "rolling_number"
     )
 
@@ -295,7 +295,7 @@ def reference_preview(facilities: DataFrame, providers: DataFrame, patients: Dat
     order = [F.col(c).asc_nulls_first() for c in REFERENCE_COLUMNS[1:]]
     ranked = first.withColumn("row_rank", F.row_number().over(Window.partitionBy("table_name").orderBy(*order)))
     every = reference_rows(facilities, providers.limit(0), patients.limit(0))
-    numbered = running_total(every.withColumn("_one", F.lit(1)), order, "_one", "row_rank")
+    numbered = running_total(every.withColumn("_one", F.lit(1)), REFERENCE_COLUMNS[1:], "_one", "row_rank")
     return ranked.unionByName(numbered.drop("_one")).select(
         "table_name", F.col("row_rank").cast("int").alias("row_rank"), *REFERENCE_COLUMNS[1:]
     )

@@ -1,136 +1,117 @@
-"""Rank rows within groups without letting one hot group sink a task.
-
-`row_number()` over a window puts a whole group into one task. That is fine
-for ordinary duplicate groups (a handful of rows), but a group such as "every
-row whose key parts are all NULL" can hold a large share of a table. Such hot
-groups are ranked with a range-partitioned sort instead:
-
-1. Count rows per group (partial aggregation, so skew-safe). Skipped when
-   the whole frame is no larger than one hot group could be.
-2. Groups above `hot_group_rows` are hot. Spark broadcasts their keys only
-   where their measured size allows it.
-3. Ordinary rows take the plain window path.
-4. Hot rows are range-partitioned on (group, order, random tie-breaker), so a
-   hot group spreads across many tasks. The partition layout is frozen with a
-   reliable checkpoint. The rank of a row is the number of rows of its group
-   in earlier range partitions (a small per-segment table) plus its
-   row_number inside its own (group, partition) segment.
-
-The result is exactly the window result: the same rank for every row up to
-the order of rows that tie on every ordering column.
+"""Rank rows within groups, and sum along an order, over many tasks.
+
+`row_number()` over a window puts a whole group into one task. That is fine for
+a handful of duplicates, but "every row whose key parts are all NULL" can be a
+third of a table. Groups are therefore cut into segments along their order:
+
+1. A sample of bounded size, picked by a hash of the rows, shows which groups
+   have a large share of the rows and where to cut them.
+2. Each row's segment follows from its own values and the cuts, so it is the
+   same wherever it is computed. Rows of other groups are in segment 0.
+3. A row's rank is its row number within its segment plus the rows of its group
+   in earlier segments, which are counted for the cut groups alone.
+
+The sample decides only how the work is dealt out. Every row is ranked, the
+ranks are those of a plain window, and one lazy plan serves tables of any size.
+Rows that agree in every ordering column have no place to cut between them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.session import ensure_checkpoint_dir
+#: A segment has about this share of all rows at most: one in so many.
+SEGMENTS = 256
+#: Sampled rows for each segment.
+SAMPLED = 16
 
-DEFAULT_HOT_GROUP_ROWS = 1_000_000
 
+def _key(group_cols: Sequence[str]) -> Column:
+    """The group as one value; NULL parts are equal to each other in it."""
+    return F.struct(F.lit(0).alias("_"), *group_cols)
 
-def _null_safe_on(pairs: Sequence[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(x).eqNullSafe(F.col(y)) for x, y in pairs])
+
+def _ascending(order_cols: Sequence[str]) -> list[Column]:
+    """The order that structs of these columns have, too."""
+    return [F.col(c).asc_nulls_first() for c in order_cols]
+
+
+def _with_segments(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], segments: int,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """`derive(df)` with `_segment`, and `_cut`: whether the row's group has
+    several."""
+    place = F.struct(*order_cols)
+    picked = df.orderBy(F.xxhash64(*df.columns)).limit(segments * SAMPLED)
+    sample = derive(picked).select(_key(group_cols).alias("_large"), place.alias("_place"))
+    every = F.filter(F.sort_array(F.collect_list("_place")), lambda _, n: n % SAMPLED == SAMPLED - 1)
+    cuts = sample.groupBy("_large").agg(every.alias("_cuts")).where(F.size("_cuts") > 0)
+    # At most one row for each segment.
+    return (
+        derive(df).join(F.broadcast(cuts), _key(group_cols) == F.col("_large"), "left")
+        .withColumn("_cut", F.col("_cuts").isNotNull())
+        .withColumn("_segment", F.when(F.col("_cut"), F.size(F.filter("_cuts", lambda cut: cut < place))).otherwise(0))
+        .drop("_large", "_cuts")
+    )
+
+
+def _earlier(segmented: DataFrame, group_cols: Sequence[str], value: Column) -> DataFrame:
+    """For each segment of the cut groups, the sum of `value` in the group's
+    earlier segments and in the whole group: at most two rows for each of the
+    segments asked for."""
+    sums = segmented.where("_cut").groupBy(_key(group_cols).alias("_large"), F.col("_segment").alias("_part")).agg(value.alias("_sum"))
+    group = Window.partitionBy("_large")
+    return sums.select(
+        "_large", "_part", (F.sum("_sum").over(group.orderBy("_part")) - F.col("_sum")).alias("_before"),
+        F.sum("_sum").over(group).alias("_total"),
+    )
 
 
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_cols: Sequence[Column],
+    order_cols: Sequence[str],
     rank_col: str = "dup_rn",
     count_col: str = "dup_cnt",
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
+    segments: int = SEGMENTS,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add `rank_col` (1-based row_number in `order_cols` order) and `count_col`
-    (group size) to every row; groups compare NULL equal to NULL."""
-    group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def window_path(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(rank_col, F.row_number().over(w).cast("long")).withColumn(
-            count_col, F.count(F.lit(1)).over(w_all).cast("long")
-        )
-
-    # A frame no larger than the threshold cannot hold a hot group. Counting
-    # rows with no columns selected reads only Parquet footers.
-    if df.select(F.lit(1)).count() <= hot_group_rows:
-        return window_path(df)
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_grp_rows"))
-    hot = counts.where(F.col("_grp_rows") > F.lit(hot_group_rows))
-    stats = hot.agg(F.sum("_grp_rows").alias("rows")).first()
-    hot_rows = int(stats["rows"] or 0)
-    if hot_rows == 0:
-        return window_path(df)
-
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    hk = [f"_hk{i}" for i in range(len(group_cols))]
-    hot_keys = hot.select(*[F.col(c).alias(h) for c, h in zip(group_cols, hk)], F.col("_grp_rows"))
-    flagged = df.join(hot_keys, _null_safe_on(list(zip(group_cols, hk))), "left")
-    normal = flagged.where(F.col("_grp_rows").isNull()).drop(*hk, "_grp_rows")
-
-    parts = max(1, math.ceil(hot_rows / hot_group_rows))
-    ranged = (
-        flagged.where(F.col("_grp_rows").isNotNull())
-        .drop(*hk)
-        .withColumn("_tie", F.rand(seed=20260206))
-        .repartitionByRange(parts, *[F.col(c) for c in group_cols], *order_cols, F.col("_tie"))
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    seg = ranged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_seg_rows"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = seg.select(
-        *[F.col(c).alias(h) for c, h in zip(group_cols, hk)],
-        F.col("_pid").alias("_opid"),
-        F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_offset"),
-    )
-    on = _null_safe_on(list(zip(group_cols, hk)) + [("_pid", "_opid")])
-    seg_w = Window.partitionBy(*group_cols, "_pid").orderBy(*order_cols, F.col("_tie"))
-    hot_ranked = (
-        ranged.join(offsets, on, "inner")
-        .withColumn(rank_col, (F.row_number().over(seg_w) + F.col("_offset")).cast("long"))
-        .withColumn(count_col, F.col("_grp_rows").cast("long"))
-        .drop(*hk, "_opid", "_offset", "_pid", "_tie", "_grp_rows")
+    """Add `rank_col` (1-based row number in ascending `order_cols` order, NULLs
+    first) and `count_col` (group size) to every row; groups compare NULL equal
+    to NULL. `derive` adds columns that are costly to compute, such as parsed
+    dates, row by row; the sample needs them for its own rows only."""
+    segmented = _with_segments(df, group_cols, order_cols, segments, derive)
+    earlier = _earlier(segmented, group_cols, F.count(F.lit(1)))
+    inside = Window.partitionBy(*group_cols, "_segment").orderBy(*_ascending(order_cols))
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        segmented.drop("_cut")
+        .withColumn(rank_col, F.row_number().over(inside).cast("long"))
+        .withColumn(count_col, F.count(F.lit(1)).over(whole).cast("long"))
+        .join(F.broadcast(earlier), (_key(group_cols) == F.col("_large")) & (F.col("_segment") == F.col("_part")), "left")
+        .withColumn(rank_col, F.col(rank_col) + F.coalesce("_before", F.lit(0)))
+        .withColumn(count_col, F.coalesce("_total", count_col))
+        .drop("_segment", "_large", "_part", "_before", "_total")
     )
-    return window_path(normal).unionByName(hot_ranked)
 
 
 def running_total(
-    df: DataFrame,
-    order_cols: Sequence[Column],
-    value_col: str,
-    out_col: str,
-    partitions: int | None = None,
+    df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str, segments: int = SEGMENTS
 ) -> DataFrame:
-    """Running sum of `value_col` in a total order over the whole frame.
-
-    A global window would pull every row into one task. Instead the rows are
-    range-partitioned on the order, each partition's total is computed (one
-    small row per partition), earlier partitions' totals give an offset, and
-    the running sum inside each partition is a window over that partition
-    only. `order_cols` must order rows totally for the result to be unique.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    totals = ranged.groupBy("_pid").agg(F.sum(value_col).alias("_part_sum"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition: bounded by the partition count.
-    offsets = totals.select(
-        F.col("_pid").alias("_opid"), F.coalesce(F.sum("_part_sum").over(before), F.lit(0)).alias("_offset")
-    )
-    inside = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Running sum of `value_col` over the whole frame in ascending `order_cols`
+    order, NULLs first. The columns must order rows totally for the result to be
+    unique."""
+    segmented = _with_segments(df, [], order_cols, segments)
+    earlier = _earlier(segmented, [], F.sum(value_col)).drop("_large", "_total")
+    inside = Window.partitionBy("_segment").orderBy(*_ascending(order_cols)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        ranged.join(F.broadcast(offsets), F.col("_pid") == F.col("_opid"), "inner")
-        .withColumn(out_col, (F.sum(value_col).over(inside) + F.col("_offset")).cast("long"))
-        .drop("_pid", "_opid", "_offset")
+        segmented.drop("_cut")
+        .withColumn(out_col, F.sum(value_col).over(inside))
+        .join(F.broadcast(earlier), F.col("_segment") == F.col("_part"), "left")
+        .withColumn(out_col, (F.col(out_col) + F.coalesce("_before", F.lit(0))).cast("long"))
+        .drop("_segment", "_part", "_before")
     )

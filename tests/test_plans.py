@@ -18,7 +18,10 @@ def test_evaluation_stays_in_the_jvm_with_one_ranking_exchange(spark, sf_small):
     plan = _plan(reports.claims_evaluation(spark, sf_small))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("hashpartitioning(batch_id") == 1
-    assert plan.count("Window [") == 1
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    over_rows = [line for line in windows if "_sum#" not in line]
+    # The others add up the row counts of segments.
+    assert len(over_rows) == 1 and "row_number()" in over_rows[0] and "count(1)" in over_rows[0]
 
 
 def test_batch_filter_and_columns_reach_the_scan(spark, sf_small):

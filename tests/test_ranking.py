@@ -1,51 +1,67 @@
-"""The skew-safe ranking equals a plain window ranking, including when every
-group is routed through the range-partitioned hot path."""
+"""The ranking equals plain sorting, also for groups that are spread over many
+tasks, and starts no Spark job while a report is built."""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
-from claimsieve.operators.evaluate import evaluate_claims
-from claimsieve.operators.ranking import rank_within_groups, running_total
-from claimsieve.sources.tables import ClaimsSources
+from claimsieve.operators.ranking import _with_segments, rank_within_groups, running_total
+from claimsieve.plans import reports
 
 
-def _rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+def _nulls_first(values):
+    return [(v is not None, v) for v in values]
 
 
-def test_hot_groups_rank_like_a_window(spark):
+def test_hot_groups_rank_like_sorting(spark):
     # One hot group of NULL keys, a hot group with a key, ties, and singletons.
     data = (
-        [(None, None, i % 7, f"c{i:03d}") for i in range(60)]
+        [(None, None, i % 7, f"c{i:03d}") for i in range(600)]
         + [("k1", 5, i % 3, f"d{i:03d}") for i in range(40)]
         + [("k2", 1, 0, "same"), ("k2", 1, 0, "same"), ("k3", None, 2, None)]
     )
-    df = spark.createDataFrame(data, "a string, b int, t int, c string")
-    order = [F.col("t").asc_nulls_first(), F.col("c").asc_nulls_first()]
-    plain = rank_within_groups(df, ["a", "b"], order, hot_group_rows=10_000)
-    hot = rank_within_groups(df, ["a", "b"], order, hot_group_rows=5)
-    assert _rows(plain) == _rows(hot)
-    nulls = hot.where(F.col("a").isNull()).select("dup_rn", "dup_cnt").collect()
-    assert sorted(r["dup_rn"] for r in nulls) == list(range(1, 61))
-    assert {r["dup_cnt"] for r in nulls} == {60}
+    df = spark.createDataFrame(data, "a string, b int, t int, c string").repartition(5)
+    groups = defaultdict(list)
+    for row in data:
+        groups[row[:2]].append(row)
+    expected = Counter(
+        (*row, rank, len(rows))
+        for rows in groups.values()
+        for rank, row in enumerate(sorted(rows, key=lambda r: _nulls_first(r[2:])), 1)
+    )
+    for segments in (1, 16, 256):
+        ranked = rank_within_groups(df, ["a", "b"], ["t", "c"], segments=segments)
+        assert Counter(map(tuple, ranked.collect())) == expected
+
+
+def test_one_large_group_is_spread_evenly(spark):
+    rows = spark.range(20_000).select(F.lit(None).cast("string").alias("k"), "id")
+    sizes = [r["count"] for r in _with_segments(rows, ["k"], ["id"], 64).groupBy("_segment").count().collect()]
+    assert len(sizes) >= 64 and max(sizes) < 20_000 / 64 * 3
+
+
+def test_small_groups_stay_whole(spark):
+    rows = spark.range(20_000).select((F.col("id") % 5_000).alias("k"), "id")
+    assert _with_segments(rows, ["k"], ["id"], 64).where("_segment > 0").isEmpty()
 
 
-def test_evaluation_same_with_every_group_hot(spark, sf_small):
-    s = ClaimsSources.from_dir(spark, sf_small)
-    normal = evaluate_claims(s.claims_raw, s.patients, s.providers)
-    forced = evaluate_claims(s.claims_raw, s.patients, s.providers, hot_group_rows=1)
-    assert _rows(normal) == _rows(forced)
+def test_building_a_report_starts_no_job(spark, sf_small):
+    spark.sparkContext.setJobGroup("building", "reports under test")
+    try:
+        reports.claims_evaluation(spark, sf_small)
+        reports.status_distribution(spark, sf_small)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_running_total_matches_prefix_sums(spark):
-    data = [(f"s{i:02d}", i + 1) for i in range(30)] + [(None, 5)]
-    df = spark.createDataFrame(data, "k string, n long")
-    out = running_total(df, [F.col("k").asc_nulls_first()], "n", "run", partitions=4)
-    got = {r["k"]: r["run"] for r in out.collect()}
-    ordered = [None] + [f"s{i:02d}" for i in range(30)]
-    values = dict(data)
+    data = [(f"s{i:03d}", i + 1) for i in range(300)] + [(None, 5)]
+    df = spark.createDataFrame(data, "k string, n long").repartition(3)
+    got = {r["k"]: r["run"] for r in running_total(df, ["k"], "n", "run", segments=8).collect()}
     total = 0
-    for k in ordered:
-        total += values[k]
-        assert got[k] == total
+    for key, value in sorted(data, key=lambda r: _nulls_first(r[:1])):
+        total += value
+        assert got[key] == total
