@@ -1,20 +1,22 @@
-"""A current-state table of claims, one row per claim id, merged batch by batch.
+"""A current-state table of claims, one row per claim id.
 
-Each merge unions the stored state with the batch's rows reduced to one
+Each merge unions the stored state with the new batches' rows reduced to one
 candidate per claim id, and keeps, per claim id, the row that sorts last on
 (loaded_at, batch_id, the remaining columns in output order, NULL lowest);
 `versions` adds up the rows seen. Both steps are partial aggregates
 (`max` of a struct, `sum`), so a claim id seen many times costs one running
 value, not a group in memory.
 
-Merged versions are written to new folders (`v=<n>`) and a ledger row per
-applied batch names the version it produced. Re-applying a batch is a no-op,
-and a merge that stops before its ledger row leaves the previous version
-current.
+All batches that are new to the table are merged together, so the state is
+written once however many there are. Merged versions go to new folders, and a
+ledger row per applied batch names the version that it is part of. Re-applying a
+batch is a no-op, and a merge that stops before its ledger rows leaves the
+previous version current.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,8 @@ STATE_COLUMNS = (
 # remaining columns in output order.
 PRECEDENCE = ("loaded_at", "batch_id") + tuple(c for c in STATE_COLUMNS if c not in ("claim_id", "batch_id", "loaded_at"))
 
+LEDGER = "batch_id int, version int, folder string"
+
 
 def latest_per_claim(rows: DataFrame) -> DataFrame:
     """One row per claim id: the winning row and the number of rows seen."""
@@ -63,34 +67,33 @@ class CurrentStateTable:
     def _path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
-    def _ledger(self) -> list[tuple[int, int]]:
-        path = self._path("_applied")
-        try:
-            rows = self.spark.read.schema("batch_id int, version int").parquet(path).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        # One row per applied batch: a short list.
-        return [(int(r["batch_id"]), int(r["version"])) for r in rows]
+    def _applied(self) -> DataFrame:
+        """The applied batches, each with the version that it went into."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._path("_applied"))
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], LEDGER)
+        return self.spark.read.schema(LEDGER).parquet(self._path("_applied"))
 
     def read(self) -> DataFrame | None:
-        ledger = self._ledger()
-        if not ledger:
-            return None
-        version = max(v for _, v in ledger)
-        return self.spark.read.parquet(self._path(f"v={version}"))
-
-    def apply_batch(self, batch_id: int, rows: DataFrame) -> bool:
-        """Merge one batch's passing rows; False when it was applied before."""
-        ledger = self._ledger()
-        if any(b == batch_id for b, _ in ledger):
+        """The current state; None before any batch was applied."""
+        folder = self._applied().agg(F.max_by("folder", "version")).first()[0]
+        return self.spark.read.parquet(self._path(folder)) if folder else None
+
+    def apply(self, rows: DataFrame) -> bool:
+        """Merge the passing rows of all batches that were not applied before;
+        False when there are none."""
+        applied = self._applied()
+        done = applied.select(F.col("batch_id").alias("_done")).distinct()
+        pending = rows.join(done, F.col("batch_id").eqNullSafe(F.col("_done")), "left_anti")
+        if pending.isEmpty():
             return False
-        incoming = latest_per_claim(rows.select(*STATE_COLUMNS))
-        current = self.read()
-        merged = incoming if current is None else merge_state(current, incoming)
-        version = max([v for _, v in ledger], default=0) + 1
-        merged.write.mode("overwrite").parquet(self._path(f"v={version}"))
-        marker = self.spark.createDataFrame([(int(batch_id), version)], "batch_id int, version int")
-        marker.write.mode("append").parquet(self._path("_applied"))
+        merged, current = latest_per_claim(pending.select(*STATE_COLUMNS)), self.read()
+        if current is not None:
+            merged = merge_state(current, merged)
+        version = (applied.agg(F.max("version")).first()[0] or 0) + 1
+        folder = f"v={version}-{uuid.uuid4().hex}"
+        merged.write.parquet(self._path(folder))
+        batches = pending.select("batch_id").distinct()
+        marked = batches.select("batch_id", F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+        marked.coalesce(1).write.mode("append").parquet(self._path("_applied"))
         return True

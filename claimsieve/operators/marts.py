@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.functions.columns import load_day, pct_half_up
-from claimsieve.functions.rules import DAILY_BUCKETS, SCRIPT_TOP_BUCKETS, bucket_of
+from claimsieve.functions.columns import load_day, pct_half_up, severity
+from claimsieve.functions.rules import DAILY_BUCKETS, DEFAULT_AS_OF, PROCEDURE_RULES, SCRIPT_TOP_BUCKETS, RuleSet, bucket_of
 from claimsieve.operators.evaluate import dimension_join_key, spread_join_key
 
 
@@ -31,8 +31,9 @@ def daily_kpis(evaluation: DataFrame, reason_col: str = "final_reason") -> DataF
     return daily_rates(per_day)
 
 
-def daily_rates(per_day: DataFrame) -> DataFrame:
-    """Rates and score from (batch_id, dt, total_rows, failed_rows)."""
+def daily_rates(per_day: DataFrame, *more: Column) -> DataFrame:
+    """Rates and score from (batch_id, dt, total_rows, failed_rows), and any
+    further columns."""
     passed = F.col("total_rows") - F.col("failed_rows")
     return per_day.select(
         "batch_id",
@@ -43,6 +44,7 @@ def daily_rates(per_day: DataFrame) -> DataFrame:
         pct_half_up(passed, "total_rows").alias("pass_rate_pct"),
         pct_half_up("failed_rows", "total_rows").alias("fail_rate_pct"),
         pct_half_up(passed, "total_rows").alias("dq_score"),
+        *more,
     )
 
 
@@ -105,19 +107,37 @@ def error_detail(quarantine: DataFrame, providers: DataFrame, facilities: DataFr
     )
 
 
-def dashboard_summary(kpis: DataFrame, metrics: DataFrame, run_at: dt.datetime, dataset_name: str = "claims_raw") -> DataFrame:
+def dashboard_summary(
+    evaluation: DataFrame, run_at: dt.datetime, rules: RuleSet = PROCEDURE_RULES, as_of: dt.date = DEFAULT_AS_OF,
+    dataset_name: str = "claims_raw", reason_col: str = "final_reason",
+) -> DataFrame:
     """Daily figures repeated once per check logged for the batch on the same
-    day as the run; other days appear once with NULL check columns."""
-    checks = metrics.select(
-        F.col("batch_id").alias("_c_batch"),
-        F.lit(dataset_name).alias("dataset_name"),
-        "check_name",
-        F.col("failed_rows").alias("check_failed_rows"),
-        F.col("fail_pct").alias("check_fail_pct"),
-        "severity",
-    )
-    on = (F.col("batch_id") == F.col("_c_batch")) & (F.col("dt") == F.lit(run_at.date()))
-    return kpis.join(checks, on, "left").drop("_c_batch")
+    day as the run; other days appear once with NULL check columns.
+
+    One aggregate per batch and day counts the rows and the failures of every
+    rule; the checks of a batch add up its days.
+    """
+    per_day = evaluation.groupBy("batch_id", load_day("loaded_at").alias("dt")).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col(reason_col) != F.lit("")).alias("failed_rows"),
+        *[F.count_if(rule.fails(as_of)).alias(f"_fail{i}") for i, rule in enumerate(rules.rules)],
+    )
+    batch = Window.partitionBy("batch_id")
+    summed = per_day.select(
+        "*", F.sum("total_rows").over(batch).alias("_rows"),
+        *[F.sum(f"_fail{i}").over(batch).alias(f"_failed{i}") for i in range(len(rules.rules))],
+    )
+
+    def check(name: str, failed: str) -> Column:
+        pct = pct_half_up(failed, "_rows")
+        return F.struct(
+            F.lit(dataset_name).alias("dataset_name"), F.lit(name).alias("check_name"), F.col(failed).alias("check_failed_rows"),
+            pct.alias("check_fail_pct"), severity(pct).alias("severity"),
+        )
+
+    logged = F.col("batch_id").isNotNull() & (F.col("dt") == F.lit(run_at.date()))
+    checks = F.when(logged, F.array(*[check(rule.name, f"_failed{i}") for i, rule in enumerate(rules.rules)]))
+    return daily_rates(summed, checks.alias("_checks")).select("*", F.inline_outer("_checks")).drop("_checks")
 
 
 def top_error_buckets(evaluation_script: DataFrame, reason_col: str = "error_reason") -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rules import DEFAULT_AS_OF, DEFAULT_RUN_AT
-from claimsieve.operators import marts, metrics, routing
-from claimsieve.operators.current_state import CurrentStateTable
+from claimsieve.operators import marts, routing
+from claimsieve.operators.current_state import CurrentStateTable, latest_per_claim
 from claimsieve.operators.evaluate import evaluate_claims
 from claimsieve.plans import runs
 from claimsieve.plans.ingest import LandingLoader
@@ -119,7 +119,7 @@ def dq_marts_refresh(
     ev = scratch.store(ev, "evaluation")
     q = routing.quarantine_rows(ev)
     built = {
-        "dq_dashboard_summary": marts.dashboard_summary(marts.daily_kpis(ev), metrics.check_metrics(ev, as_of=as_of), run_at),
+        "dq_dashboard_summary": marts.dashboard_summary(ev, run_at, as_of=as_of),
         "dq_error_detail": marts.error_detail(q, sources.providers, sources.facilities),
         "dq_error_bucket_daily": marts.error_bucket_daily(q),
     }
@@ -139,17 +139,20 @@ def dq_marts_refresh(
 
 
 def claim_latest_state(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Merge the passing rows of every batch, in ascending batch order, into a
-    stored current-state table keyed by claim id, and return it."""
+    """Merge the passing rows of every batch into a stored current-state table
+    keyed by claim id, and return it."""
     sources = ClaimsSources.from_dir(spark, data_dir)
     store = DqStore.fresh(spark, "claim-latest-state")
     ev = evaluate_claims(sources.claims_raw, sources.patients, sources.providers, as_of=as_of)
-    trusted = Scratch(spark, "trusted").store(routing.trusted_rows(ev), "trusted")
+    scratch = Scratch(spark, "trusted")
+    trusted = scratch.store(routing.trusted_rows(ev), "trusted")
     table = CurrentStateTable(spark, store.path("claims_current"))
-    batch_ids = sorted(int(r["batch_id"]) for r in trusted.select("batch_id").distinct().collect())
-    for batch_id in batch_ids:
-        table.apply_batch(batch_id, trusted.where(F.col("batch_id") == F.lit(batch_id)))
-    return table.read()
+    table.apply(trusted)
+    current = table.read()
+    if current is None:
+        return latest_per_claim(trusted)
+    scratch.drop("trusted")
+    return current
 
 
 def claims_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,8 +139,7 @@ def error_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_summary(spark: SparkSession, data_dir: str, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
     """Daily figures joined to the checks logged for the batch on the run's day."""
-    ev = _evaluation(spark, data_dir)
-    return marts.dashboard_summary(marts.daily_kpis(ev), metrics.check_metrics(ev), run_at)
+    return marts.dashboard_summary(_evaluation(spark, data_dir), run_at)
 
 
 def top_error_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
