@@ -23,9 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and
-    rows without an id."""
-    groups = ngram_join.near_duplicate_components(docs)
+    """Keep the document with the smallest id of each group of near copies, which
+    share four fifths of their five-word shingles, and rows without an id."""
+    groups = ngram_join.near_duplicate_components(docs, words=5, similarity=0.8)
     copies = Scratch(spark, "copies").store(groups.where("component_id <> doc_id").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

@@ -85,11 +85,11 @@ def test_quality_is_learned_on_held_out_documents(spark):
     assert quality.score_documents(documents, without).where("score between 0 and 1").count() == 402
 
 
-def components_by_hand(texts: list[str | None]) -> list[tuple[int, int]]:
+def components_by_hand(texts: list[str | None], n: int, percent: int) -> list[tuple[int, int]]:
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
-        sets.append({tuple(words[i : i + 3]) for i in range(len(words) - 2)} if len(words) > 2 else {tuple(words)} if words else set())
+        sets.append({tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} if words else set())
     parent = list(range(len(sets)))
 
     def top(x: int) -> int:
@@ -99,23 +99,24 @@ def components_by_hand(texts: list[str | None]) -> list[tuple[int, int]]:
 
     for a in range(len(sets)):
         for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) > 0:
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
                 parent[max(top(a), top(b))] = min(top(a), top(b))
     return [(len(s), top(i)) for i, s in enumerate(sets)]
 
 
-def test_near_copies_are_joined_exactly(spark):
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
+def test_near_copies_are_joined_exactly(spark, words, percent):
     r = random.Random(11)
     texts = made_up.texts()
-    for words in (40, 150, 700):
-        original = made_up.sentence(r, words).split()
+    for length in (40, 150, 700):
+        original = made_up.sentence(r, length).split()
         for _ in range(45):
             copy = list(original)
-            for _ in range(r.randint(0, max(2, words // 40))):
-                copy[r.randrange(words)] = made_up.sentence(r, 1) + "x"
+            for _ in range(r.randint(0, max(2, length // 40))):
+                copy[r.randrange(length)] = made_up.sentence(r, 1) + "x"
             texts.append(" ".join(copy))
-    found = ngram_join.near_duplicate_components(made_up.documents(spark, texts)).orderBy("doc_id").collect()
-    assert [(row.n_shingles, row.component_id) for row in found] == components_by_hand(texts)
+    found = ngram_join.near_duplicate_components(made_up.documents(spark, texts), words=words, similarity=percent / 100)
+    assert [(row.n_shingles, row.component_id) for row in found.orderBy("doc_id").collect()] == components_by_hand(texts, words, percent)
 
 
 def test_shards_are_of_equal_size_and_gapless(spark):
