@@ -4,8 +4,10 @@ A hash table turns every unit vector by a pseudo-rotation (three rounds of
 random signs and a fast Hadamard transform) and files it under the signed axis
 that is nearest. A query looks into the buckets of its nearest few axes in
 every table, and each bucket answers with its best vectors by exact inner
-product. Vectors of different lengths get one more dimension that makes them
-equally long, so that the largest inner product is the nearest direction.
+product. Vectors are filed by direction alone. Where their lengths differ, a long
+one can have the largest inner product with a query that points elsewhere, so
+every query is also compared with the longest few hundred. A query with fewer
+than `k` answers is compared with all vectors.
 
 Equal vectors are searched as one. A bucket of more than `block_rows` vectors
 is split into blocks, and its queries go to each of them.
@@ -23,6 +25,11 @@ from pyspark.sql import functions as F
 from claimsieve.scratch import Scratch
 
 
+#: Vectors that every query is compared with where lengths differ.
+LONGEST = 512
+ANSWERS = "query_id long, ids array<long>, score double"
+
+
 def hadamard(rows: np.ndarray) -> np.ndarray:
     """The orthonormal fast Hadamard transform of each row; the width is a power of two."""
     width, half = rows.shape[1], 1
@@ -79,15 +86,11 @@ def nearest(
         .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.first("norm").alias("norm"))
     )
 
-    def file(batches: Iterator[pa.RecordBatch], count: int, stored: bool) -> Iterator[pa.RecordBatch]:
+    def file(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            parts = _matrix(batch.column("v"))
-            norms = batch.column("norm").to_numpy()
-            unit = parts / (most if stored else norms[:, None])
-            if not even:
-                unit = np.column_stack([unit, np.sqrt(np.maximum(0, 1 - (norms / most) ** 2)) if stored else np.zeros(len(unit))])
+            unit = _matrix(batch.column("v")) / batch.column("norm").to_numpy()[:, None]
             count = min(count, 1 << (unit.shape[1] - 1).bit_length())
             again = pa.array(np.repeat(np.arange(len(unit)), count))
             for table in range(tables):
@@ -95,10 +98,10 @@ def nearest(
                 yield pa.record_batch([buckets, batch.column(0).take(again), batch.column("v").take(again)], ["bucket", "key", "v"])
 
     stored = scratch.store(
-        classes.select("ids", "v", "norm").mapInArrow(lambda b: file(b, 1, True), "bucket long, key array<long>, v array<double>"), "tables"
+        classes.select("ids", "v", "norm").mapInArrow(lambda b: file(b, 1), "bucket long, key array<long>, v array<double>"), "tables"
     )
     asked = sound.where("asks").select("id", "v", "norm").mapInArrow(
-        lambda b: file(b, probes, False), "bucket long, key long, v array<double>"
+        lambda b: file(b, probes), "bucket long, key long, v array<double>"
     )
     # One row per bucket: at most twice the width for each table.
     blocks = stored.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
@@ -120,18 +123,39 @@ def nearest(
             scores.append(score[top])
         return pa.table({
             "query_id": queries["key"].take(pa.array(np.repeat(np.arange(queries.num_rows), best))),
-            "ids": rows["key"].take(pa.array(np.concatenate(found))), "score": np.concatenate(scores),
+            "ids": rows["key"].cast(pa.list_(pa.int64())).take(pa.array(np.concatenate(found))), "score": np.concatenate(scores),
         })
 
     deal = ["bucket", "block"]
-    answers = left.groupBy(*deal).cogroup(right.groupBy(*deal)).applyInArrow(answer, "query_id long, ids array<long>, score double")
-    # Tables find the same vector again and again.
-    once = answers.groupBy("query_id", F.col("ids")[0].alias("lowest")).agg(F.first("ids").alias("ids"), F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), row)
-    return (
-        once.select("query_id", F.explode("ids").alias(row), "score")
-        .where(F.col("query_id") != F.col(row))
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", row, "score")
-    )
+    answers = left.groupBy(*deal).cogroup(right.groupBy(*deal)).applyInArrow(answer, ANSWERS)
+    if not even:
+        longest = classes.orderBy(F.desc("norm"), F.col("ids")[0]).limit(LONGEST).select(F.col("ids").alias("key"), "v").toArrow()
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from answer(pa.Table.from_batches([batch]), longest).to_batches()
+
+        answers = answers.unionByName(sound.where("asks").select(F.col("id").alias("key"), "v").mapInArrow(compare, ANSWERS))
+
+    def best_of(answers: DataFrame) -> DataFrame:
+        # Tables find the same vector again and again.
+        once = answers.groupBy("query_id", F.col("ids")[0].alias("lowest")).agg(F.first("ids").alias("ids"), F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), row)
+        return (
+            once.select("query_id", F.explode("ids").alias(row), "score")
+            .where(F.col("query_id") != F.col(row))
+            .withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", row, "score")
+        )
+
+    found = scratch.store(best_of(answers), "found")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("key"))
+    short = scratch.store(sound.where("asks").select(F.col("id").alias("key"), "v").join(full, "key", "left_anti"), "short")
+    if short.isEmpty():
+        return found
+    count = max(1, -(-classes.count() // block_rows))
+    everything = classes.select(F.col("ids").alias("key"), "v", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(count)).alias("block"))
+    asking = short.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
+    exact = asking.groupBy("block").cogroup(everything.groupBy("block")).applyInArrow(answer, ANSWERS)
+    return found.join(full.withColumnRenamed("key", "query_id"), "query_id", "left_semi").select(found.columns).unionByName(best_of(exact))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.llm import neighbours, transcripts
@@ -32,6 +33,27 @@ def test_neighbours_are_found_and_scored_exactly(spark):
     assert neighbours.nearest(spark.createDataFrame([], VECTORS), F.col("vec_id") % 10 == 0).count() == 0
 
 
+@pytest.mark.parametrize("lengths", ["one long", "lognormal"])
+def test_neighbours_are_found_among_vectors_of_uneven_length(spark, lengths):
+    r = np.random.default_rng(4)
+    vectors = r.normal(size=(1500, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors *= np.where(np.arange(1500) == 7, 10, 1)[:, None] if lengths == "one long" else r.lognormal(size=(1500, 1))
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = neighbours.nearest(rows, F.col("vec_id") % 20 == 0).toPandas()
+    assert len(found) == 75 * 20
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([row.vec_id in best[row.query_id] for row in found.itertuples()]) >= 0.95
+
+
+def test_queries_with_few_answers_are_searched_exactly(spark):
+    rows = [(i, [float(i == j) for j in range(64)], 0) for i in range(21)]
+    found = neighbours.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") < 3, block_rows=7).orderBy("query_id", "rank").collect()
+    assert [(f.query_id, f.vec_id) for f in found] == [(q, i) for q in range(3) for i in range(21) if i != q]
+
+
 def chat(r: random.Random, turns: int) -> list[tuple[str, str]]:
     """A made-up chat: short questions, long answers."""
     roles = ["system"] * (r.random() < 0.3)
