@@ -1,8 +1,8 @@
 """Remove personal data, and words that give it away.
 
 Email and IP addresses, card and phone numbers are found by pattern. Replacing
-them is not enough where a word stands beside one value again and again, as the
-owner's name does. How much such a word reveals is estimated from the corpus:
+them is not enough where a word stands in the same documents as one value again
+and again, as the owner's name does. How much such a word reveals is estimated from the corpus:
 the pointwise mutual information of word and value, as a share of the value's
 own information content, is 1 for a word that occurs only with that value and
 near 0 for an ordinary one. Words above a first threshold are generalised,
@@ -33,11 +33,9 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "general", "removed"]
 #: A word for the estimate: letters only, and no part of an address.
-WORD = r"(?<![\p{L}\p{N}@._%+-])\p{L}{3,}+(?![\p{N}@_%+-]|\.\p{L})"
-#: Characters looked at on either side of a value.
-REACH = 60
+WORD = r"(?<![\p{L}\p{N}@._%+-])\p{L}++(?![\p{N}@_%+-]|\.\p{L})"
 BLOCK = 256
-NO_SPANS = "cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>)"
+NO_SPANS = "cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,10 +46,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def find_spans(text: Column, pattern: Column, kind: str) -> Column:
     """All matches with start, rank of the kind, end (code points, exclusive),
-    kind, value, and the text just before and after."""
-    gaps = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    zipped = bind(gaps, lambda g: F.arrays_zip(found.alias("value"), g.alias("gap"), F.slice(g, 2, F.size(g)).alias("next")))
+    kind and value."""
+    zipped = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap"))
     steps = F.filter(zipped, lambda step: step.value.isNotNull())
     rank = F.lit(KINDS.index(kind))
 
@@ -60,7 +56,6 @@ def find_spans(text: Column, pattern: Column, kind: str) -> Column:
         end = start + F.length(step.value)
         span = F.struct(
             start.alias("start"), rank.alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), step.value.alias("value"),
-            F.substring(step.gap, -REACH, REACH).alias("before"), F.substring(step.next, 1, REACH).alias("after"),
         )
         return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
 
@@ -103,42 +98,56 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
-def disclosing_terms(documents: DataFrame, row: str, text: str, least: float, support: int) -> DataFrame:
+def words_of(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
+def fingerprints(text: Column) -> list[Column]:
+    """Least hashes of the text's runs of three words, which near copies share."""
+    run = lambda words: F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+    least = lambda seed: F.array_min(F.transform(bind(words_of(text), run), lambda h: F.xxhash64(h, F.lit(seed))))
+    return [least(seed).alias(f"print{seed}") for seed in range(3)]
+
+
+def disclosing_terms(documents: DataFrame, text: str, least: float, support: int) -> DataFrame:
     """Words that reveal a personal value: term and disclosure (`least` to 1).
 
-    A word needs `support` different surroundings beside the value, so copies
-    of one document are no evidence."""
-    beside = documents.select(F.col(row).alias("_row"), F.explode(personal_data(F.col(text))).alias("span")).select(
-        "_row", F.lower("span.value").alias("value"), "span.before", "span.after"
-    )
-    holders = beside.groupBy("value").agg(F.approx_count_distinct("_row", 0.01).alias("holders"), F.count("*").alias("n"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws("\n", "before", "after")), F.lit(WORD), F.lit(0)))
-    often = holders.where(F.col("n") >= support).select("value", "holders")
-    together = (
-        beside.groupBy("value", "before", "after").agg(F.count("*").alias("copies"))
-        .join(often, "value")
-        .select("value", "holders", "copies", F.explode(words).alias("term"))
-        .groupBy("value", "holders", "term").agg(F.count("*").alias("surroundings"), F.sum("copies").alias("together"))
-        .where(F.col("surroundings") >= support)
-    )
+    A word counts wherever it stands in a document with the value. It needs
+    `support` such documents that differ in each of their fingerprints, so
+    copies and near copies of one document are no evidence."""
     # Written tables have a known size, so that Spark can send a small one to the
     # texts instead of moving the texts' words.
     scratch = Scratch(documents.sparkSession, "disclosure")
-    together = scratch.store(together, "together")
-    rows = documents.select(F.count("*").alias("total"))
-    seen = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD), F.lit(0)))
-    frequency = (
-        documents.select(F.explode(seen).alias("term"))
-        .join(together.select("term").distinct(), "term", "left_semi")
-        .groupBy("term").agg(F.count("*").alias("documents"))
+    key = F.xxhash64(text).alias("_text")
+    values = F.array_distinct(F.transform(personal_data(F.col(text)), lambda s: F.lower(s.value)))
+    held = scratch.store(
+        documents.select(key, F.explode(values).alias("value")).groupBy("_text", "value").agg(F.count("*").alias("copies")), "held"
+    )
+    often = held.groupBy("value").agg(F.sum("copies").alias("holders"), F.count("*").alias("texts")).where(F.col("texts") >= support)
+    held = scratch.store(held.join(scratch.store(often.drop("texts"), "often"), "value"), "often-held")
+    texts = documents.select(key, text).join(held.select("_text").distinct(), "_text", "left_semi").dropDuplicates(["_text"])
+    words = texts.select("_text", *fingerprints(F.col(text)), F.array_distinct(words_of(F.col(text))).alias("terms"))
+    words = scratch.store(words.withColumn("term", F.explode("terms")).drop("terms"), "words")
+    frequency = scratch.store(
+        documents.select(F.explode(F.array_distinct(words_of(F.col(text)))).alias("term"))
+        .join(words.select("term").distinct(), "term", "left_semi")
+        .groupBy("term").agg(F.count("*").alias("documents")).where(F.col("documents") >= support), "frequency"
+    )
+    total = F.lit(documents.count())
+    information = F.log2(total / F.col("holders"))
+    # What a word would reveal if it and the value met wherever they can.
+    most = F.log2(total / F.greatest("holders", "documents"))
+    together = (
+        words.join(frequency, "term").join(held, "_text")
+        .where((information > 0) & (most >= information * least - 1e-9))
+        .groupBy("value", "holders", "term", "documents")
+        .agg(F.sum("copies").alias("together"), *[F.count_distinct(f"print{n}").alias(f"print{n}") for n in range(3)])
+        .where(F.least("print0", "print1", "print2") >= support)
+    )
+    mutual = F.log2(total * F.col("together") / (F.col("holders") * F.col("documents")))
+    return scratch.store(
+        together.groupBy("term").agg(F.max(mutual / information).alias("disclosure")).where(F.col("disclosure") >= least), "terms"
     )
-    # `rows` is one row.
-    known = together.join(frequency, "term").join(F.broadcast(rows), F.lit(True))
-    both = F.least("together", "holders", "documents")
-    information = F.log2(F.col("total") / F.col("holders"))
-    mutual = F.log2(F.col("total") * both / (F.col("holders") * F.col("documents")))
-    share = F.when(information > 0, mutual / information).otherwise(0.0)
-    return scratch.store(known.groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= least), "terms")
 
 
 def sanitise(
@@ -153,8 +162,8 @@ def sanitise(
     patterns are found. Columns of these two names are replaced.
     """
     documents = documents.drop("spans", "sanitised")
-    terms = disclosing_terms(documents, row, text, general_from, support)
-    seen = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD), F.lit(0)))
+    terms = disclosing_terms(documents, text, general_from, support)
+    seen = F.array_distinct(words_of(F.col(text)))
     lists = (
         documents.where(F.col(row).isNotNull()).select(F.col(row).alias("_row"), F.explode(seen).alias("term"))
         .join(terms, "term")

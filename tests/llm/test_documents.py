@@ -65,6 +65,19 @@ def test_personal_data_and_revealing_names(spark):
     assert rows[67].sanitised is None and rows[68].sanitised == " was here"
 
 
+def test_names_far_from_an_address_and_short_ones_are_revealing(spark):
+    # Made-up people and addresses.
+    r = random.Random(9)
+    about = [f"Qi Zanelo {made_up.sentence(r, 60)} q.z@mail.example.org" for _ in range(6)]
+    copied = made_up.sentence(r, 60).split()
+    copies = [" ".join([*copied[: 9 * n], f"changed{'x' * n}", *copied[9 * n :], "copy@mail.example.org"]) for n in range(6)]
+    other = [made_up.sentence(r, 60) for _ in range(60)]
+    rows = sanitise.sanitise(made_up.documents(spark, [*about, *copies, *other])).orderBy("doc_id").collect()
+    assert all([s.kind for s in row.spans] == ["removed", "removed", "email"] for row in rows[:6])
+    assert all([s.kind for s in row.spans] == ["email"] for row in rows[6:12])
+    assert all(not row.spans for row in rows[12:])
+
+
 def test_patterns_stand_very_long_runs(spark):
     long = ["1" * 200_000, "a." * 100_000, "x@" + "a." * 50_000 + "b", "+1" + " 2" * 100_000, "1." * 20_000]
     rows = sanitise.sanitise(made_up.documents(spark, long)).orderBy("doc_id").collect()
