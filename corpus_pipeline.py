@@ -22,19 +22,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.score_documents(docs, model, score="_score").where(F.col("_score") >= QUALITY_THRESHOLD).select(docs.columns)
 
 
+def number_rows(scratch: Scratch, docs: DataFrame) -> DataFrame:
+    """Add `_number`, unique to each row. Ids can be missing or repeated. The rows
+    are written because a second computation could number them differently."""
+    return scratch.store(docs.withColumn("_number", F.monotonically_increasing_id()), "rows")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, which
-    share four fifths of their five-word shingles, and rows without an id."""
-    groups = ngram_join.near_duplicate_components(docs, words=5, similarity=0.8)
-    copies = Scratch(spark, "copies").store(groups.where("component_id <> doc_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, which share four fifths of
+    their five-word shingles: the one with the smallest id, or any if none has
+    an id."""
+    scratch = Scratch(spark, "copies")
+    rows = number_rows(scratch, docs)
+    groups = ngram_join.near_duplicate_components(rows, row="_number", words=5, similarity=0.8)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_number")).alias("first")
+    kept = groups.join(rows.select("_number", "doc_id"), "_number").groupBy("component_id").agg(first).select("first._number")
+    return rows.join(scratch.store(kept, "kept"), "_number", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = decontaminate.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    bad = Scratch(spark, "contaminated").store(found.where(decontaminate.is_contaminated()).select("doc_id"), "contaminated")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    scratch = Scratch(spark, "contaminated")
+    rows = number_rows(scratch, docs)
+    found = decontaminate.find_contamination(rows, read_table(spark, data_dir, "benchmark"), row="_number")
+    bad = scratch.store(found.where(decontaminate.is_contaminated()).select("_number"), "contaminated")
+    return rows.join(bad, "_number", "left_anti").select(docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
