@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import decontaminate, neighbours, ngram_join, packing, quality, sanitise, shards, token_counts, token_files, transcripts
+from claimsieve.llm import clusters, collocations, decontaminate, language, neighbours, ngram_join, packing, quality, sanitise, shards, token_counts, token_files, transcripts
 from claimsieve.session import fresh_dir
 from claimsieve.sources.tables import read_table
 
@@ -105,3 +105,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of every conversation as a canonical chat turn."""
     return transcripts.format_transcripts(read_table(spark, data_dir, "conversations")).select("conv_id", "turn", "speaker", "rendered")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by a model that saw three quarters of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(documents.where(~held_out))
+    return language.identify(documents.drop("lang"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 16 clusters."""
+    return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=16)
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents")).withColumnRenamed("language", "lang")
