@@ -85,7 +85,7 @@ def file_sets(documents: DataFrame, row: str, text: str, words: int, like: Liken
     that its prefix is picked from."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 8 << 20):
+        for batch in slices(batches, text, 2 << 20):
             sets = ngram_sets(batch.column(text), words)
             low = [s[: max(np.searchsorted(s, like.counted), like.prefix_length(len(s)))] for s in sets]
             bits = np.array([np.bincount(s & 511, minlength=512) & 1 for s in sets], np.uint8)
@@ -140,7 +140,7 @@ def verify(
     """Those of the pairs `a`, `b` whose whole sets are similar enough."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 8 << 20):
+        for batch in slices(batches, text, 2 << 20):
             yield pa.record_batch([batch.column(row), pa.array(ngram_sets(batch.column(text), words), pa.list_(pa.int64()))], ["id", "tokens"])
 
     ids = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias(row)).distinct(), f"ids-{name}")

@@ -40,7 +40,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int,
     A null or empty text is one piece with the end id alone."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 8 << 20):
+        for batch in slices(batches, text, 2 << 20):
             ids, bounds = encoder(tokenizer).encode(batch.column(text))
             out = []
             for key, a, b in zip(batch.column(row).to_pylist(), bounds, bounds[1:]):

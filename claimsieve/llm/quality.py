@@ -175,7 +175,7 @@ def train(
     sample = given.orderBy(F.xxhash64("_id"), "_id").limit(sample_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             numbers = features(batch.column("text"))
             yield pa.record_batch([batch.column("_label"), pa.array(list(numbers))], ["label", "numbers"])
 
@@ -194,7 +194,7 @@ def score_documents(documents: DataFrame, model: AdditiveModel, text: str = "tex
     schema = StructType([*documents.schema.fields, StructField(score, DoubleType())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 8 << 20):
+        for batch in slices(batches, text, 1 << 20):
             yield batch.append_column(score, pa.array(model.score(features(batch.column(text)))))
 
     return documents.mapInArrow(add, schema)

@@ -20,6 +20,8 @@ from claimsieve.sources.tables import read_table
 END_ID = 2
 #: Documents scored below this are rejected.
 QUALITY_THRESHOLD = 0.3
+#: Kinds of personal data that are reported one by one.
+COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
 def vocabulary(name: str) -> str:
@@ -90,10 +92,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data or words that give it away."""
     found = sanitise.sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    base = F.filter("spans", lambda s: s.kind.isin(*sanitise.PATTERNS))
+    base = F.filter("spans", lambda s: s.kind.isin(*COUNTED_KINDS))
     kinds = F.transform("spans", lambda s: s.kind)
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in sanitise.PATTERNS]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in COUNTED_KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Remove personal data, and words that give it away.
+"""Remove personal data and secrets, and words that give them away.
 
-Email and IP addresses, card and phone numbers are found by pattern. Replacing
+Email and IP addresses, card and phone numbers, and access keys are found by pattern. Replacing
 them is not enough where a word stands in the same documents as one value again
 and again, as the owner's name does. How much such a word reveals is estimated from the corpus:
 the pointwise mutual information of word and value, as a share of the value's
@@ -30,11 +30,15 @@ PATTERNS = {
     "ip": (r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]"),
     "card": (r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
+    # A long unbroken value that something is set to, as in: token = "9f86d081..."
+    "secret": (r"""(?<=[=:]\x20{0,1}["']{0,1})[A-Za-z0-9+_-][A-Za-z0-9+/_-]{15,}+""", r"""[=:]\x20?["']?[A-Za-z0-9+_-]{8}"""),
 }
 KINDS = [*PATTERNS, "general", "removed"]
 #: A word for the estimate: letters only, and no part of an address.
 WORD = r"(?<![\p{L}\p{N}@._%+-])\p{L}++(?![\p{N}@_%+-]|\.\p{L})"
 BLOCK = 256
+#: Words are compared with so many cells of hashes before they are exchanged.
+CELLS = 1 << 18
 NO_SPANS = "cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)"
 
 
@@ -84,6 +88,8 @@ def is_sound(kind: str, value: Column) -> Column:
         return F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
         return F.length(digits).between(10, 15)
+    if kind == "secret":
+        return (digits != "") & value.rlike("[A-Za-z]")
     return F.lit(True)
 
 
@@ -128,11 +134,12 @@ def disclosing_terms(documents: DataFrame, text: str, least: float, support: int
     texts = documents.select(key, text).join(held.select("_text").distinct(), "_text", "left_semi").dropDuplicates(["_text"])
     words = texts.select("_text", *fingerprints(F.col(text)), F.array_distinct(words_of(F.col(text))).alias("terms"))
     words = scratch.store(words.withColumn("term", F.explode("terms")).drop("terms"), "words")
-    frequency = scratch.store(
+    # Counted before anything is joined, so that tasks send each word once.
+    everywhere = (
         documents.select(F.explode(F.array_distinct(words_of(F.col(text)))).alias("term"))
-        .join(words.select("term").distinct(), "term", "left_semi")
-        .groupBy("term").agg(F.count("*").alias("documents")).where(F.col("documents") >= support), "frequency"
+        .groupBy("term").agg(F.count("*").alias("documents")).where(F.col("documents") >= support)
     )
+    frequency = scratch.store(everywhere.join(words.select("term").distinct(), "term"), "frequency")
     total = F.lit(documents.count())
     information = F.log2(total / F.col("holders"))
     # What a word would reveal if it and the value met wherever they can.
@@ -150,6 +157,15 @@ def disclosing_terms(documents: DataFrame, text: str, least: float, support: int
     )
 
 
+def holding(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of `words` whose `term` is among `terms`, with its disclosure. Most
+    other words are left out by a hash of theirs before rows are exchanged."""
+    cell = F.pmod(F.xxhash64("term"), F.lit(CELLS)).alias("_cell")
+    # At most one number for each cell.
+    cells = F.broadcast(terms.select(cell).distinct())
+    return words.withColumn("_cell", cell).join(cells, "_cell", "left_semi").drop("_cell").join(terms, "term")
+
+
 def sanitise(
     documents: DataFrame, row: str = "doc_id", text: str = "text", general_from: float = 0.7, remove_from: float = 0.9,
     support: int = 3,
@@ -164,10 +180,9 @@ def sanitise(
     documents = documents.drop("spans", "sanitised")
     terms = disclosing_terms(documents, text, general_from, support)
     seen = F.array_distinct(words_of(F.col(text)))
+    words_in = documents.where(F.col(row).isNotNull()).select(F.col(row).alias("_row"), F.explode(seen).alias("term"))
     lists = (
-        documents.where(F.col(row).isNotNull()).select(F.col(row).alias("_row"), F.explode(seen).alias("term"))
-        .join(terms, "term")
-        .groupBy("_row")
+        holding(words_in, terms).groupBy("_row")
         .agg(*[
             F.array_join(F.collect_set(F.when(chosen, F.col("term"))), "|").alias(name)
             for name, chosen in (("_general", F.col("disclosure") < remove_from), ("_removed", F.col("disclosure") >= remove_from))

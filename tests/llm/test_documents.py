@@ -65,6 +65,23 @@ def test_personal_data_and_revealing_names(spark):
     assert rows[67].sanitised is None and rows[68].sanitised == " was here"
 
 
+def test_secrets_are_removed_where_something_is_set_to_them(spark):
+    # Made-up keys.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    found = [f'token = "{key}"', f"key:{key}", "x='AbC-123_456/789xyz'", "api_key=0123456789abcdefA end"]
+    clean = [key, "a = " + "b" * 40, "n=1234567890123456789012", "see: https://a/b1/c2/d3/e4/f5", "k = short1"]
+    rows = sanitise.sanitise(made_up.documents(spark, [*found, *clean])).orderBy("doc_id").collect()
+    kinds = [[s.kind for s in row.spans if s.kind == "secret"] for row in rows]
+    assert kinds == [["secret"]] * 4 + [[]] * 5
+    assert rows[0].sanitised == 'token = "[SECRET]"' and rows[3].sanitised == "api_key=[SECRET] end"
+
+
+def test_words_without_cells_of_their_own_are_kept_apart(spark):
+    terms = spark.createDataFrame([(f"t{i}", 0.9) for i in range(50)], "term string, disclosure double")
+    words = spark.createDataFrame([(i, f"t{i}") for i in range(3000)] + [(7, None)], "_row long, term string")
+    assert sorted(r.term for r in sanitise.holding(words, terms).collect()) == sorted(f"t{i}" for i in range(50))
+
+
 def test_names_far_from_an_address_and_short_ones_are_revealing(spark):
     # Made-up people and addresses.
     r = random.Random(9)
