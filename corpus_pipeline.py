@@ -50,8 +50,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data, and words that give it away, in every text."""
-    clean = sanitise.sanitise(docs).withColumn("text", F.col("sanitised"))
+    """Replace personal data, and words that give it away, in every text, also of
+    documents without an id."""
+    rows = number_rows(Scratch(spark, "personal-data"), docs)
+    clean = sanitise.sanitise(rows, row="_number").withColumn("text", F.col("sanitised"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
