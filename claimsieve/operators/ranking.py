@@ -4,8 +4,9 @@
 a handful of duplicates, but "every row whose key parts are all NULL" can be a
 third of a table. Groups are therefore cut into segments along their order:
 
-1. A sample of bounded size, picked by a hash of the rows, shows which groups
-   have a large share of the rows and where to cut them.
+1. A sample of about the same size for every table shows which groups have a
+   large share of the rows and where to cut them. A row is in it if a hash of the
+   row is, so it is picked in the scan and no other row is sorted or exchanged.
 2. Each row's segment follows from its own values and the cuts, so it is the
    same wherever it is computed. Rows of other groups are in segment 0.
 3. A row's rank is its row number within its segment plus the rows of its group
@@ -46,8 +47,11 @@ def _with_segments(
     """`derive(df)` with `_segment`, and `_cut`: whether the row's group has
     several."""
     place = F.struct(*order_cols)
-    picked = df.orderBy(F.xxhash64(*df.columns)).limit(segments * SAMPLED)
-    sample = derive(picked).select(_key(group_cols).alias("_large"), place.alias("_place"))
+    rows = F.greatest(df.select(F.count("*")).scalar(), F.lit(1))
+    # An eighth more than needed, as their number varies.
+    picked = df.where(F.pmod(F.xxhash64(*df.columns), rows) < segments * SAMPLED * 9 // 8)
+    # Copies of a row are picked together; there is no place to cut between them.
+    sample = derive(picked).select(_key(group_cols).alias("_large"), place.alias("_place")).distinct()
     every = F.filter(F.sort_array(F.collect_list("_place")), lambda _, n: n % SAMPLED == SAMPLED - 1)
     cuts = sample.groupBy("_large").agg(every.alias("_cuts")).where(F.size("_cuts") > 0)
     # At most one row for each segment.

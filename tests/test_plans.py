@@ -24,6 +24,18 @@ def test_evaluation_stays_in_the_jvm_with_one_ranking_exchange(spark, sf_small):
     assert len(over_rows) == 1 and "row_number()" in over_rows[0] and "count(1)" in over_rows[0]
 
 
+def test_rows_are_neither_sorted_nor_exchanged_before_the_ranking(spark, sf_small):
+    plan = _plan(reports.claims_evaluation(spark, sf_small))
+    assert "rangepartitioning" not in plan and "TakeOrdered" not in plan and "GlobalLimit" not in plan
+    # Below the exchange for the ranking there are only the scan and the cuts of large groups.
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if "hashpartitioning(batch_id" in line)
+    column = lambda line: len(line) - len(line.lstrip(" :+-"))
+    below = [line for line in lines[at + 1 :] if column(line) > column(lines[at])]
+    own = below[: next(i for i, line in enumerate(below) if "BroadcastExchange" in line)]
+    assert not [line for line in own if "Sort" in line or "Exchange hash" in line]
+
+
 def test_batch_filter_and_columns_reach_the_scan(spark, sf_small):
     raw = read_table(spark, sf_small, "claims_raw").where(F.col("batch_id") == 101)
     plan = _plan(raw.groupBy("batch_id").agg(F.count("*")))
