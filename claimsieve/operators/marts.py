@@ -140,6 +140,20 @@ def dashboard_summary(
     return daily_rates(summed, checks.alias("_checks")).select("*", F.inline_outer("_checks")).drop("_checks")
 
 
+def stored_dashboard(trusted: DataFrame, quarantine: DataFrame, results: DataFrame) -> DataFrame:
+    """The dashboard summary from stored tables: the daily figures of trusted and
+    quarantined rows, repeated for each check that was logged on that day."""
+    rows = trusted.select("batch_id", "loaded_at", F.lit(0).alias("failed")).unionAll(quarantine.select("batch_id", "loaded_at", F.lit(1)))
+    per_day = rows.groupBy("batch_id", load_day("loaded_at").alias("dt")).agg(
+        F.count("*").alias("total_rows"), F.sum("failed").alias("failed_rows")
+    )
+    checks = results.select(
+        "batch_id", F.to_date("run_at").alias("dt"), "dataset_name", "check_name", F.col("failed_rows").alias("check_failed_rows"),
+        F.col("fail_pct").alias("check_fail_pct"), "severity",
+    )
+    return daily_rates(per_day).join(checks, ["batch_id", "dt"], "left")
+
+
 def top_error_buckets(evaluation_script: DataFrame, reason_col: str = "error_reason") -> DataFrame:
     """Failed rows per bucket of the script's short list, largest first."""
     return (

@@ -1,15 +1,10 @@
 """Loading landed claim files into staging, each file exactly once.
 
-Every load run writes its parsed lines to its own folder, then commits by
-writing one ledger entry per file it loaded. Staging is the union of the
-committed runs, so a run that stops before its commit leaves nothing
-visible, and the next run loads those files again. A file whose name is in
-the ledger is never loaded again, whether it was delivered twice or the job
-was restarted.
-
-    <root>/_loads/run=<run>/valid=true/   staged rows of the run
-    <root>/_loads/run=<run>/valid=false/  rejected lines (file, line number, text)
-    <root>/_ingest_ledger/run_id=<run>/ one row per file the run committed
+A load writes the rows of its files to the staging table of a quality database
+and the rejected lines beside it, and lists its files last, which makes all of
+them visible. A load that stops before leaves nothing to see, and the next one
+loads those files again. A listed file is never loaded again, whether it was
+delivered twice or the job was restarted.
 """
 
 from __future__ import annotations
@@ -19,30 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from claimsieve import schemas
-from claimsieve.schemas import CLAIMS_RAW_COLUMNS
-from claimsieve.sources.landing import first_deliveries, parse_lines
 
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("run_id", T.StringType()),
-    ]
-)
-
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("text", T.StringType()),
-    ]
-    + list(schemas.CLAIMS_RAW.fields)
-    + [T.StructField("run", T.StringType()), T.StructField("valid", T.BooleanType())]
-)
+from claimsieve.scratch import Scratch
+from claimsieve.sources.landing import first_deliveries, loaded_rows, parse_lines, rejected_lines
+from claimsieve.sources.store import DqStore
 
 
 @dataclass(frozen=True)
@@ -50,53 +25,28 @@ class LandingLoader:
     spark: SparkSession
     root: str
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.root.rstrip("/"), *parts])
-
-    def ledger(self) -> DataFrame:
-        path = self._path("_ingest_ledger")
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).option("basePath", path).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], LEDGER_SCHEMA)
-            raise
-
-    def _committed_runs(self) -> list[str]:
-        # One row per committed run: a short list.
-        return sorted({r["run_id"] for r in self.ledger().select("run_id").distinct().collect()})
-
-    def _parsed(self) -> DataFrame | None:
-        runs = self._committed_runs()
-        if not runs:
-            return None
-        path = self._path("_loads")
-        loads = self.spark.read.schema(PARSED_SCHEMA).option("basePath", path).parquet(path)
-        return loads.where(F.col("run").isin(*runs))
+    @property
+    def store(self) -> DqStore:
+        return DqStore(self.spark, self.root)
 
     def staged_rows(self) -> DataFrame:
-        """claims_raw as loaded so far: rows of every committed run."""
-        parsed = self._parsed()
-        if parsed is None:
-            return self.spark.createDataFrame([], schemas.CLAIMS_RAW)
-        return parsed.where("valid").select(*CLAIMS_RAW_COLUMNS)
+        """claims_raw as loaded so far."""
+        return self.store.read("claims_raw")
 
     def rejected_lines(self) -> DataFrame:
-        parsed = self._parsed()
-        if parsed is None:
-            return self.spark.createDataFrame([], "file_name string, received_at timestamp_ntz, line_no long, line string")
-        return parsed.where(~F.col("valid")).select("file_name", "received_at", "line_no", F.col("text").alias("line"))
+        return self.store.rejected_lines()
 
     def load(self, landing: DataFrame) -> str | None:
         """Load the first delivery of every file not loaded before; returns
-        the run id, or None when there was nothing new."""
-        loaded = self.ledger().select(F.col("file_name").alias("_done"))
-        pending = first_deliveries(landing).join(loaded, F.col("file_name") == F.col("_done"), "left_anti")
-        run_id = uuid.uuid4().hex[:12]
-        files = pending.select("file_name", "received_at").distinct()
-        if files.limit(1).count() == 0:
+        the load's id, or None when there was nothing new."""
+        scratch = Scratch(self.spark, "landing")
+        pending = first_deliveries(landing).join(self.store.files().select("file_name"), "file_name", "left_anti")
+        files = scratch.store(pending.select("file_name", "received_at").distinct(), "files")
+        if files.isEmpty():
             return None
-        parse_lines(pending).write.partitionBy("valid").parquet(self._path("_loads", f"run={run_id}"))
-        # The commit: the run's files become visible (and are never loaded again).
-        files.write.mode("overwrite").parquet(self._path("_ingest_ledger", f"run_id={run_id}"))
-        return run_id
+        parsed = scratch.store(parse_lines(pending), "parsed")
+        load = uuid.uuid4().hex[:12]
+        batches = parsed.where("valid").groupBy("file_name").agg(F.collect_set("batch_id").alias("batches"))
+        self.store.append(load, loaded_rows(parsed), rejected_lines(parsed), files.join(batches, "file_name", "left"))
+        scratch.drop("files", "parsed")
+        return load

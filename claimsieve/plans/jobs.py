@@ -18,7 +18,7 @@ from claimsieve.functions.rules import DEFAULT_AS_OF, DEFAULT_RUN_AT
 from claimsieve.operators import marts, routing
 from claimsieve.operators.current_state import CurrentStateTable, latest_per_claim
 from claimsieve.operators.evaluate import evaluate_claims
-from claimsieve.plans import runs
+from claimsieve.plans import database, runs
 from claimsieve.plans.ingest import LandingLoader
 from claimsieve.scratch import Scratch
 from claimsieve.sources import landing
@@ -164,6 +164,16 @@ def claims_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.staged_rows()
 
 
+def quality_database_run(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_at: dt.datetime = DEFAULT_RUN_AT,
+    location: str | None = None,
+) -> DataFrame:
+    """Load the landed files into the quality database at `location`, check every
+    batch that they touch, rebuild those batches' marts, and report per batch."""
+    store = DqStore.at(spark, location, "quality-database")
+    return database.operate(store, ClaimsSources.from_dir(spark, data_dir), read_table(spark, data_dir, "claims_landing"), as_of, run_at)
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file delivery: lines, data lines, rejected lines, repeat flag."""
     return landing.landing_file_audit(read_table(spark, data_dir, "claims_landing"))

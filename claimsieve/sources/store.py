@@ -3,17 +3,23 @@
 Layout under `root`:
 
     facilities/ providers/ patients/            reference tables
-    claims_raw/batch_id=N/                      staging
+    claims_raw/load=<id>/batch_id=N/            staging
+    rejected_lines/load=<id>/                   lines of landed files that are no rows
     claims_clean/run=<id>/batch_id=N/           trusted rows
     claims_error/run=<id>/batch_id=N/           quarantined rows
     dq_results/run=<id>/batch_id=N/             metrics log
+    marts/<name>/run=<id>/                      reporting marts
+    _files/load=<id>/                           one row per file of a load
     _ledger/run=<id>/                           one summary row per batch of a run
+    _reported/run=<id>/                         one row per batch whose marts a run wrote
 
 A run writes every output table once, for all of its batches, and its ledger
 rows last. Readers see the rows of the latest recorded run of each batch, so a
 batch is replaced in one step, an emptied batch is cleared, other batches are
-never touched, and a run that stopped halfway changes nothing. Rows of replaced
-runs stay on disk until someone removes their `run=<id>` folders.
+never touched, and a run that stopped halfway changes nothing. Loads and marts work
+the same way. Loads and runs are numbered in one sequence, which tells what has
+changed since a batch was last checked or reported; one job writes at a time. Rows
+of replaced runs stay on disk until someone removes their `run=<id>` folders.
 """
 
 from __future__ import annotations
@@ -40,6 +46,26 @@ LEDGER = T.StructType(
 )
 
 
+#: A loaded file and the batches it has rows of. The first load of a database, which
+#: is no file, has no name.
+FILES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("batches", T.ArrayType(T.IntegerType())),
+        T.StructField("load_order", T.LongType()),
+        T.StructField("load", T.StringType()),
+    ]
+)
+REJECTED_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 #: The run that wrote a row, and the place of that run among all.
 RUN = T.StructType([T.StructField("run_order", T.LongType()), T.StructField("run", T.StringType())])
 
@@ -99,6 +125,8 @@ class DqStore:
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         schema, _ = schemas.TABLES[table]
+        if table == "claims_raw":
+            return self._loaded(table, schema)
         if table not in OUTPUTS:
             return self._stored(table, schema)
         current = _latest(self._runs().where(F.col("outcome") != REJECTED)).select("batch_id", "run")
@@ -109,8 +137,61 @@ class DqStore:
         """The latest summary row of every batch."""
         return _latest(self._runs()).select(*LEDGER.names)
 
+    def files(self) -> DataFrame:
+        """The files of all finished loads."""
+        return self._stored("_files", FILES)
+
+    def _loaded(self, table: str, schema: T.StructType) -> DataFrame:
+        rows = self._stored(table, T.StructType([*schema.fields, FILES["load"]]))
+        return rows.join(self.files().select("load").distinct(), "load", "left_semi").select(*schema.names)
+
+    def rejected_lines(self) -> DataFrame:
+        return self._loaded("rejected_lines", REJECTED_LINES)
+
+    def unchecked(self) -> DataFrame:
+        """Batches with rows that were loaded after the batch was last checked."""
+        loaded = self.files().select(F.explode("batches").alias("batch_id"), "load_order").groupBy("batch_id").agg(F.max("load_order").alias("load_order"))
+        last = _latest(self._runs()).select("batch_id", "run_order")
+        return loaded.join(last, "batch_id", "left").where(F.coalesce("run_order", F.lit(0)) < F.col("load_order")).select("batch_id")
+
+    def _reported(self) -> DataFrame:
+        return _latest(self._stored("_reported", T.StructType([LEDGER["batch_id"], *RUN.fields])))
+
+    def unreported(self) -> DataFrame:
+        """Batches whose outputs are newer than their marts."""
+        last = _latest(self._runs().where(F.col("outcome") != REJECTED)).select("batch_id", "run_order")
+        done = self._reported().select("batch_id", F.col("run_order").alias("done"))
+        return last.join(done, "batch_id", "left").where(F.coalesce("done", F.lit(0)) < F.col("run_order")).select("batch_id")
+
+    def read_mart(self, name: str) -> DataFrame:
+        """A mart with the current rows of every reported batch."""
+        path = self.path(f"marts/{name}")
+        return self.spark.read.parquet(path).join(self._reported().select("batch_id", "run"), ["batch_id", "run"], "left_semi").drop("run")
+
     # -- writes ----------------------------------------------------------------
 
+    def next_order(self) -> int:
+        """The place of a new load or run after all earlier ones."""
+        runs = self._runs().select(F.col("run_order").alias("at"))
+        return (runs.unionAll(self.files().select("load_order")).agg(F.max("at")).first()[0] or 0) + 1
+
+    def append(self, load: str, rows: DataFrame, rejected: DataFrame, files: DataFrame) -> None:
+        """Add a load to the staging table. `files` has a file_name, received_at and
+        batches for each file and comes last, which makes the load visible."""
+        rows.select(*schemas.CLAIMS_RAW.names).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(
+            f"{self.path('claims_raw')}/load={load}"
+        )
+        rejected.select(*REJECTED_LINES.names).write.parquet(f"{self.path('rejected_lines')}/load={load}")
+        order = F.lit(self.next_order()).cast("long").alias("load_order")
+        files.select("file_name", "received_at", "batches", order).coalesce(1).write.parquet(f"{self.path('_files')}/load={load}")
+
+    def report(self, run: str, marts: dict[str, DataFrame], batches: DataFrame) -> None:
+        """Replace the marts of these batches; each mart has a batch_id."""
+        order = self.next_order()
+        for name, rows in marts.items():
+            rows.write.parquet(f"{self.path(f'marts/{name}')}/run={run}")
+        batches.select("batch_id", F.lit(order).cast("long").alias("run_order")).coalesce(1).write.parquet(f"{self.path('_reported')}/run={run}")
+
     def write(self, run: str, table: str, rows: DataFrame) -> None:
         """Write the rows of all batches of a run; hidden until it is recorded."""
         schema, _ = schemas.TABLES[table]
@@ -120,12 +201,12 @@ class DqStore:
 
     def record(self, run: str, summary: DataFrame) -> None:
         """Write the ledger rows of a run, which makes its outputs current."""
-        order = self._runs().agg(F.max("run_order")).first()[0] or 0
-        summary.select(*LEDGER.names, F.lit(order + 1).cast("long").alias("run_order")).coalesce(1).write.parquet(
+        order = F.lit(self.next_order()).cast("long").alias("run_order")
+        summary.select(*LEDGER.names, order).coalesce(1).write.parquet(
             f"{self.path('_ledger')}/run={run}"
         )
 
     def load_reference(self, facilities: DataFrame, providers: DataFrame, patients: DataFrame) -> None:
         for name, df in (("facilities", facilities), ("providers", providers), ("patients", patients)):
             schema, _ = schemas.TABLES[name]
-            df.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(self.path(name))
+            df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(self.path(name))

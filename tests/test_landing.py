@@ -127,8 +127,8 @@ def test_uncommitted_run_is_invisible_and_redone(spark, sf_small):
     landing = read_table(spark, sf_small, "claims_landing")
     root = fresh_dir(spark, "test-ingest-crash")
     loader = LandingLoader(spark, root)
-    # A run that wrote its lines but stopped before committing them.
-    parse_lines(first_deliveries(landing)).write.partitionBy("valid").parquet(f"{root}/_loads/run=stopped")
+    # A load that wrote its rows but stopped before it listed its files.
+    claims_from_landing(landing).write.partitionBy("batch_id").parquet(f"{root}/claims_raw/load=stopped")
     assert loader.staged_rows().count() == 0
     loader.load(landing)
     assert loader.staged_rows().count() == claims_from_landing(landing).count()
