@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.session import fresh_dir
 
 
+#: Whether Spark removes the exchanged files of a query when the query ends.
+REMOVE_EXCHANGED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -20,9 +24,15 @@ class Scratch:
         self._written: dict[str, str] = {}
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write `df` once and return a DataFrame that reads the written table."""
+        """Write `df` once and return a DataFrame that reads the written table.
+        What was exchanged for it goes at once, as nothing will read it again."""
         path = f"{self.root}/{len(self._written)}-{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(REMOVE_EXCHANGED, "false")
+        self.spark.conf.set(REMOVE_EXCHANGED, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(REMOVE_EXCHANGED, before)
         self._written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
