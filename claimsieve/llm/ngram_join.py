@@ -48,7 +48,7 @@ class Likeness:
         self.same, self.of = share.numerator, share.denominator
         self.other = self.of - self.same
         #: Tokens are 63-bit hashes; the counted ones lie below this.
-        self.counted = min((5 * self.other << 62) // self.of, (1 << 63) - 1)
+        self.counted = min((3 * self.other << 62) // self.of, (1 << 63) - 1)
 
     def pair_groups(self, size_class: int) -> int:
         """Groups that frequent tokens are paired in, for sets of 2^class tokens on."""
@@ -102,11 +102,11 @@ def file_sets(documents: DataFrame, row: str, text: str, words: int, like: Liken
     return documents.select(F.col(row).cast("long").alias(row), F.col(text)).mapInArrow(file, FILED)
 
 
-def signatures(filed: DataFrame, like: Likeness) -> DataFrame:
+def signatures(filed: DataFrame, like: Likeness, scratch: Scratch) -> DataFrame:
     """The index: for each document the signatures of its prefix, with `own`,
     how many tokens it shares with no other document."""
     tokens = filed.select("id", "n", F.size("low").alias("n_low"), F.explode("low").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    shared = scratch.store(tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), "shared")
     size_class = F.length(F.bin("n"))
     groups = lambda c: F.greatest(F.lit(1).cast("long"), F.floor(F.pow(F.lit(2.0), c) * like.other / (8 * like.of)))
     prefixes = (
@@ -170,7 +170,7 @@ def near_duplicate_components(
     filed = scratch.store(file_sets(documents, row, text, words, like), "filed")
     classes = scratch.store(filed.where("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "classes")
     members = filed.select("id", "n", *SKETCH).join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    index = scratch.store(signatures(filed.where("n > 0 and id is not null"), like).distinct().join(members, "id"), "index")
+    index = scratch.store(signatures(filed.where("n > 0 and id is not null"), like, scratch).distinct().join(members, "id"), "index")
 
     centre = index.groupBy("signature").agg(F.min(F.struct("own", "id", "n", *SKETCH)).alias("c"), F.count("*").alias("size"))
     near = index.alias("m").join(centre.where("size > 1").select("signature", "c.*").alias("c"), "signature")
