@@ -48,7 +48,7 @@ class Likeness:
         self.same, self.of = share.numerator, share.denominator
         self.other = self.of - self.same
         #: Tokens are 63-bit hashes; the counted ones lie below this.
-        self.counted = min((3 * self.other << 62) // self.of, (1 << 63) - 1)
+        self.counted = min((4 * self.other << 62) // self.of, (1 << 63) - 1)
 
     def pair_groups(self, size_class: int) -> int:
         """Groups that frequent tokens are paired in, for sets of 2^class tokens on."""
@@ -170,7 +170,9 @@ def near_duplicate_components(
     filed = scratch.store(file_sets(documents, row, text, words, like), "filed")
     classes = scratch.store(filed.where("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "classes")
     members = filed.select("id", "n", *SKETCH).join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    sizes = scratch.store(filed.select("id", "n", "digest"), "sizes")
     index = scratch.store(signatures(filed.where("n > 0 and id is not null"), like, scratch).distinct().join(members, "id"), "index")
+    scratch.drop("filed", "shared")
 
     centre = index.groupBy("signature").agg(F.min(F.struct("own", "id", "n", *SKETCH)).alias("c"), F.count("*").alias("size"))
     near = index.alias("m").join(centre.where("size > 1").select("signature", "c.*").alias("c"), "signature")
@@ -190,8 +192,9 @@ def near_duplicate_components(
     more = verify(documents, untried, scratch, "rest", row, text, words, like)
 
     components = connected_components(links.unionByName(more))
+    scratch.drop("index", "first", "open", "untried")
     return (
-        filed.select("id", "n", "digest").join(classes, "digest", "left")
+        sizes.join(classes, "digest", "left")
         .join(components, F.col("first") == F.col("node"), "left")
         .select(F.col("id").alias(row), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id"))
     )
