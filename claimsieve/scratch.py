@@ -30,7 +30,7 @@ class Scratch:
         before = self.spark.conf.get(REMOVE_EXCHANGED, "false")
         self.spark.conf.set(REMOVE_EXCHANGED, "true")
         try:
-            df.write.parquet(path)
+            df.write.option("compression", "zstd").parquet(path)
         finally:
             self.spark.conf.set(REMOVE_EXCHANGED, before)
         self._written[name] = path
