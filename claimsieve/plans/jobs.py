@@ -18,6 +18,7 @@ from claimsieve.functions.rules import DEFAULT_AS_OF, DEFAULT_RUN_AT
 from claimsieve.operators import marts, routing
 from claimsieve.operators.current_state import CurrentStateTable, latest_per_claim
 from claimsieve.operators.evaluate import evaluate_claims
+from claimsieve.operators.repair import repair_quarantined
 from claimsieve.plans import database, runs
 from claimsieve.plans.ingest import LandingLoader
 from claimsieve.scratch import Scratch
@@ -155,6 +156,15 @@ def claim_latest_state(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     return current
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Quarantined claims that pass once their ids, dates and amounts are written
+    as the checks expect."""
+    sources = ClaimsSources.from_dir(spark, data_dir)
+    ev = evaluate_claims(sources.claims_raw, sources.patients, sources.providers, as_of=as_of)
+    ev = Scratch(spark, "repair").store(ev, "evaluation")
+    return repair_quarantined(ev, routing.trusted_rows(ev), sources.patients, sources.providers, as_of)
+
+
 def claims_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into staging (each file once, malformed lines
     set aside) and return the staged rows."""
