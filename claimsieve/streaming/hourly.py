@@ -107,11 +107,12 @@ class HourlyArrivals:
             closed_before = new_max - self.allowed_lateness - dt.timedelta(hours=1)
             previously = self._counts(before_epoch=epoch_id + 1)
             emitted = previously.where(F.col("window_start") <= F.lit(closed_before).cast("timestamp_ntz"))
-            done = self._emitted()
+            # A repeated epoch replaces its own windows, so only earlier ones count.
+            done = self._emitted(before_epoch=epoch_id)
             fresh = emitted.join(done, ["batch_id", "window_start"], "left_anti") if done is not None else emitted
             fresh.write.mode("overwrite").parquet(self.path(f"emitted/epoch={epoch_id}"))
 
-    def _emitted(self) -> DataFrame | None:
+    def _emitted(self, before_epoch: int | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.schema(COUNTS_SCHEMA + ", epoch long").option("basePath", self.path("emitted")).parquet(
                 self.path("emitted")
@@ -120,6 +121,8 @@ class HourlyArrivals:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+        if before_epoch is not None:
+            df = df.where(F.col("epoch") < before_epoch)
         return df.select("batch_id", "window_start")
 
     def result(self) -> DataFrame:

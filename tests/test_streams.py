@@ -113,3 +113,15 @@ def test_landing_stream_equals_batch_load(spark, sf_small):
     assert got == want
     loader = LandingLoader(spark, fresh_dir(spark, "unused"))
     assert loader.staged_rows().count() == 0
+
+
+def test_a_repeated_epoch_emits_its_windows_again(spark):
+    at = lambda day, hour: dt.datetime(2026, 1, day, hour)
+    claims = lambda *times: spark.createDataFrame([(1, t, "C1") for t in times], "batch_id int, loaded_at timestamp_ntz, claim_id string")
+    arrivals = HourlyArrivals(spark, fresh_dir(spark, "test-replay"))
+    arrivals.process(claims(at(1, 1), at(1, 2), at(2, 1)), 0)
+    arrivals.process(claims(at(2, 2), at(3, 3)), 1)
+    before = _rows(arrivals.emitted())
+    assert len(before) == 4
+    arrivals.process(claims(at(2, 2), at(3, 3)), 1)
+    assert _rows(arrivals.emitted()) == before
