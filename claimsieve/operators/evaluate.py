@@ -77,13 +77,14 @@ def _typed_exprs() -> list[Column]:
     ]
 
 
-def claims_typed(raw: DataFrame) -> DataFrame:
-    """Normalised ids and codes, safely parsed date and amount, raw text kept.
+def claims_typed(raw: DataFrame, *more: Column | str) -> DataFrame:
+    """Normalised ids and codes, safely parsed date and amount, raw text kept, and
+    any further columns of `raw`.
 
     One row per staging row; a narrow projection, so it runs inside the scan's
     code-generated stage with no shuffle.
     """
-    return raw.select(*_typed_exprs())
+    return raw.select(*_typed_exprs(), *more)
 
 
 NULL_SPREAD = 4096
@@ -135,6 +136,7 @@ def evaluate_claims(
     providers: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     rules: RuleSet = PROCEDURE_RULES,
+    with_raw: bool = False,
 ) -> DataFrame:
     """Evaluate every staging row against the rules on normalised text.
 
@@ -142,6 +144,8 @@ def evaluate_claims(
     icd10_code, paid_amount_amt), NULL equal to NULL; the first row by load
     time and claim id is kept, the others fail the duplicate rule.
 
+    `with_raw` adds the staged row as it was delivered, as one column `raw`.
+
     Only the raw row and the five derived ranking keys cross the shuffle; the
     remaining typed columns are computed after it.
     """
@@ -158,6 +162,7 @@ def evaluate_claims(
             normalize_text("claim_id").alias("_k_claim"),
         ),
     )
+    delivered = [F.struct(*CLAIMS_RAW_COLUMNS).alias("raw")] if with_raw else []
     typed = ranked.select(
         "batch_id",
         "source_file",
@@ -175,11 +180,12 @@ def evaluate_claims(
         F.col("paid_amount").alias("paid_amount_raw"),
         "dup_rn",
         "dup_cnt",
+        *delivered,
     )
     matched = match_reference(typed, patients, "patient_id", "patient_id", "patient_match")
     matched = match_reference(matched, providers, "provider_id", "provider_id", "provider_match")
     out = matched.withColumn("final_reason", rules.reason(as_of))
-    return out.select(*EVALUATION_COLUMNS)
+    return out.select(*EVALUATION_COLUMNS, *(["raw"] if with_raw else []))
 
 
 def evaluate_claims_script(

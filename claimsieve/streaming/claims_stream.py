@@ -1,23 +1,25 @@
 """Quality checks over a stream of staged claims.
 
-The stream is consumed with `foreachBatch`. Each micro-batch:
-
-1. stages its rows under `staging/epoch=<id>/` (an overwrite, so a replayed
-   epoch after a restart rewrites the same rows instead of adding them);
-2. re-evaluates every batch it touched, over all rows staged so far for that
-   batch, because a duplicate's kept copy can arrive after its extra copy and
-   rows can arrive out of load order;
-3. writes the trusted and quarantined rows, daily figures, daily bucket counts
-   and, last, the summary of all touched batches, each table once, under
-   `epoch=<id>`. Readers see the latest epoch of each batch.
+The stream is consumed with `foreachBatch`. Of the copies of a claim the first by
+load time is kept, and it may arrive last. A row that is not the first of its group
+never becomes the first later, so only the kept row of each group can change its
+decision. It is the state. Each micro-batch:
+
+1. looks up the kept rows of the groups that it has rows of;
+2. evaluates these and the arrived rows, and no others;
+3. writes the rows that are extra copies to `repeated`, for good, and the first row
+   of each group to `kept`, where it replaces the group's earlier one;
+4. writes to `counts`, last, by how much each day's figures change. A kept row that
+   was decided before is taken back from them.
 
 A batch whose passing rows repeat a claim id keeps its counts, but its rows
-stay out of the trusted and quarantine sinks, as in the batch job.
+stay out of the trusted and quarantined ones, as in the batch job.
 
-Progress (which source files were consumed) lives in the stream checkpoint,
-and every write is keyed by epoch or batch, so a restart neither loses nor
-repeats rows. Once the source is consumed, the sinks equal the batch job's
-outputs exactly.
+Progress (which source files were consumed) lives in the stream checkpoint, and
+every table is written under `epoch=<id>` from the state of earlier epochs. An epoch
+that is repeated after a restart writes the same again, and readers see only epochs
+that have their counts. Once the source is consumed, the results equal those of the
+batch job.
 """
 
 from __future__ import annotations
@@ -25,17 +27,32 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimsieve import schemas
-from claimsieve.functions.rules import DEFAULT_AS_OF
-from claimsieve.operators import marts, metrics, routing
-from claimsieve.operators.evaluate import evaluate_claims
+from claimsieve.functions.columns import load_day
+from claimsieve.functions.rules import DAILY_BUCKETS, DEFAULT_AS_OF, bucket_of
+from claimsieve.operators import marts, routing
+from claimsieve.operators.evaluate import claims_typed, evaluate_claims
 from claimsieve.scratch import Scratch
 
-SUMMARY_SCHEMA = "batch_id int, total_rows long, passed_rows long, failed_rows long"
+#: Rows of a batch that agree in these typed columns are copies of one claim.
+COPIES = ("patient_id", "service_date_dt", "icd10_code", "paid_amount_amt")
+
+#: The first row of each group as it was delivered, and what it fails.
+KEPT = T.StructType([*schemas.CLAIMS_RAW.fields, T.StructField("final_reason", T.StringType())])
+
+#: Rows gained or lost; passing rows have no bucket.
+COUNTS = T.StructType(
+    [
+        T.StructField("batch_id", T.IntegerType()),
+        T.StructField("dt", T.DateType()),
+        T.StructField("error_bucket", T.StringType()),
+        T.StructField("change", T.LongType()),
+    ]
+)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -50,7 +67,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_pe
 
 @dataclass
 class StreamingClaimsCheck:
-    """State and sinks of a streaming quality check, all under `root`."""
+    """State and results of a streaming quality check, all under `root`."""
 
     spark: SparkSession
     root: str
@@ -61,65 +78,79 @@ class StreamingClaimsCheck:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _read(self, name: str, schema: T.StructType | str) -> DataFrame:
-        fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        with_epoch = T.StructType([*fields.fields, T.StructField("epoch", T.LongType())])
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        with_epoch = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
         return self.spark.read.schema(with_epoch).option("basePath", self.path(name)).parquet(self.path(name))
 
-    def process(self, micro: DataFrame, epoch_id: int) -> None:
-        micro.select(*schemas.CLAIMS_RAW_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(
-            self.path(f"staging/epoch={epoch_id}")
+    def _write(self, name: str, epoch_id: int, rows: DataFrame, mode: str = "overwrite") -> None:
+        rows.hint("rebalance", "batch_id").write.mode(mode).partitionBy("batch_id").parquet(
+            self.path(f"{name}/epoch={epoch_id}")
         )
-        staging = self._read("staging", schemas.CLAIMS_RAW)
+
+    @staticmethod
+    def _by_group(kept: DataFrame) -> DataFrame:
+        return claims_typed(kept, "final_reason", "epoch", F.struct(*schemas.CLAIMS_RAW_COLUMNS).alias("raw")).withColumn("_copies", F.struct(*COPIES))
+
+    @staticmethod
+    def _newest(kept: DataFrame) -> DataFrame:
+        """Each group's row of its last epoch. A group has one row in an epoch."""
+        epochs = Window.partitionBy("batch_id", "_copies").orderBy(F.desc("epoch"))
+        return kept.withColumn("_age", F.row_number().over(epochs)).where("_age = 1").drop("_age", "_copies", "epoch")
+
+    def process(self, micro: DataFrame, epoch_id: int) -> None:
         scratch = Scratch(self.spark, "stream-check")
-        touched = scratch.store(staging.where(F.col("epoch") == epoch_id).select("batch_id").distinct(), "touched")
-        staged = staging.drop("epoch").join(touched, "batch_id", "left_semi")
-        ev = scratch.store(evaluate_claims(staged, self.patients, self.providers, as_of=self.as_of), "evaluation")
-        repeated = routing.clean_key_violations(routing.trusted_rows(ev)).select("batch_id").distinct()
-        refused = scratch.store(repeated, "refused")
-        accepted = ev.join(refused, "batch_id", "left_anti")
-        outputs = {
-            "claims_clean": routing.trusted_rows(accepted),
-            "claims_error": routing.quarantine_rows(accepted),
-            "daily_kpis": marts.daily_kpis(ev),
-            "error_buckets": marts.error_bucket_daily(routing.quarantine_rows(ev)),
-            "summary": metrics.run_summary(ev).drop("duplicate_extra_rows"),
-        }
-        for name, rows in outputs.items():
-            rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(
-                self.path(f"{name}/epoch={epoch_id}")
-            )
-        scratch.drop("touched", "evaluation", "refused")
-
-    def _current(self, name: str, schema: T.StructType | str) -> DataFrame:
-        """The rows that the latest epoch of each batch wrote."""
-        latest = self._read("summary", SUMMARY_SCHEMA).groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-        return self._read(name, schema).join(latest, ["batch_id", "epoch"], "left_semi").drop("epoch")
+        arrived = scratch.store(micro.select(*schemas.CLAIMS_RAW_COLUMNS), "arrived")
+        # The first epoch finds an empty table.
+        self._write("kept", epoch_id, self.spark.createDataFrame([], KEPT), "ignore")
+        groups = claims_typed(arrived).select("batch_id", F.struct(*COPIES).alias("_copies")).distinct()
+        stored = self._by_group(self._read("kept", KEPT).where(F.col("epoch") < epoch_id))
+        earlier = scratch.store(self._newest(stored.join(groups, ["batch_id", "_copies"], "left_semi")), "earlier")
+        rows = arrived.unionByName(earlier.select("raw.*"))
+        ev = scratch.store(evaluate_claims(rows, self.patients, self.providers, as_of=self.as_of, with_raw=True), "evaluation")
+        self._write("repeated", epoch_id, routing.quarantine_rows(ev.where("dup_rn > 1")))
+        self._write("kept", epoch_id, ev.where("dup_rn = 1").select("raw.*", "final_reason"))
+        decided = ["batch_id", "loaded_at", "final_reason"]
+        changes = ev.select(*decided, F.lit(1).alias("n")).unionAll(earlier.select(*decided, F.lit(-1)))
+        bucket = F.when(F.col("final_reason") != "", bucket_of("final_reason", DAILY_BUCKETS))
+        self._write("counts", epoch_id, changes.groupBy("batch_id", load_day("loaded_at").alias("dt"), bucket.alias("error_bucket")).agg(
+            F.sum("n").alias("change")
+        ))
+        scratch.drop("arrived", "earlier", "evaluation")
 
     # -- results ---------------------------------------------------------------
 
+    def _finished(self, name: str, schema: T.StructType) -> DataFrame:
+        return self._read(name, schema).join(self._read("counts", COUNTS).select("epoch").distinct(), "epoch", "left_semi")
+
+    def _figures(self, *by: str) -> DataFrame:
+        """Rows and failing rows, summed over all epochs."""
+        failed = F.when(F.col("error_bucket").isNotNull(), F.col("change")).otherwise(0)
+        return self._read("counts", COUNTS).groupBy(*by).agg(F.sum("change").alias("total_rows"), F.sum(failed).alias("failed_rows"))
+
     def summary(self) -> DataFrame:
-        return self._current("summary", SUMMARY_SCHEMA).select("batch_id", "total_rows", "passed_rows", "failed_rows")
+        passed = (F.col("total_rows") - F.col("failed_rows")).alias("passed_rows")
+        return self._figures("batch_id").select("batch_id", "total_rows", passed, "failed_rows")
 
     def daily_kpis(self) -> DataFrame:
-        schema = (
-            "dt date, total_rows long, failed_rows long, passed_rows long, pass_rate_pct decimal(6,2), "
-            "fail_rate_pct decimal(6,2), dq_score decimal(6,2), batch_id int"
-        )
-        return self._current("daily_kpis", schema).select(
-            "batch_id", "dt", "total_rows", "failed_rows", "passed_rows", "pass_rate_pct", "fail_rate_pct", "dq_score"
-        )
+        return marts.daily_rates(self._figures("batch_id", "dt").where("total_rows > 0"))
 
     def error_buckets(self) -> DataFrame:
-        return self._current("error_buckets", "dt date, error_bucket string, error_rows long, batch_id int").select(
-            "batch_id", "dt", "error_bucket", "error_rows"
-        )
+        rows = self._figures("batch_id", "dt", "error_bucket").where("failed_rows > 0")
+        return rows.select("batch_id", "dt", "error_bucket", F.col("failed_rows").alias("error_rows"))
+
+    def _accepted(self, rows: DataFrame, kept: DataFrame) -> DataFrame:
+        """Rows of batches whose passing rows do not repeat a claim id."""
+        refused = routing.clean_key_violations(routing.trusted_rows(kept)).select("batch_id").distinct()
+        return rows.join(refused, "batch_id", "left_anti").select(*rows.columns)
 
     def trusted(self) -> DataFrame:
-        return self._current("claims_clean", schemas.CLAIMS_CLEAN).select(*schemas.CLAIMS_CLEAN.names)
+        kept = self._newest(self._by_group(self._finished("kept", KEPT)))
+        return self._accepted(routing.trusted_rows(kept), kept)
 
     def quarantine(self) -> DataFrame:
-        return self._current("claims_error", schemas.CLAIMS_ERROR).select(*schemas.CLAIMS_ERROR.names)
+        kept = self._newest(self._by_group(self._finished("kept", KEPT)))
+        repeated = self._finished("repeated", schemas.CLAIMS_ERROR).select(*routing.QUARANTINE_COLUMNS)
+        return self._accepted(routing.quarantine_rows(kept).unionByName(repeated), kept).select(*schemas.CLAIMS_ERROR.names)
 
 
 def run_claims_stream(

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimsieve import schemas
-from claimsieve.operators import marts, metrics
+from claimsieve.operators import marts, metrics, routing
 from claimsieve.operators.evaluate import evaluate_claims
 from claimsieve.plans import jobs, streams
 from claimsieve.plans.ingest import LandingLoader
@@ -125,3 +125,37 @@ def test_a_repeated_epoch_emits_its_windows_again(spark):
     assert len(before) == 4
     arrivals.process(claims(at(2, 2), at(3, 3)), 1)
     assert _rows(arrivals.emitted()) == before
+
+
+def test_an_earlier_copy_that_arrives_later_takes_the_place_of_the_kept_one(spark, sf_small):
+    patients, providers = (read_table(spark, sf_small, name) for name in ("patients", "providers"))
+    patient, provider = patients.first()["patient_id"], providers.first()["provider_id"]
+
+    def claims(*rows):
+        # Made-up claims: hour of loading, claim id, amount and, if another, patient.
+        return spark.createDataFrame([
+            (1, "f.csv", dt.datetime(2026, 1, 5 + hour // 24, hour % 24), claim, *(who or [patient]), provider, "M1", "2026-01-02", "a10", "99213", amount, "Paid")
+            for hour, claim, amount, *who in rows
+        ], schemas.CLAIMS_RAW)
+
+    arrivals = [
+        claims((30, "C1", "5"), (31, "C2", "5"), (30, "C3", "7"), (30, "C4", "8", None)),
+        claims((2, "C5", "5.00"), (40, "C6", "5"), (2, "C7", "8", None)),
+        claims((1, "C8", "7"), (1, "C8", "7")),
+    ]
+    root = fresh_dir(spark, "test-copies")
+    check = StreamingClaimsCheck(spark, root, patients, providers)
+    seen = None
+    for epoch, micro in enumerate(arrivals):
+        seen = micro if seen is None else seen.unionAll(micro)
+        ev = evaluate_claims(seen, patients, providers)
+        for _ in range(2):  # Repeating an epoch changes nothing.
+            check.process(micro, epoch)
+            assert _rows(check.summary()) == _rows(metrics.run_summary(ev).drop("duplicate_extra_rows"))
+            assert _rows(check.daily_kpis()) == _rows(marts.daily_kpis(ev))
+            assert _rows(check.error_buckets()) == _rows(marts.error_bucket_daily(routing.quarantine_rows(ev)))
+            assert _rows(check.trusted()) == _rows(routing.trusted_rows(ev).select(*check.trusted().columns))
+            assert _rows(check.quarantine()) == _rows(routing.quarantine_rows(ev).select(*check.quarantine().columns))
+    # Only groups with new rows are ranked again.
+    again = spark.read.parquet(f"{root}/kept").groupBy("epoch").agg(F.sort_array(F.collect_list("claim_id"))).orderBy("epoch")
+    assert [tuple(r) for r in again.collect()] == [(0, ["C1", "C3", "C4"]), (1, ["C5", "C7"]), (2, ["C8"])]
