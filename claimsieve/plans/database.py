@@ -25,10 +25,12 @@ from claimsieve.sources.tables import ClaimsSources
 
 
 def start(store: DqStore, sources: ClaimsSources) -> None:
-    """Fill a new database with the reference tables and the staged claims."""
+    """Fill a new database with the staged claims and, unless it has them, the
+    reference tables."""
     if not store.files().isEmpty():
         return
-    store.load_reference(sources.facilities, sources.providers, sources.patients)
+    if not store.has_reference():
+        store.load_reference(sources.facilities, sources.providers, sources.patients)
     first = sources.claims_raw.agg(
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
         F.collect_set("batch_id").alias("batches"),

@@ -18,12 +18,14 @@ from claimsieve.functions.rules import DEFAULT_AS_OF, DEFAULT_RUN_AT
 from claimsieve.operators import marts, routing
 from claimsieve.operators.current_state import CurrentStateTable, latest_per_claim
 from claimsieve.operators.evaluate import evaluate_claims
+from claimsieve.operators.profile import reference_rows
 from claimsieve.operators.repair import repair_quarantined
 from claimsieve.plans import database, runs
 from claimsieve.plans.ingest import LandingLoader
 from claimsieve.scratch import Scratch
+from claimsieve.session import fresh_dir
 from claimsieve.sources import landing
-from claimsieve.sources.csv_files import export_csv
+from claimsieve.sources.csv_files import export_csv, load_reference_csv, write_dataset
 from claimsieve.sources.store import DqStore
 from claimsieve.sources.tables import ClaimsSources, read_table
 
@@ -184,6 +186,19 @@ def quality_database_run(
     return database.operate(store, ClaimsSources.from_dir(spark, data_dir), read_table(spark, data_dir, "claims_landing"), as_of, run_at)
 
 
+def reference_csv_load(spark: SparkSession, data_dir: str, folder: str | None = None, location: str | None = None) -> DataFrame:
+    """Load facilities.csv, providers.csv and patients.csv of `folder` into the quality
+    database at `location`, whose checks look ids up there, and return the loaded rows.
+    Without a folder the tables of `data_dir` are first written as such files."""
+    store = DqStore.at(spark, location, "reference-load")
+    names = ("facilities", "providers", "patients")
+    if folder is None:
+        folder = fresh_dir(spark, "reference-csv")
+        write_dataset({name: read_table(spark, data_dir, name) for name in names}, folder)
+    load_reference_csv(store, folder)
+    return reference_rows(*[store.read(name) for name in names])
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file delivery: lines, data lines, rejected lines, repeat flag."""
     return landing.landing_file_audit(read_table(spark, data_dir, "claims_landing"))

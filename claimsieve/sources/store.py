@@ -206,6 +206,10 @@ class DqStore:
             f"{self.path('_ledger')}/run={run}"
         )
 
+    def has_reference(self) -> bool:
+        """Whether all reference tables were loaded; patients come last."""
+        return self._exists("patients/_SUCCESS")
+
     def load_reference(self, facilities: DataFrame, providers: DataFrame, patients: DataFrame) -> None:
         for name, df in (("facilities", facilities), ("providers", providers), ("patients", patients)):
             schema, _ = schemas.TABLES[name]

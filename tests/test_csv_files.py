@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ def test_export_quotes_text_and_leaves_nulls_empty(spark, tmp_path):
 
 
 def test_written_tables_read_back_unchanged(spark, tmp_path):
-    rows = ROWS + [("  spaced\t", 3, "back\\slash\r\nline\\"), ("", None, None)]
+    rows = ROWS + [("  spaced\t", 3, "back\\slash\r\nline\\"), ("", None, None), ("\\N", 5, '"'), ("\n\n,\",\n", 6, '""\n')]
     write_dataset({"t": spark.createDataFrame(rows, SCHEMA)}, str(tmp_path))
     assert {tuple(r) for r in load_csv(spark, f"{tmp_path}/t.csv", SCHEMA).collect()} == set(rows)
 
@@ -32,6 +33,27 @@ def test_text_may_be_unquoted(spark, tmp_path):
     assert [tuple(r) for r in load_csv(spark, f"{tmp_path}/t.csv", SCHEMA).collect()] == [("x y", 4, ""), (None, None, "")]
 
 
+def test_a_file_is_read_in_parts_that_may_begin_inside_quotes(spark, tmp_path):
+    r = random.Random(5)
+    pieces = ["a", '"', ",", "\n", "\n", '",', ',"', "\\N", " ", "é"]
+    rows = [("".join(r.choices(pieces, k=r.randint(0, 12))), n, "".join(r.choices(pieces, k=r.choice([3, 90])))) for n in range(400)]
+    quoted = lambda text: '"' + text.replace('"', '""') + '"'
+    Path(f"{tmp_path}/t.csv").write_text("a,n,b\n" + "".join(f"{quoted(a)},{n},{quoted(b)}\n" for a, n, b in rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        assert spark.read.text(f"{tmp_path}/t.csv").rdd.getNumPartitions() > 20
+        found = load_csv(spark, f"{tmp_path}/t.csv", SCHEMA).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found), key=lambda row: row[1]) == rows
+
+
+def test_quotes_inside_unquoted_text_are_text(spark, tmp_path):
+    Path(f"{tmp_path}/t.csv").write_text('a,n,b\n5" tube,1,"x"\n\n"\\N",2\n')
+    assert {tuple(r) for r in load_csv(spark, f"{tmp_path}/t.csv", SCHEMA).collect()} == {('5" tube', 1, "x"), ("\\N", 2, None)}
+
+
 def test_long_quoted_field_and_load_time_in_any_zone(spark):
     # A made-up landed line.
     long = "x" * 200_000

@@ -4,13 +4,19 @@ on resent claims."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from claimsieve.operators.duplicates import claim_status_updates
 from claimsieve.operators.evaluate import evaluate_claims
 from claimsieve.operators.marts import specialty_error_rates
-from claimsieve.operators.profile import reference_preview
+from claimsieve.operators.profile import reference_preview, reference_rows
+from claimsieve.plans import jobs
+from claimsieve.plans.database import start
 from claimsieve.schemas import CLAIMS_RAW, FACILITIES, PATIENTS
+from claimsieve.session import fresh_dir
+from claimsieve.sources.store import DqStore
+from claimsieve.sources.tables import ClaimsSources, read_table
 from tests.test_columns import _dims, _row
 
 
@@ -62,3 +68,15 @@ def test_preview_numbers_each_table(spark):
         ("facilities", 1, "F1"), ("facilities", 2, "F2"), ("facilities", 3, "F3"),
         ("providers", 1, "PR00001"), ("patients", 1, "B"), ("patients", 2, "a"),
     }
+
+
+def test_reference_tables_survive_their_csv_files(spark, odd_dir):
+    tables = [read_table(spark, odd_dir, name) for name in ("facilities", "providers", "patients")]
+    location = fresh_dir(spark, "test-reference")
+    loaded = jobs.reference_csv_load(spark, odd_dir, location=location)
+    assert Counter(map(tuple, loaded.collect())) == Counter(map(tuple, reference_rows(*tables).collect()))
+    # A quality database that starts there looks ids up in the loaded tables.
+    store = DqStore(spark, location)
+    none = [table.limit(0) for table in tables]
+    start(store, ClaimsSources(read_table(spark, odd_dir, "claims_raw"), none[2], none[1], none[0]))
+    assert store.read("patients").count() == tables[2].count()
