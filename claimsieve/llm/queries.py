@@ -109,7 +109,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of every conversation as a canonical chat turn."""
-    return transcripts.format_transcripts(read_table(spark, data_dir, "conversations")).select("conv_id", "turn", "speaker", "rendered")
+    return transcripts.format_transcripts(read_table(spark, data_dir, "conversations")).select("conv_id", "turn", "part", "speaker", "rendered")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Recover who speaks in chat transcripts, and render the turns in one format.
 
-A hidden Markov model has a state for each role. What it sees of a message is
-its speaker marker, from the role column or a name before a colon, and features
+A message whose role is not known may be a transcript itself: each of its lines that
+begins with a speaker's name and a colon begins a turn.
+
+A hidden Markov model has a state for each role. What it sees of a turn is
+its speaker marker, from the role column or the name before the colon, and features
 of its lines: length, number of lines, a question mark. How often roles follow
 each other and how their messages look is counted over all messages with a
 known role. The Viterbi path through a conversation then gives every message a
@@ -29,7 +32,10 @@ NAMES = {
     "user": "user", "human": "user", "customer": "user", "question": "user",
     "assistant": "assistant", "ai": "assistant", "bot": "assistant", "model": "assistant", "answer": "assistant",
 }
-MARKER = r"^\s*[\[<#*|]*\s*(?i:(" + "|".join(NAMES) + r"))\s*[\]>*|]*\s*:\s*"
+NAMED = r"[\[<#*|]*[ \t]*(?i:(" + "|".join(NAMES) + r"))[ \t]*[\]>*|]*[ \t]*:"
+MARKER = rf"^\s*{NAMED}\s*"
+#: The places before lines that name a speaker.
+TURN = rf"(?m)(?=^[ \t]*{NAMED})"
 FEATURES = ["size", "lines", "asks"]
 
 
@@ -39,6 +45,17 @@ def speaker(name: Column) -> Column:
     return F.get(F.array(known[F.lower(F.trim(name))]), F.lit(0))
 
 
+def split_turns(messages: DataFrame, role: str, text: str) -> DataFrame:
+    """One row for each turn in a message, with its `part` of it and `_parts`, their
+    number. Only text is cut, nothing but blank lines between turns is lost."""
+    found = F.filter(F.split(text, TURN), lambda turn: turn.rlike(r"\S"))
+    several = speaker(F.col(role)).isNull() & (F.size(found) > 1)
+    turns = messages.withColumn("_turns", F.when(several, found).otherwise(F.array(text)))
+    others = [c for c in messages.columns if c != text]
+    cut = turns.select(*others, F.size("_turns").alias("_parts"), F.posexplode("_turns").alias("part", text))
+    return cut.select(*messages.columns, "part", "_parts")
+
+
 def observe(messages: DataFrame, role: str, text: str) -> DataFrame:
     """Add what the model sees of each message."""
     words = F.coalesce(F.col(text), F.lit(""))
@@ -56,15 +73,19 @@ class RoleModel:
 
     def __init__(self, seen: DataFrame, conversation: str, turn: str):
         known = seen.where(F.col("_marker").isNotNull() & F.col(turn).isNotNull()).select(
-            F.col(conversation).alias("c"), F.col(turn).cast("long").alias("t"), "_marker", *[f"_{f}" for f in FEATURES]
+            F.col(conversation).alias("c"), F.col(turn).cast("long").alias("t"), "part", "_parts", "_marker", *[f"_{f}" for f in FEATURES]
         )
         self.looks = {}
         for feature in FEATURES:
             self.looks[feature] = self._counts(known.groupBy("_marker", f"_{feature}").count().collect(), 16)
-        after = known.select("c", (F.col("t") - 1).alias("t"), F.col("_marker").alias("next"))
-        pairs = known.select("c", "t", "_marker").join(after, ["c", "t"]).groupBy("_marker", "next").count().collect()
+        last = F.col("part") + 1 == F.col("_parts")
+        before = known.select(
+            "c", F.when(last, F.col("t") + 1).otherwise(F.col("t")).alias("t"), F.when(last, 0).otherwise(F.col("part") + 1).alias("part"), "_marker"
+        )
+        after = known.select("c", "t", "part", F.col("_marker").alias("next"))
+        pairs = before.join(after, ["c", "t", "part"]).groupBy("_marker", "next").count().collect()
         self.follow = self._counts([(a, ROLES.index(b), n) for a, b, n in pairs], len(ROLES))
-        first = known.groupBy("c").agg(F.min_by("_marker", "t").alias("_marker")).groupBy("_marker").count().collect()
+        first = known.groupBy("c").agg(F.min_by("_marker", F.struct("t", "part")).alias("_marker")).groupBy("_marker").count().collect()
         start = self._counts([("system", ROLES.index(r), n) for r, n in first], len(ROLES))
         self.start = start[0]
 
@@ -109,24 +130,32 @@ def format_transcripts(
     trust: float = 0.999, block_turns: int = 2000, group_rows: int = 20_000,
 ) -> DataFrame:
     """Return every message with `speaker`, its recovered role, and `rendered`,
-    the canonical turn. Columns of these names are replaced.
+    the canonical turn. A message without a known role that names several speakers
+    gives a row for each of their turns, which `part` numbers from 0 and whose text is
+    that turn's. Columns of these names are replaced.
+
+    A message cannot forge a turn: where it has `<|` itself, `<\\|` is rendered, and one
+    more backslash where there are some already. A name at the start is left out if it
+    is the speaker's.
 
     `trust` is how often a marker is right. A null text is an empty message. A
     message without a turn number comes first in its conversation; messages
     without a conversation id form one together. Messages with the same turn
-    number are ordered by their text.
+    number are ordered by a hash of their text; repeated ones all stay.
     """
     scratch = Scratch(messages.sparkSession, "transcripts")
-    messages = messages.drop("speaker", "rendered")
-    seen = observe(messages, role, text)
+    messages = messages.drop("speaker", "rendered", "part")
+    columns = [*messages.columns, "part"]
+    whole = messages.withColumn("_text", F.xxhash64(text))
+    seen = observe(split_turns(whole, role, text), role, text)
     model = RoleModel(seen, conversation, turn)
     groups = max(1, seen.count() // group_rows)
     block = F.coalesce(F.floor(F.col(turn) / block_turns), F.lit(-1)).cast("long")
     dealt = seen.withColumns({
-        "_conversation": F.col(conversation).cast("string"), "_turn": F.col(turn).cast("long"), "_text": F.col(text), "_block": block,
+        "_conversation": F.col(conversation).cast("string"), "_turn": F.col(turn).cast("long"), "_block": block,
     }).withColumn("_group", F.pmod(F.xxhash64("_conversation", "_block"), F.lit(groups)))
-    order = [(c, "ascending") for c in ("_conversation", "_block", "_turn", "_text")]
-    size, columns = len(ROLES), messages.columns
+    order = [(c, "ascending") for c in ("_conversation", "_block", "_turn", "_text", "part")]
+    size = len(ROLES)
 
     def summarise(table: pa.Table) -> pa.Table:
         table = table.sort_by(order)
@@ -138,7 +167,7 @@ def format_transcripts(
             keys.append(a)
         return table.select(["_conversation", "_block"]).take(pa.array(keys, pa.int64())).append_column("map", pa.array(maps, pa.list_(pa.float64())))
 
-    narrow = dealt.select("_group", "_conversation", "_block", "_turn", "_text", "_marker", *[f"_{f}" for f in FEATURES])
+    narrow = dealt.select("_group", "_conversation", "_block", "_turn", "_text", "part", "_marker", *[f"_{f}" for f in FEATURES])
     maps = scratch.store(narrow.groupBy("_group").applyInArrow(summarise, "_conversation string, _block long, map array<double>"), "maps")
 
     def settle(table: pa.Table) -> pa.Table:
@@ -172,6 +201,8 @@ def format_transcripts(
                 roles[a + at - 1] = back[at, roles[a + at]]
         return table.select(columns).append_column("speaker", pa.array([ROLES[r] for r in roles.tolist()], pa.string()))
 
-    found = placed.groupBy("_group").applyInArrow(decode, StructType([*messages.schema.fields, StructField("speaker", StringType())]))
-    bare = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), MARKER, ""))
+    found = placed.groupBy("_group").applyInArrow(decode, StructType([*seen.select(*columns).schema.fields, StructField("speaker", StringType())]))
+    words = F.coalesce(F.col(text), F.lit(""))
+    own = speaker(F.regexp_extract(words, MARKER, 1)).eqNullSafe(F.col("speaker"))
+    bare = F.regexp_replace(F.trim(F.when(own, F.regexp_replace(words, MARKER, "")).otherwise(words), F.lit(" \t\r\n")), r"<(\\*)\|", r"<\\$1|")
     return found.withColumn("rendered", F.concat(F.lit("<|"), F.col("speaker"), F.lit("|>\n"), bare, F.lit("\n<|end|>\n")))
