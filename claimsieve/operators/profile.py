@@ -202,8 +202,10 @@ def _orphan_flag(raw: DataFrame, dim: DataFrame, key: str, dim_key: str) -> Data
 
 def orphan_count(raw: DataFrame, dim: DataFrame, key: str, out_col: str) -> DataFrame:
     """Per batch, staged rows (not distinct ids) whose id is orphaned; 0 when none."""
-    flagged = _orphan_flag(raw.select("batch_id", key), dim, key, key)
-    return flagged.groupBy("batch_id").agg(F.count_if("_orphan").alias(out_col))
+    # A frequent id is counted before the lookup, which then meets it once a batch.
+    ids = raw.groupBy("batch_id", key).agg(F.count("*").alias("_rows"))
+    flagged = _orphan_flag(ids, dim, key, key)
+    return flagged.groupBy("batch_id").agg(F.sum(F.when(F.col("_orphan"), F.col("_rows")).otherwise(0)).alias(out_col))
 
 
 def orphan_patient_sample(raw: DataFrame, patients: DataFrame, n: int = 10) -> DataFrame:
