@@ -7,10 +7,10 @@ on where micro-batch boundaries fall. Each micro-batch therefore computes,
 for every row, the running maximum of the load times before it:
 
 * the maximum carried over from earlier micro-batches (one stored value), and
-* a prefix maximum inside the micro-batch in stored order, computed per input
-  partition (partitions of a file scan are in file order) with a small table
-  of per-partition maxima as offsets, so no task sees more than one input
-  partition.
+* a prefix maximum inside the micro-batch in stored order: by file name, then by
+  place in the file. It is computed per piece of a file that a task reads at once,
+  with a small table of the pieces' maxima as offsets, so no task sees more than
+  one piece. Spark deals pieces out by size, so tasks are not in stored order.
 
 Counts per (batch, hour window) are merged into a state table. A window is
 emitted (appended to the output) once the maximum seen has moved more than
@@ -34,19 +34,24 @@ MARK_SCHEMA = "epoch long, max_seen timestamp_ntz"
 
 
 def prefix_max_before(df: DataFrame, value_col: str, carried: dt.datetime | None) -> DataFrame:
-    """Add `_max_before`: the largest `value_col` of all earlier rows in the
-    frame's current partition order, starting from `carried`."""
-    pos = df.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    per_part = pos.groupBy("_pid").agg(F.max(value_col).alias("_part_max"))
-    before_parts = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per input partition.
-    offsets = per_part.select(F.col("_pid").alias("_opid"), F.max("_part_max").over(before_parts).alias("_prev_parts"))
-    inside = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    """Add `_max_before`: the largest `value_col` of all earlier rows in stored
+    order, starting from `carried`. Rows that come from no file are in the frame's
+    current partition order."""
+    piece = ["_pid", "_file_hash", "_from"]
+    pos = df.withColumns({
+        "_pid": F.spark_partition_id(), "_file_hash": F.xxhash64(F.input_file_name()), "_from": F.input_file_block_start(),
+        "_pos": F.monotonically_increasing_id(),
+    })
+    per_piece = pos.withColumn("_file", F.input_file_name()).groupBy(*piece).agg(F.max(value_col).alias("_piece_max"), F.min("_file").alias("_file"))
+    before_pieces = Window.orderBy("_file", "_from", "_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per piece.
+    offsets = per_piece.select(*piece, F.max("_piece_max").over(before_pieces).alias("_prev_pieces"))
+    inside = Window.partitionBy(*piece).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     start = F.lit(carried).cast("timestamp_ntz") if carried is not None else F.lit(None).cast("timestamp_ntz")
     return (
-        pos.join(F.broadcast(offsets), F.col("_pid") == F.col("_opid"))
-        .withColumn("_max_before", F.greatest(start, F.col("_prev_parts"), F.max(value_col).over(inside)))
-        .drop("_opid", "_prev_parts")
+        pos.join(F.broadcast(offsets), piece)
+        .withColumn("_max_before", F.greatest(start, F.col("_prev_pieces"), F.max(value_col).over(inside)))
+        .drop("_file_hash", "_from", "_prev_pieces")
     )
 
 

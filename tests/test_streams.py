@@ -19,7 +19,7 @@ from claimsieve.plans.runs import run_batches
 from claimsieve.session import fresh_dir
 from claimsieve.sources.store import DqStore
 from claimsieve.sources.tables import ClaimsSources, read_table
-from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream
+from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream, stream_table
 from claimsieve.streaming.hourly import HourlyArrivals
 
 
@@ -107,6 +107,27 @@ def test_hourly_arrivals_follow_stored_order(spark, sf_small):
     assert arrivals.emitted().count() > 0
 
 
+def _in_files(spark, rows, sizes):
+    """A folder whose table `claims_raw` has files of these numbers of rows."""
+    folder, at = fresh_dir(spark, "test-files"), 0
+    for number, size in enumerate(sizes):
+        some = spark.createDataFrame(rows[at : at + size], schemas.CLAIMS_RAW).coalesce(1)
+        some.write.parquet(f"{folder}/written/{number}")
+        os.makedirs(f"{folder}/claims_raw.parquet", exist_ok=True)
+        os.link(glob.glob(f"{folder}/written/{number}/*.parquet")[0], f"{folder}/claims_raw.parquet/part-{number:05d}.parquet")
+        at += size
+    return folder
+
+
+def test_one_trigger_takes_all_files_of_a_table(spark, sf_small):
+    folder = _in_files(spark, read_table(spark, sf_small, "claims_raw").limit(12).collect(), [3, 1, 5, 3])
+    taken = []
+    source = stream_table(spark, folder, "claims_raw", schemas.CLAIMS_RAW)
+    query = source.writeStream.foreachBatch(lambda rows, epoch: taken.append(rows.count())).trigger(availableNow=True)
+    query.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
+    assert taken == [12]
+
+
 def test_landing_stream_equals_batch_load(spark, sf_small):
     got = _rows(streams.landing_stream_ingest(spark, sf_small))
     want = _rows(jobs.claims_csv_ingest(spark, sf_small))
