@@ -128,6 +128,22 @@ def test_one_trigger_takes_all_files_of_a_table(spark, sf_small):
     assert taken == [12]
 
 
+def _claims_in_files(spark, sf_small):
+    """Forty claims in four files, with the reference tables, and their evaluation."""
+    raw, patients, providers = (read_table(spark, sf_small, name) for name in ("claims_raw", "patients", "providers"))
+    folder = _in_files(spark, raw.limit(40).collect(), [10, 5, 20, 5])
+    patients.write.parquet(f"{folder}/patients.parquet")
+    providers.write.parquet(f"{folder}/providers.parquet")
+    return folder, evaluate_claims(read_table(spark, folder, "claims_raw"), patients, providers)
+
+
+def test_daily_figures_of_a_table_in_several_files_take_one_trigger(spark, sf_small):
+    folder, ev = _claims_in_files(spark, sf_small)
+    figures = streams.stream_daily_kpis(spark, folder)
+    assert all("/epoch=0/" in file for file in figures.inputFiles())
+    assert _rows(figures) == _rows(marts.daily_kpis(ev))
+
+
 def test_landing_stream_equals_batch_load(spark, sf_small):
     got = _rows(streams.landing_stream_ingest(spark, sf_small))
     want = _rows(jobs.claims_csv_ingest(spark, sf_small))
