@@ -144,6 +144,13 @@ def test_daily_figures_of_a_table_in_several_files_take_one_trigger(spark, sf_sm
     assert _rows(figures) == _rows(marts.daily_kpis(ev))
 
 
+def test_error_buckets_of_a_table_in_several_files_take_one_trigger(spark, sf_small):
+    folder, ev = _claims_in_files(spark, sf_small)
+    buckets = streams.stream_error_bucket_counts(spark, folder)
+    assert all("/epoch=0/" in file for file in buckets.inputFiles())
+    assert _rows(buckets) == _rows(marts.error_bucket_daily(routing.quarantine_rows(ev)))
+
+
 def test_landing_stream_equals_batch_load(spark, sf_small):
     got = _rows(streams.landing_stream_ingest(spark, sf_small))
     want = _rows(jobs.claims_csv_ingest(spark, sf_small))
