@@ -151,6 +151,18 @@ def test_error_buckets_of_a_table_in_several_files_take_one_trigger(spark, sf_sm
     assert _rows(buckets) == _rows(marts.error_bucket_daily(routing.quarantine_rows(ev)))
 
 
+def test_hourly_arrivals_follow_the_names_of_files(spark):
+    # Made-up claims. The files get larger, and Spark reads large ones first.
+    start = dt.datetime(2026, 1, 1)
+    hours = [0, 20, 9, 7, 30, 19, 17, 31, 60, 50, 47, 61, *range(62, 400), 380, 395]
+    rows = [(1, "f.csv", start + dt.timedelta(hours=h), f"C{n}", *[None] * 8) for n, h in enumerate(hours)]
+    folder = _in_files(spark, rows, [2, 4, len(rows) - 6])
+    # Written last, the first file is also the newest one.
+    os.utime(f"{folder}/claims_raw.parquet/part-00000.parquet")
+    got = sorted(tuple(r) for r in streams.stream_hourly_arrivals(spark, folder).collect())
+    assert got == _sequential_hourly([(r[0], r[2], r[3]) for r in rows])
+
+
 def test_landing_stream_equals_batch_load(spark, sf_small):
     got = _rows(streams.landing_stream_ingest(spark, sf_small))
     want = _rows(jobs.claims_csv_ingest(spark, sf_small))
