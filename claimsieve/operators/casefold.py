@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import normalize_text
-from claimsieve.operators.evaluate import dimension_join_key, spread_join_key
+from claimsieve.operators.lookup import dimension_join_key, spread_join_key
 
 
 def fold_text(value: str) -> str:

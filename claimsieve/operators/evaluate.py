@@ -2,11 +2,12 @@
 
 The evaluation is one lazy plan per call:
 
-    scan claims_raw -> normalise and parse (narrow) -> rank duplicates
-    (one exchange on the batch + business key) -> look up patients and
-    providers (left joins on the dimension key; Spark broadcasts a side only
-    when its measured size is under the threshold, else sort-merge, with AQE
-    splitting skewed key partitions) -> reason text (narrow).
+    scan claims_raw -> normalise and parse (narrow) -> look up patients and
+    rank duplicates (one exchange for both, as the patient is part of the
+    business key) -> look up providers -> reason text (narrow).
+
+Lookups are left joins on the dimension key. Spark broadcasts a side only when
+its measured size is under the threshold, else it is a sort-merge join.
 
 Every staging row comes out exactly once; nothing is filtered or sampled.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import normalize_code, normalize_text, plain_amount, strict_date
 from claimsieve.functions.rules import DEFAULT_AS_OF, PROCEDURE_RULES, SCRIPT_RULES, RuleSet
+from claimsieve.operators.lookup import match_reference, reference_keys
 from claimsieve.operators.ranking import rank_within_groups
 from claimsieve.schemas import CLAIM_TEXT_COLUMNS, CLAIMS_RAW_COLUMNS
 
@@ -87,44 +89,6 @@ def claims_typed(raw: DataFrame, *more: Column | str) -> DataFrame:
     return raw.select(*_typed_exprs(), *more)
 
 
-NULL_SPREAD = 4096
-
-
-def spread_join_key(key: Column, spread_by: list[Column]) -> Column:
-    """Join key that keeps NULL ids apart: (is-null flag, id), where a NULL id
-    is replaced by a hash bucket of the row's other columns.
-
-    Rows whose id is NULL could be a large share of a table; with a plain key
-    they would all hash to one shuffle partition. The flag guarantees they
-    never equal a dimension key (whose flag is false), and the bucket spreads
-    them over many tasks.
-    """
-    bucket = F.pmod(F.xxhash64(*spread_by), F.lit(NULL_SPREAD)).cast("string")
-    return F.struct(key.isNull().alias("missing"), F.coalesce(key, bucket).alias("value"))
-
-
-def dimension_join_key(key: Column) -> Column:
-    return F.struct(F.lit(False).alias("missing"), key.alias("value"))
-
-
-def match_reference(df: DataFrame, dim: DataFrame, key: str, dim_key: str, out_col: str) -> DataFrame:
-    """Add `out_col` = the dimension key when `key` equals one exactly, else NULL.
-
-    The dimension side is reduced to its distinct keys so a repeated key can
-    never multiply staging rows; the row count of `df` is unchanged. NULL ids
-    are spread across tasks instead of meeting in one (see `spread_join_key`).
-    """
-    keys = (
-        dim.select(F.col(dim_key).alias(out_col))
-        .where(F.col(out_col).isNotNull())
-        .distinct()
-        .withColumn("_dim_jk", dimension_join_key(F.col(out_col)))
-    )
-    spread_by = [F.col(c) for c in ("loaded_at", "source_file", "claim_id") if c in df.columns]
-    left = df.withColumn("_row_jk", spread_join_key(F.col(key), spread_by))
-    return left.join(keys, F.col("_row_jk") == F.col("_dim_jk"), "left").drop("_row_jk", "_dim_jk")
-
-
 def _rank_order(claim_col: str) -> list[str]:
     """loaded_at, claim id, then every other raw staging column."""
     return list(dict.fromkeys(["loaded_at", claim_col, "source_file", *CLAIM_TEXT_COLUMNS]))
@@ -153,6 +117,7 @@ def evaluate_claims(
         raw.select(*CLAIMS_RAW_COLUMNS),
         ["batch_id", "_k_patient", "_k_date", "_k_icd10", "_k_amount"],
         _rank_order("_k_claim"),
+        lookup=("_k_patient", reference_keys(patients, "patient_id", "patient_match")),
         derive=lambda rows: rows.select(
             "*",
             normalize_text("patient_id").alias("_k_patient"),
@@ -178,12 +143,12 @@ def evaluate_claims(
         normalize_text("claim_status").alias("claim_status"),
         F.col("service_date").alias("service_date_raw"),
         F.col("paid_amount").alias("paid_amount_raw"),
+        "patient_match",
         "dup_rn",
         "dup_cnt",
         *delivered,
     )
-    matched = match_reference(typed, patients, "patient_id", "patient_id", "patient_match")
-    matched = match_reference(matched, providers, "provider_id", "provider_id", "provider_match")
+    matched = match_reference(typed, providers, "provider_id", "provider_id", "provider_match")
     out = matched.withColumn("final_reason", rules.reason(as_of))
     return out.select(*EVALUATION_COLUMNS, *(["raw"] if with_raw else []))
 
@@ -204,13 +169,13 @@ def evaluate_claims_script(
         raw.select(*CLAIMS_RAW_COLUMNS),
         ["batch_id", "patient_id", "service_date_dt", "icd10_code", "paid_amount_amt"],
         _rank_order("claim_id"),
+        lookup=("patient_id", reference_keys(patients, "patient_id", "patient_match")),
         derive=lambda rows: rows.select(
             "*",
             strict_date("service_date").alias("service_date_dt"),
             plain_amount("paid_amount").alias("paid_amount_amt"),
         ),
     )
-    matched = match_reference(ranked, patients, "patient_id", "patient_id", "patient_match")
-    matched = match_reference(matched, providers, "provider_id", "provider_id", "provider_match")
+    matched = match_reference(ranked, providers, "provider_id", "provider_id", "provider_match")
     out = matched.withColumn("error_reason", rules.reason(as_of))
     return out.select(*SCRIPT_EVALUATION_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import load_day, pct_half_up, severity
 from claimsieve.functions.rules import DAILY_BUCKETS, DEFAULT_AS_OF, PROCEDURE_RULES, SCRIPT_TOP_BUCKETS, RuleSet, bucket_of
-from claimsieve.operators.evaluate import dimension_join_key, spread_join_key
+from claimsieve.operators.lookup import dimension_join_key, spread_join_key
 
 
 def daily_kpis(evaluation: DataFrame, reason_col: str = "final_reason") -> DataFrame:

@@ -12,6 +12,11 @@ third of a table. Groups are therefore cut into segments along their order:
 3. A row's rank is its row number within its segment plus the rows of its group
    in earlier segments, which are counted for the cut groups alone.
 
+Where one of the group's columns is looked up in a reference table, too, rows are
+exchanged by that column once, which serves both. A value that many rows of the
+sample share would bring them all into one task. Such values, of which there are few,
+are looked up beforehand, and their rows are dealt out by group and segment.
+
 The sample decides only how the work is dealt out. Every row is ranked, the
 ranks are those of a plain window, and one lazy plan serves tables of any size.
 Rows that agree in every ordering column have no place to cut between them.
@@ -24,6 +29,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsieve.operators.lookup import NULL_SPREAD
+
 #: A segment has about this share of all rows at most: one in so many.
 SEGMENTS = 256
 #: Sampled rows for each segment.
@@ -40,6 +47,17 @@ def _ascending(order_cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order_cols]
 
 
+def _sample(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], segments: int, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Group and place of the sampled rows."""
+    rows = F.greatest(df.select(F.count("*")).scalar(), F.lit(1))
+    # An eighth more than needed, as their number varies.
+    picked = df.where(F.pmod(F.xxhash64(*df.columns), rows) < segments * SAMPLED * 9 // 8)
+    # Copies of a row are picked together; there is no place to cut between them.
+    return derive(picked).select(_key(group_cols).alias("_large"), F.struct(*order_cols).alias("_place")).distinct()
+
+
 def _with_segments(
     df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], segments: int,
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -47,11 +65,7 @@ def _with_segments(
     """`derive(df)` with `_segment`, and `_cut`: whether the row's group has
     several."""
     place = F.struct(*order_cols)
-    rows = F.greatest(df.select(F.count("*")).scalar(), F.lit(1))
-    # An eighth more than needed, as their number varies.
-    picked = df.where(F.pmod(F.xxhash64(*df.columns), rows) < segments * SAMPLED * 9 // 8)
-    # Copies of a row are picked together; there is no place to cut between them.
-    sample = derive(picked).select(_key(group_cols).alias("_large"), place.alias("_place")).distinct()
+    sample = _sample(df, group_cols, order_cols, segments, derive)
     every = F.filter(F.sort_array(F.collect_list("_place")), lambda _, n: n % SAMPLED == SAMPLED - 1)
     cuts = sample.groupBy("_large").agg(every.alias("_cuts")).where(F.size("_cuts") > 0)
     # At most one row for each segment.
@@ -75,6 +89,28 @@ def _earlier(segmented: DataFrame, group_cols: Sequence[str], value: Column) ->
     )
 
 
+def _looked_up(rows: DataFrame, sample: DataFrame, group_cols: Sequence[str], column: str, keys: DataFrame) -> DataFrame:
+    """Add the key that equals `column`, and `_spread`. Rows are exchanged by both: by
+    the key alone, whose length is there, or by a negative number that is the same for
+    all rows of a group and segment."""
+    (match,) = keys.columns
+    # Joined null-safe, as a filter for NULL would make Spark read the sample again.
+    frequent = sample.groupBy(F.col("_large")[column].alias("_frequent")).count().where(F.col("count") >= SAMPLED)
+    # At most one row for each segment, as are those found.
+    found = keys.join(F.broadcast(frequent), F.col(match).eqNullSafe(F.col("_frequent"))).select(F.col(match).alias("_found"))
+    frequent = frequent.join(F.broadcast(found), F.col("_frequent").eqNullSafe(F.col("_found")), "left").select("_frequent", "_found")
+    apart = -1 - F.pmod(F.xxhash64(*group_cols, "_segment"), F.lit(NULL_SPREAD)).cast("int")
+    rare = F.col(column).isNotNull() & F.col("_frequent").isNull()
+    known = keys.select(match, F.length(match).alias("_length"))
+    return (
+        rows.join(F.broadcast(frequent), F.col(column).eqNullSafe(F.col("_frequent")), "left")
+        .withColumn("_spread", F.when(rare, F.length(column)).otherwise(apart))
+        .join(known, (F.col(column) == F.col(match)) & (F.col("_spread") == F.col("_length")), "left")
+        .withColumn(match, F.coalesce(match, "_found"))
+        .drop("_frequent", "_found", "_length")
+    )
+
+
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -83,23 +119,31 @@ def rank_within_groups(
     count_col: str = "dup_cnt",
     segments: int = SEGMENTS,
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    lookup: tuple[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Add `rank_col` (1-based row number in ascending `order_cols` order, NULLs
     first) and `count_col` (group size) to every row; groups compare NULL equal
     to NULL. `derive` adds columns that are costly to compute, such as parsed
-    dates, row by row; the sample needs them for its own rows only."""
+    dates, row by row; the sample needs them for its own rows only. `lookup` names one
+    of the group's columns and a table of distinct keys; the key that equals it is
+    added under its name there, or NULL."""
     segmented = _with_segments(df, group_cols, order_cols, segments, derive)
     earlier = _earlier(segmented, group_cols, F.count(F.lit(1)))
-    inside = Window.partitionBy(*group_cols, "_segment").orderBy(*_ascending(order_cols))
+    together = [*group_cols, "_segment"]
+    rows = segmented.drop("_cut")
+    if lookup:
+        rows = _looked_up(rows, _sample(df, group_cols, order_cols, segments, derive), group_cols, *lookup)
+        together.append("_spread")
+    inside = Window.partitionBy(*together).orderBy(*_ascending(order_cols))
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        segmented.drop("_cut")
+        rows
         .withColumn(rank_col, F.row_number().over(inside).cast("long"))
         .withColumn(count_col, F.count(F.lit(1)).over(whole).cast("long"))
         .join(F.broadcast(earlier), (_key(group_cols) == F.col("_large")) & (F.col("_segment") == F.col("_part")), "left")
         .withColumn(rank_col, F.col(rank_col) + F.coalesce("_before", F.lit(0)))
         .withColumn(count_col, F.coalesce("_total", count_col))
-        .drop("_segment", "_large", "_part", "_before", "_total")
+        .drop("_segment", "_spread", "_large", "_part", "_before", "_total")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import plain_amount
 from claimsieve.functions.rules import DEFAULT_AS_OF, PROCEDURE_RULES
-from claimsieve.operators.evaluate import match_reference
+from claimsieve.operators.lookup import match_reference
 from claimsieve.operators.routing import QUARANTINE_COLUMNS
 
 #: What makes two claims of a batch the same one.

@@ -36,6 +36,28 @@ def test_hot_groups_rank_like_sorting(spark):
         assert Counter(map(tuple, ranked.collect())) == expected
 
 
+def test_a_lookup_and_the_ranking_share_one_exchange(spark):
+    # A frequent key that is known, one that is not, NULL, and rare ones.
+    data = [(key, i % 9, i) for key in ("known", "unknown", None) for i in range(300)] + [(f"r{i}", 0, i) for i in range(60)]
+    df = spark.createDataFrame(data, "a string, b int, t int").repartition(5)
+    keys = spark.createDataFrame([("known",), *[(f"r{i}",) for i in range(0, 90, 2)]], "match string")
+    known = {r["match"] for r in keys.collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = rank_within_groups(df, ["b", "a"], ["t"], segments=16, lookup=("a", keys))
+        rows = ranked.select("a", "b", "t", "match", "dup_rn", "dup_cnt").collect()
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    times = defaultdict(list)
+    for a, b, t in data:
+        times[a, b].append(t)
+    expected = Counter((a, b, t, a if a in known else None, sorted(times[a, b]).index(t) + 1, len(times[a, b])) for a, b, t in data)
+    assert Counter(map(tuple, rows)) == expected
+    assert "SortMergeJoin" in plan and "hashpartitioning(b" not in plan
+
+
 def test_one_large_group_is_spread_evenly(spark):
     rows = spark.range(20_000).select(F.lit(None).cast("string").alias("k"), "id")
     sizes = [r["count"] for r in _with_segments(rows, ["k"], ["id"], 64).groupBy("_segment").count().collect()]
