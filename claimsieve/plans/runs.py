@@ -32,6 +32,9 @@ SUMMARY_COLUMNS = ("batch_id", "total_rows", "passed_rows", "failed_rows", "dupl
 #: Outcome of a batch that the hand-run script checked; a backfill still does it.
 SCRIPT_OUTCOME = "script"
 
+#: So many batches are written without an exchange of their rows.
+FEW_BATCHES = 50
+
 
 class BatchRejected(Exception):
     """Passing rows of the batch repeat a claim id; nothing was written."""
@@ -47,6 +50,12 @@ def _listed(spark: SparkSession, batch_ids: Iterable[int] | DataFrame) -> DataFr
     return batch_ids.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
 
 
+def _by_batch(rows: DataFrame, batches: int) -> DataFrame:
+    """Rows to write by batch. Each task writes a file for every batch that it has rows
+    of, so the rows of many batches are brought together first."""
+    return rows.hint("rebalance", "batch_id") if batches > FEW_BATCHES else rows
+
+
 def _zero_metrics(batches: DataFrame, names: list[str]) -> DataFrame:
     """Every check at 0 / 0.00 / Low for batches without rows, which a grouped
     aggregate leaves out."""
@@ -93,7 +102,8 @@ def run_batches(
         finished = store.read_ledger().where(F.col("outcome") != SCRIPT_OUTCOME)
         todo = wanted.join(finished, "batch_id", "left_anti")
     pending = scratch.store(todo, "pending")
-    if not pending.isEmpty():
+    batches = pending.count()
+    if batches:
         raw = sources.claims_raw.join(pending, "batch_id", "left_semi")
         evaluation = scratch.store(evaluate_claims(raw, sources.patients, sources.providers, as_of=as_of), "evaluation")
         repeated = clean_key_violations(trusted_rows(evaluation)).select("batch_id").distinct()
@@ -101,11 +111,11 @@ def run_batches(
         counts = scratch.store(run_summary(evaluation), "counts")
         accepted = evaluation.join(rejected, "batch_id", "left_anti")
         run = uuid.uuid4().hex
-        store.write(run, "claims_error", quarantine_rows(accepted))
-        store.write(run, "claims_clean", trusted_rows(accepted))
+        store.write(run, "claims_error", _by_batch(quarantine_rows(accepted), batches))
+        store.write(run, "claims_clean", _by_batch(trusted_rows(accepted), batches))
         empty = _zero_metrics(pending.join(counts, "batch_id", "left_anti"), PROCEDURE_RULES.names())
         checked = check_metrics(accepted, PROCEDURE_RULES, as_of).unionByName(empty)
-        store.write(run, "dq_results", results_rows(checked, run_at, dataset_name))
+        store.write(run, "dq_results", _by_batch(results_rows(checked, run_at, dataset_name), batches))
         store.record(run, _ledger_rows(pending, counts, rejected, "ok", run_at))
         scratch.drop("evaluation", "rejected", "counts")
     scratch.drop("pending")

@@ -195,9 +195,7 @@ class DqStore:
     def write(self, run: str, table: str, rows: DataFrame) -> None:
         """Write the rows of all batches of a run; hidden until it is recorded."""
         schema, _ = schemas.TABLES[table]
-        rows.select(*schema.names).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(
-            f"{self.path(table)}/run={run}"
-        )
+        rows.select(*schema.names).write.partitionBy("batch_id").parquet(f"{self.path(table)}/run={run}")
 
     def record(self, run: str, summary: DataFrame) -> None:
         """Write the ledger rows of a run, which makes its outputs current."""

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimsieve.plans import reports
+from claimsieve.plans.runs import _by_batch
 from claimsieve.sources.tables import read_table
 
 
@@ -36,6 +37,11 @@ def test_rows_are_neither_sorted_nor_exchanged_before_the_ranking(spark, sf_smal
     assert not [line for line in own if "Sort" in line or "Exchange hash" in line]
 
 
+def test_few_batches_are_written_without_an_exchange(spark):
+    rows = spark.range(10).select(F.col("id").alias("batch_id"))
+    assert "Exchange" not in _plan(_by_batch(rows, 6)) and "Exchange" in _plan(_by_batch(rows, 600))
+
+
 def test_batch_filter_and_columns_reach_the_scan(spark, sf_small):
     raw = read_table(spark, sf_small, "claims_raw").where(F.col("batch_id") == 101)
     plan = _plan(raw.groupBy("batch_id").agg(F.count("*")))
