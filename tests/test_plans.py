@@ -37,6 +37,16 @@ def test_rows_are_neither_sorted_nor_exchanged_before_the_ranking(spark, sf_smal
     assert not [line for line in own if "Sort" in line or "Exchange hash" in line]
 
 
+def test_claims_are_exchanged_once_for_patients_and_ranking(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reports.claims_evaluation(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(_k_patient" in plan and "hashpartitioning(batch_id" not in plan
+
+
 def test_few_batches_are_written_without_an_exchange(spark):
     rows = spark.range(10).select(F.col("id").alias("batch_id"))
     assert "Exchange" not in _plan(_by_batch(rows, 6)) and "Exchange" in _plan(_by_batch(rows, 600))
