@@ -110,22 +110,21 @@ def evaluate_claims(
 
     `with_raw` adds the staged row as it was delivered, as one column `raw`.
 
-    Only the raw row and the five derived ranking keys cross the shuffle; the
-    remaining typed columns are computed after it.
+    Little more than the raw row crosses the shuffle; typed columns are computed
+    after it.
     """
     ranked = rank_within_groups(
         raw.select(*CLAIMS_RAW_COLUMNS),
         ["batch_id", "_k_patient", "_k_date", "_k_icd10", "_k_amount"],
         _rank_order("_k_claim"),
         lookup=("_k_patient", reference_keys(patients, "patient_id", "patient_match")),
-        derive=lambda rows: rows.select(
-            "*",
-            normalize_text("patient_id").alias("_k_patient"),
-            strict_date("service_date").alias("_k_date"),
-            normalize_code("icd10_code").alias("_k_icd10"),
-            plain_amount("paid_amount").alias("_k_amount"),
-            normalize_text("claim_id").alias("_k_claim"),
-        ),
+        derive={
+            "_k_patient": normalize_text("patient_id"),
+            "_k_date": strict_date("service_date"),
+            "_k_icd10": normalize_code("icd10_code"),
+            "_k_amount": plain_amount("paid_amount"),
+            "_k_claim": normalize_text("claim_id"),
+        },
     )
     delivered = [F.struct(*CLAIMS_RAW_COLUMNS).alias("raw")] if with_raw else []
     typed = ranked.select(
@@ -170,11 +169,7 @@ def evaluate_claims_script(
         ["batch_id", "patient_id", "service_date_dt", "icd10_code", "paid_amount_amt"],
         _rank_order("claim_id"),
         lookup=("patient_id", reference_keys(patients, "patient_id", "patient_match")),
-        derive=lambda rows: rows.select(
-            "*",
-            strict_date("service_date").alias("service_date_dt"),
-            plain_amount("paid_amount").alias("paid_amount_amt"),
-        ),
+        derive={"service_date_dt": strict_date("service_date"), "paid_amount_amt": plain_amount("paid_amount")},
     )
     matched = match_reference(ranked, providers, "provider_id", "provider_id", "provider_match")
     out = matched.withColumn("error_reason", rules.reason(as_of))

@@ -24,7 +24,7 @@ Rows that agree in every ordering column have no place to cut between them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,29 +48,29 @@ def _ascending(order_cols: Sequence[str]) -> list[Column]:
 
 
 def _sample(
-    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], segments: int, derive: Callable[[DataFrame], DataFrame]
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], segments: int, derive: Mapping[str, Column]
 ) -> DataFrame:
     """Group and place of the sampled rows."""
     rows = F.greatest(df.select(F.count("*")).scalar(), F.lit(1))
     # An eighth more than needed, as their number varies.
     picked = df.where(F.pmod(F.xxhash64(*df.columns), rows) < segments * SAMPLED * 9 // 8)
     # Copies of a row are picked together; there is no place to cut between them.
-    return derive(picked).select(_key(group_cols).alias("_large"), F.struct(*order_cols).alias("_place")).distinct()
+    return picked.withColumns(dict(derive)).select(_key(group_cols).alias("_large"), F.struct(*order_cols).alias("_place")).distinct()
 
 
 def _with_segments(
     df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], segments: int,
-    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    derive: Mapping[str, Column] = {},
 ) -> DataFrame:
-    """`derive(df)` with `_segment`, and `_cut`: whether the row's group has
-    several."""
+    """`df` with the columns of `derive`, `_segment`, and `_cut`: whether the row's
+    group has several."""
     place = F.struct(*order_cols)
     sample = _sample(df, group_cols, order_cols, segments, derive)
     every = F.filter(F.sort_array(F.collect_list("_place")), lambda _, n: n % SAMPLED == SAMPLED - 1)
     cuts = sample.groupBy("_large").agg(every.alias("_cuts")).where(F.size("_cuts") > 0)
     # At most one row for each segment.
     return (
-        derive(df).join(F.broadcast(cuts), _key(group_cols) == F.col("_large"), "left")
+        df.withColumns(dict(derive)).join(F.broadcast(cuts), _key(group_cols) == F.col("_large"), "left")
         .withColumn("_cut", F.col("_cuts").isNotNull())
         .withColumn("_segment", F.when(F.col("_cut"), F.size(F.filter("_cuts", lambda cut: cut < place))).otherwise(0))
         .drop("_large", "_cuts")
@@ -118,13 +118,14 @@ def rank_within_groups(
     rank_col: str = "dup_rn",
     count_col: str = "dup_cnt",
     segments: int = SEGMENTS,
-    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    derive: Mapping[str, Column] = {},
     lookup: tuple[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Add `rank_col` (1-based row number in ascending `order_cols` order, NULLs
     first) and `count_col` (group size) to every row; groups compare NULL equal
     to NULL. `derive` adds columns that are costly to compute, such as parsed
-    dates, row by row; the sample needs them for its own rows only. `lookup` names one
+    dates, row by row; the sample needs them for its own rows only, and they are
+    computed again where that saves exchanging them. `lookup` names one
     of the group's columns and a table of distinct keys; the key that equals it is
     added under its name there, or NULL."""
     segmented = _with_segments(df, group_cols, order_cols, segments, derive)
@@ -133,6 +134,7 @@ def rank_within_groups(
     rows = segmented.drop("_cut")
     if lookup:
         rows = _looked_up(rows, _sample(df, group_cols, order_cols, segments, derive), group_cols, *lookup)
+        rows = rows.withColumns({name: value for name, value in derive.items() if name != lookup[0]})
         together.append("_spread")
     inside = Window.partitionBy(*together).orderBy(*_ascending(order_cols))
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -151,6 +151,22 @@ def test_error_buckets_of_a_table_in_several_files_take_one_trigger(spark, sf_sm
     assert _rows(buckets) == _rows(marts.error_bucket_daily(routing.quarantine_rows(ev)))
 
 
+def _claims_of_many_batches(spark, sf_small):
+    # Made-up claims of twelve batches in two files.
+    day = dt.datetime(2026, 1, 5)
+    rows = [(n % 12, "f.csv", day + dt.timedelta(hours=n), f"C{n}", *[None] * 8) for n in range(48)]
+    folder = _in_files(spark, rows, [30, 18])
+    for name in ("patients", "providers"):
+        read_table(spark, sf_small, name).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_files_of_daily_figures_do_not_grow_with_the_batches(spark, sf_small):
+    figures = streams.stream_daily_kpis(spark, _claims_of_many_batches(spark, sf_small))
+    assert figures.agg(F.sum("total_rows")).first()[0] == 48
+    assert len(figures.inputFiles()) < 12
+
+
 def test_hourly_arrivals_follow_the_names_of_files(spark):
     # Made-up claims. The files get larger, and Spark reads large ones first.
     start = dt.datetime(2026, 1, 1)
