@@ -167,6 +167,12 @@ def test_files_of_daily_figures_do_not_grow_with_the_batches(spark, sf_small):
     assert len(figures.inputFiles()) < 12
 
 
+def test_files_of_error_buckets_do_not_grow_with_the_batches(spark, sf_small):
+    buckets = streams.stream_error_bucket_counts(spark, _claims_of_many_batches(spark, sf_small))
+    assert buckets.agg(F.sum("error_rows")).first()[0] == 48
+    assert len(buckets.inputFiles()) < 12
+
+
 def test_hourly_arrivals_follow_the_names_of_files(spark):
     # Made-up claims. The files get larger, and Spark reads large ones first.
     start = dt.datetime(2026, 1, 1)
