@@ -50,8 +50,9 @@ def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "hourly-arrivals")
     arrivals = HourlyArrivals(spark, root)
     source = stream_table(spark, data_dir, "claims_raw", schemas.CLAIMS_RAW)
+    # Columns are chosen here, as a micro-batch is read with all that its stream has.
     query = (
-        source.writeStream.foreachBatch(arrivals.process)
+        source.select("batch_id", "loaded_at", "claim_id").writeStream.foreachBatch(arrivals.process)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()

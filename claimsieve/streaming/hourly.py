@@ -8,9 +8,10 @@ for every row, the running maximum of the load times before it:
 
 * the maximum carried over from earlier micro-batches (one stored value), and
 * a prefix maximum inside the micro-batch in stored order: by file name, then by
-  place in the file. It is computed per piece of a file that a task reads at once,
-  with a small table of the pieces' maxima as offsets, so no task sees more than
-  one piece. Spark deals pieces out by size, so tasks are not in stored order.
+  place in the file. A small table has the least and largest load time of each block
+  of rows. It shows that most blocks have no late rows; these are counted as they
+  are read. Only rows of other blocks are exchanged and taken one after another.
+  Spark deals files out by size, so tasks are not in stored order.
 
 Counts per (batch, hour window) are merged into a state table. A window is
 emitted (appended to the output) once the maximum seen has moved more than
@@ -24,35 +25,52 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.columns import blank
+from claimsieve.scratch import Scratch
 
 COUNTS_SCHEMA = "batch_id int, window_start timestamp_ntz, row_count long, blank_claim_id_rows long"
 MARK_SCHEMA = "epoch long, max_seen timestamp_ntz"
-
-
-def prefix_max_before(df: DataFrame, value_col: str, carried: dt.datetime | None) -> DataFrame:
-    """Add `_max_before`: the largest `value_col` of all earlier rows in stored
-    order, starting from `carried`. Rows that come from no file are in the frame's
-    current partition order."""
-    piece = ["_pid", "_file_hash", "_from"]
-    pos = df.withColumns({
-        "_pid": F.spark_partition_id(), "_file_hash": F.xxhash64(F.input_file_name()), "_from": F.input_file_block_start(),
-        "_pos": F.monotonically_increasing_id(),
-    })
-    per_piece = pos.withColumn("_file", F.input_file_name()).groupBy(*piece).agg(F.max(value_col).alias("_piece_max"), F.min("_file").alias("_file"))
-    before_pieces = Window.orderBy("_file", "_from", "_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per piece.
-    offsets = per_piece.select(*piece, F.max("_piece_max").over(before_pieces).alias("_prev_pieces"))
-    inside = Window.partitionBy(*piece).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.lit(carried).cast("timestamp_ntz") if carried is not None else F.lit(None).cast("timestamp_ntz")
-    return (
-        pos.join(F.broadcast(offsets), piece)
-        .withColumn("_max_before", F.greatest(start, F.col("_prev_pieces"), F.max(value_col).over(inside)))
-        .drop("_file_hash", "_from", "_prev_pieces")
-    )
+#: A block has this many rows of a piece at most, as a power of two.
+BLOCK_BITS = 12
+
+
+def _places() -> dict[str, Column]:
+    """Where a row is stored: the piece of a file, the block of rows in it, and the
+    row. Rows that come from no file are in the frame's current partition order."""
+    row = F.monotonically_increasing_id()
+    return {
+        "_pid": F.spark_partition_id(), "_file": F.input_file_name(), "_from": F.input_file_block_start(),
+        "_block": F.shiftright(row, BLOCK_BITS), "_pos": row,
+    }
+
+
+def block_extremes(df: DataFrame, value_col: str) -> DataFrame:
+    """The least and largest `value_col` of each block of rows."""
+    # The file is part of the group, as Spark sorts all rows to aggregate texts.
+    rows = df.select(value_col).withColumns(_places())
+    return rows.groupBy("_pid", "_file", "_from", "_block").agg(F.min(value_col).alias("_least"), F.max(value_col).alias("_most"))
+
+
+def rows_in_time(df: DataFrame, value_col: str, blocks: DataFrame, carried: dt.datetime | None, lateness: Column) -> DataFrame:
+    """The rows whose `value_col` is at most `lateness` below the largest one of all
+    earlier rows in stored order, starting from `carried`. `blocks` are the extremes
+    of the frame's blocks."""
+    key = ["_pid", "_file_hash", "_from", "_block"]
+    # One row per block, as is what is sent to the tasks.
+    earlier = Window.orderBy("_file", "_from", "_pid", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.lit(carried).cast("timestamp_ntz"), F.max("_most").over(earlier))
+    starts = blocks.withColumns({"_before": before, "_file_hash": F.xxhash64("_file")})
+    in_time = F.coalesce(F.col("_least") >= F.greatest("_before", "_most") - lateness, F.lit(True))
+    starts = starts.select(*key, "_before", in_time.alias("_all"))
+    placed = df.withColumns(_places()).withColumn("_file_hash", F.xxhash64("_file")).drop("_file")
+    whole = placed.join(F.broadcast(starts.where("_all")), key).select(*df.columns)
+    # Only blocks that may have late rows are taken row by row.
+    inside = Window.partitionBy(*key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    rest = placed.join(F.broadcast(starts.where("not _all")), key).withColumn("_before", F.greatest("_before", F.max(value_col).over(inside)))
+    return whole.unionAll(rest.where(F.col("_before").isNull() | (F.col(value_col) >= F.col("_before") - lateness)).select(*df.columns))
 
 
 @dataclass
@@ -96,17 +114,20 @@ class HourlyArrivals:
 
     def process(self, micro: DataFrame, epoch_id: int) -> None:
         carried = self._max_seen_before(epoch_id)
-        rows = prefix_max_before(micro.select("batch_id", "loaded_at", "claim_id"), "loaded_at", carried)
+        scratch = Scratch(self.spark, "hourly-blocks")
+        blocks = scratch.store(block_extremes(micro, "loaded_at"), "blocks")
+        claims = micro.select("batch_id", "loaded_at", blank("claim_id").alias("blank"))
         lateness = F.make_dt_interval(F.lit(0), F.lit(int(self.allowed_lateness.total_seconds() // 3600)))
-        counted = rows.where(F.col("_max_before").isNull() | (F.col("loaded_at") >= F.col("_max_before") - lateness))
+        counted = rows_in_time(claims, "loaded_at", blocks, carried, lateness)
         window_start = F.window("loaded_at", "1 hour").start.cast("timestamp_ntz")
         counts = counted.groupBy("batch_id", window_start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("row_count"), F.count_if(blank("claim_id")).alias("blank_claim_id_rows")
+            F.count(F.lit(1)).alias("row_count"), F.count_if("blank").alias("blank_claim_id_rows")
         )
         counts.write.mode("overwrite").parquet(self.path(f"counts/epoch={epoch_id}"))
-        batch_max = micro.agg(F.max("loaded_at")).first()[0]
+        batch_max = blocks.agg(F.max("_most")).first()[0]
+        scratch.drop("blocks")
         new_max = max([m for m in (carried, batch_max) if m is not None], default=None)
-        mark = self.spark.createDataFrame([(epoch_id, new_max)], MARK_SCHEMA)
+        mark = self.spark.range(1).select(F.lit(epoch_id).cast("long").alias("epoch"), F.lit(new_max).cast("timestamp_ntz").alias("max_seen"))
         mark.write.mode("overwrite").parquet(self.path(f"marks/epoch={epoch_id}"))
         if new_max is not None:
             closed_before = new_max - self.allowed_lateness - dt.timedelta(hours=1)

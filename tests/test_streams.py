@@ -19,6 +19,7 @@ from claimsieve.plans.runs import run_batches
 from claimsieve.session import fresh_dir
 from claimsieve.sources.store import DqStore
 from claimsieve.sources.tables import ClaimsSources, read_table
+from claimsieve.streaming import hourly
 from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream, stream_table
 from claimsieve.streaming.hourly import HourlyArrivals
 
@@ -173,6 +174,19 @@ def test_files_of_error_buckets_do_not_grow_with_the_batches(spark, sf_small):
     assert len(buckets.inputFiles()) < 12
 
 
+def test_late_rows_are_found_across_blocks_without_sorting_the_table(spark, monkeypatch):
+    monkeypatch.setattr(hourly, "BLOCK_BITS", 2)
+    # Made-up claims: blocks of four rows with and without late ones.
+    start = dt.datetime(2026, 1, 1)
+    hours = [0, 1, 2, 3, 20, 21, 22, 23, 9, 11, 40, 27, 50, 51, 52, 53, 39, 38, 37, 60, 61, 62, 48, 47, 70, 71]
+    rows = [(1, "f.csv", start + dt.timedelta(hours=h), f"C{n}", *[None] * 8) for n, h in enumerate(hours)]
+    folder = _in_files(spark, rows, [10, 16])
+    got = sorted(tuple(r) for r in streams.stream_hourly_arrivals(spark, folder).collect())
+    assert got == _sequential_hourly([(r[0], r[2], r[3]) for r in rows])
+    blocks = hourly.block_extremes(read_table(spark, folder, "claims_raw"), "loaded_at")
+    assert "Sort" not in blocks._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hourly_arrivals_follow_the_names_of_files(spark):
     # Made-up claims. The files get larger, and Spark reads large ones first.
     start = dt.datetime(2026, 1, 1)
