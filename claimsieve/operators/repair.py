@@ -62,10 +62,14 @@ def repair_quarantined(
     failing = evaluation.where(F.col("final_reason") != "").withColumns(
         {"_patient_text": F.col("patient_id"), "_provider_text": F.col("provider_id")}
     )
-    rows = _with_known_id(failing, patients, "patient_id", "patient_match")
-    rows = _with_known_id(rows, providers, "provider_id", "provider_match")
-    rows = rows.withColumn("service_date_dt", F.coalesce("service_date_dt", repaired_date(F.col("service_date_raw"))))
+    rows = failing.withColumn("service_date_dt", F.coalesce("service_date_dt", repaired_date(F.col("service_date_raw"))))
     rows = rows.withColumn("paid_amount_amt", F.coalesce("paid_amount_amt", repaired_amount(F.col("paid_amount_raw"))))
+    # Ids are looked up only for rows that nothing else holds back.
+    for rule in PROCEDURE_RULES:
+        if rule.category in ("Completeness", "Validity"):
+            rows = rows.where(~rule.fails(as_of))
+    rows = _with_known_id(rows, patients, "patient_id", "patient_match")
+    rows = _with_known_id(rows, providers, "provider_id", "provider_match")
     # Copies are judged below, on the repaired values.
     passing = rows.withColumn("dup_rn", F.lit(1)).where(PROCEDURE_RULES.reason(as_of) == "").withColumns(
         {"service_date": F.col("service_date_dt"), "paid_amount": F.col("paid_amount_amt"), "error_reason": F.col("final_reason")}

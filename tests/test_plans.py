@@ -47,6 +47,18 @@ def test_claims_are_exchanged_once_for_patients_and_ranking(spark, sf_small):
     assert "hashpartitioning(_k_patient" in plan and "hashpartitioning(batch_id" not in plan
 
 
+def test_parsed_values_are_not_exchanged_for_the_ranking(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(reports.claims_evaluation(spark, sf_small)).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    below = [lines[n + 1] for n, line in enumerate(lines) if "hashpartitioning(_k_patient" in line]
+    (claims,) = [line for line in below if "member_id" in line]
+    assert "Project [" in claims and not [name for name in ("_k_date", "_k_icd10", "_k_amount AS", "_k_claim") if f"AS {name}#" in claims or f" {name}#" in claims.split("CASE")[0]]
+
+
 def test_few_batches_are_written_without_an_exchange(spark):
     rows = spark.range(10).select(F.col("id").alias("batch_id"))
     assert "Exchange" not in _plan(_by_batch(rows, 6)) and "Exchange" in _plan(_by_batch(rows, 600))
