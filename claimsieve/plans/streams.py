@@ -15,7 +15,7 @@ from claimsieve.functions.rules import DEFAULT_AS_OF
 from claimsieve.plans.ingest import LandingLoader
 from claimsieve.session import fresh_dir
 from claimsieve.sources.tables import read_table
-from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream, stream_table
+from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream, stream_files, stream_table
 from claimsieve.streaming.hourly import HourlyArrivals
 from claimsieve.streaming.landing_stream import run_landing_stream
 
@@ -25,7 +25,7 @@ def _checked_stream(spark: SparkSession, data_dir: str, as_of: dt.date) -> Strea
     check = StreamingClaimsCheck(
         spark, root, read_table(spark, data_dir, "patients"), read_table(spark, data_dir, "providers"), as_of
     )
-    source = stream_table(spark, data_dir, "claims_raw", schemas.CLAIMS_RAW)
+    source = stream_files(spark, data_dir, "claims_raw")
     run_claims_stream(spark, source, check, f"{root}/_checkpoint")
     return check
 

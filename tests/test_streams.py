@@ -16,11 +16,12 @@ from claimsieve.operators.evaluate import evaluate_claims
 from claimsieve.plans import jobs, streams
 from claimsieve.plans.ingest import LandingLoader
 from claimsieve.plans.runs import run_batches
+from claimsieve.scratch import Scratch
 from claimsieve.session import fresh_dir
 from claimsieve.sources.store import DqStore
 from claimsieve.sources.tables import ClaimsSources, read_table
 from claimsieve.streaming import hourly
-from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream, stream_table
+from claimsieve.streaming.claims_stream import StreamingClaimsCheck, run_claims_stream, stream_files, stream_table
 from claimsieve.streaming.hourly import HourlyArrivals
 
 
@@ -152,6 +153,31 @@ def test_error_buckets_of_a_table_in_several_files_take_one_trigger(spark, sf_sm
     assert _rows(buckets) == _rows(marts.error_bucket_daily(routing.quarantine_rows(ev)))
 
 
+def test_claims_are_checked_where_they_lie(spark, sf_small, monkeypatch):
+    folder, _ = _claims_in_files(spark, sf_small)
+    table = f"{folder}/claims_raw.parquet"
+    os.rename(f"{table}/part-00001.parquet", f"{table}/part-{{1}}[a]*?.parquet")
+    ev = evaluate_claims(*(read_table(spark, folder, name) for name in ("claims_raw", "patients", "providers")))
+    stored, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, df, name: stored.append(name) or store(self, df, name))
+    buckets = streams.stream_error_bucket_counts(spark, folder)
+    assert _rows(buckets) == _rows(marts.error_bucket_daily(routing.quarantine_rows(ev)))
+    assert stored == ["evaluation"]
+
+
+def test_files_that_come_after_a_restart_are_added(spark, sf_small):
+    folder, ev = _claims_in_files(spark, sf_small)
+    table, later = f"{folder}/claims_raw.parquet", f"{folder}/later.parquet"
+    os.rename(f"{table}/part-00002.parquet", later)
+    check = StreamingClaimsCheck(spark, f"{folder}/state", read_table(spark, folder, "patients"), read_table(spark, folder, "providers"))
+    for _ in range(2):
+        run_claims_stream(spark, stream_files(spark, folder, "claims_raw"), check, f"{folder}/state/_checkpoint")
+    assert check.summary().agg(F.sum("total_rows")).first()[0] == 20
+    os.rename(later, f"{table}/part-00002.parquet")
+    run_claims_stream(spark, stream_files(spark, folder, "claims_raw"), check, f"{folder}/state/_checkpoint")
+    assert _rows(check.error_buckets()) == _rows(marts.error_bucket_daily(routing.quarantine_rows(ev)))
+
+
 def _claims_of_many_batches(spark, sf_small):
     # Made-up claims of twelve batches in two files.
     day = dt.datetime(2026, 1, 5)
