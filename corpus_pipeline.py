@@ -51,9 +51,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data, and words that give it away, in every text, also of
-    documents without an id."""
-    rows = number_rows(Scratch(spark, "personal-data"), docs)
-    clean = sanitise.sanitise(rows, row="_number").withColumn("text", F.col("sanitised"))
+    documents without an id. What is replaced follows from the text alone, so a hash of
+    it serves as the id, and no copy of the documents has to be written for numbers.
+    Texts with the same hash share their words to replace; only a text's own occur in it."""
+    clean = sanitise.sanitise(docs.withColumn("_hash", F.hash("text")), row="_hash").withColumn("text", F.col("sanitised"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

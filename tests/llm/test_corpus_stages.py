@@ -32,6 +32,16 @@ def test_names_go_also_from_documents_without_an_id(spark):
     assert not [row for row in clean.collect() if "Zanelo" in row.text or "@" in row.text or row.n_chars != len(row.text)]
 
 
+def test_documents_are_not_copied_to_remove_personal_data(spark, tmp_path):
+    r = random.Random(11)
+    given = [(i, made_up.sentence(r, 20), 0) for i in range(20)]
+    spark.createDataFrame(given, "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    clean = corpus_pipeline.remove_personal_data(spark, docs, "")
+    assert set(docs.inputFiles()) <= set(clean.inputFiles())
+    assert {(row.doc_id, row.text) for row in clean.collect()} == {row[:2] for row in given}
+
+
 def test_the_whole_run_packs_what_the_stages_keep(spark, tmp_path):
     r = random.Random(10)
     good = [made_up.sentence(r, 80) for _ in range(60)]
