@@ -9,12 +9,15 @@ in, and two similar sets then share either a rare token or two frequent ones of
 the same group.
 
 Tokens are counted on a fixed share of all hash values, which is more than a
-prefix takes; the rest come later in the order. Members of a bucket are first
-compared with the one that has the fewest tokens of its own, which joins most
-copies of one original. Only pairs that are then still in different components
-are compared with each other. A 512-bit parity sketch, whose distance never
-exceeds that of the sets, rules out most others before the sets themselves are
-read again to verify a pair.
+prefix takes; the rest come later in the order. They are counted in parts, one
+after another, so that only a part of them is exchanged at a time. Signatures
+that occur in one text alone are dropped before sketches are added to the others.
+
+Members of a bucket are first compared with the one that has the fewest tokens of
+its own, which joins most copies of one original. Only pairs that are then still in
+different components are compared with each other. A 512-bit parity sketch, whose
+distance never exceeds that of the sets, rules out most others before the sets
+themselves are read again to verify a pair.
 """
 
 from __future__ import annotations
@@ -35,7 +38,9 @@ from claimsieve.scratch import Scratch
 #: Documents with a token up to which it is indexed by itself.
 RARE = 16
 SKETCH = [f"s{n}" for n in range(8)]
-FILED = f"id long, n long, digest binary, {', '.join(f'{s} long' for s in SKETCH)}, low array<long>"
+#: The parts that tokens are counted in.
+PARTS = [f"part{n}" for n in range(4)]
+FILED = f"id long, n long, digest binary, {', '.join(f'{s} long' for s in SKETCH)}, n_low long, {', '.join(f'{p} array<long>' for p in PARTS)}"
 
 
 class Likeness:
@@ -81,8 +86,8 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def file_sets(documents: DataFrame, row: str, text: str, words: int, like: Likeness) -> DataFrame:
-    """Per document the size of its set, a digest, the sketch and the tokens
-    that its prefix is picked from."""
+    """Per document the size of its set, a digest, the sketch and, in parts, the
+    `n_low` tokens that its prefix is picked from."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, 2 << 20):
@@ -94,24 +99,33 @@ def file_sets(documents: DataFrame, row: str, text: str, words: int, like: Liken
                 [
                     batch.column(row), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets]), *[pa.array(sketch[:, k].copy()) for k in range(8)],
-                    pa.array(low, pa.list_(pa.int64())),
+                    pa.array([len(s) for s in low], pa.int64()),
+                    *[pa.array([s[s % len(PARTS) == k] for s in low], pa.list_(pa.int64())) for k in range(len(PARTS))],
                 ],
-                ["id", "n", "digest", *SKETCH, "low"],
+                ["id", "n", "digest", *SKETCH, "n_low", *PARTS],
             )
 
     return documents.select(F.col(row).cast("long").alias(row), F.col(text)).mapInArrow(file, FILED)
 
 
-def signatures(filed: DataFrame, like: Likeness, scratch: Scratch) -> DataFrame:
+def shared_tokens(filed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The tokens of each document that others have too, and in how many they are."""
+    for part in PARTS:
+        tokens = filed.select("id", "n", "n_low", F.explode(part).alias("token"))
+        counts = scratch.store(tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), "counts")
+        found = scratch.store(tokens.join(counts, "token"), f"shared-{part}")
+        shared = found if part == PARTS[0] else shared.unionByName(found)
+        scratch.drop("counts")
+    return shared
+
+
+def signatures(shared: DataFrame, like: Likeness) -> DataFrame:
     """The index: for each document the signatures of its prefix, with `own`,
     how many tokens it shares with no other document."""
-    tokens = filed.select("id", "n", F.size("low").alias("n_low"), F.explode("low").alias("token"))
-    shared = scratch.store(tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), "shared")
     size_class = F.length(F.bin("n"))
     groups = lambda c: F.greatest(F.lit(1).cast("long"), F.floor(F.pow(F.lit(2.0), c) * like.other / (8 * like.of)))
     prefixes = (
-        tokens.join(shared, "token")
-        .groupBy("id", "n", "n_low").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("all"))
+        shared.groupBy("id", "n", "n_low").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("all"))
         .withColumn("own", F.col("n_low") - F.size("all"))
         .withColumn("slots", (F.floor(F.col("n") * like.other / like.of) + groups(size_class) + 1 - F.col("own")).cast("int"))
         .where("slots > 0")
@@ -169,10 +183,16 @@ def near_duplicate_components(
     scratch = Scratch(documents.sparkSession, "ngram-join")
     filed = scratch.store(file_sets(documents, row, text, words, like), "filed")
     classes = scratch.store(filed.where("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "classes")
-    members = filed.select("id", "n", *SKETCH).join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     sizes = scratch.store(filed.select("id", "n", "digest"), "sizes")
-    index = scratch.store(signatures(filed.where("n > 0 and id is not null"), like, scratch).distinct().join(members, "id"), "index")
-    scratch.drop("filed", "shared")
+    firsts = classes.select(F.col("first").alias("id"))
+    members = scratch.store(filed.select("id", "n", *SKETCH).join(firsts, "id", "left_semi").dropDuplicates(["id"]), "members")
+    shared = shared_tokens(filed.where("n > 0 and id is not null"), scratch)
+    scratch.drop("filed")
+    signed = scratch.store(signatures(shared.join(firsts, "id", "left_semi"), like), "signed")
+    scratch.drop(*[f"shared-{part}" for part in PARTS])
+    met = signed.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    index = scratch.store(signed.join(met, "signature", "left_semi").distinct().join(members, "id"), "index")
+    scratch.drop("signed", "members")
 
     centre = index.groupBy("signature").agg(F.min(F.struct("own", "id", "n", *SKETCH)).alias("c"), F.count("*").alias("size"))
     near = index.alias("m").join(centre.where("size > 1").select("signature", "c.*").alias("c"), "signature")

@@ -149,6 +149,24 @@ def test_near_copies_are_joined_exactly(spark, words, percent):
     assert [(row.n_shingles, row.component_id) for row in found.orderBy("doc_id").collect()] == components_by_hand(texts, words, percent)
 
 
+def test_little_is_exchanged_at_once_to_find_near_duplicates(spark, monkeypatch):
+    """Tokens are counted in parts, and signatures of one text alone get no sketch."""
+    write, counted, alone = ngram_join.Scratch.store, [], []
+
+    def store(scratch, df, name):
+        table = write(scratch, df, name)
+        if name == "counts":
+            counted.append(table.count())
+        if name == "index":
+            alone.append(table.groupBy("signature").agg(F.countDistinct("id").alias("texts")).where("texts < 2").count())
+        return table
+
+    monkeypatch.setattr(ngram_join.Scratch, "store", store)
+    ngram_join.near_duplicate_components(made_up.documents(spark))
+    assert alone == [0]
+    assert sum(counted) > 0 and max(counted) < sum(counted) / 2
+
+
 def test_shards_are_of_equal_size_and_gapless(spark):
     texts = made_up.texts() * 4 + ["the same text again and again"] * 1500
     dealt = shards.shard_documents(made_up.documents(spark, texts), shards=4, keep=["doc_id"]).toPandas()
